@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shipsight.functions import sql_text as _q
 from shipsight.functions.rounding import exact_mean, percentage, rounded_ratio
+from shipsight.operators.entities import AGENTS_CTE, ORDERS_CTE
 from shipsight.operators.ranking import rank_within
 from shipsight.operators.stats import order_stats
 
@@ -82,3 +84,56 @@ def agent_route_late_share(agents: DataFrame, orders: DataFrame) -> DataFrame:
         route_orders.alias("route_orders"),
         percentage(F.col("late"), route_orders).alias("route_late_pct"),
     )
+
+
+# Reference SQL (DuckDB over the raw tables) stating what each report returns.
+
+AGENT_RANK_BY_ROUTE_SQL = _q.with_ctes(
+    AGENTS_CTE,
+    body="""SELECT agent_id, agent_name, route_id, on_time_delivery_percentage,
+       CAST(rank() OVER (PARTITION BY route_id ORDER BY on_time_delivery_percentage DESC NULLS LAST) AS INTEGER) AS ranking
+FROM ag""",
+)
+
+UNDERPERFORMING_AGENTS_SQL = _q.with_ctes(
+    AGENTS_CTE,
+    body="SELECT * FROM ag WHERE on_time_delivery_percentage < 80 ORDER BY on_time_delivery_percentage DESC",
+)
+
+
+def _speed_sql(top_places: int) -> str:
+    return _q.with_ctes(
+        AGENTS_CTE,
+        "top_k AS (SELECT avg_speed_kmph AS s FROM ag ORDER BY s DESC NULLS LAST LIMIT 5)",
+        "bottom_k AS (SELECT avg_speed_kmph AS s FROM ag ORDER BY s ASC NULLS FIRST LIMIT 5)",
+        f"means AS (SELECT (SELECT {_q.mean('s', top_places, scale=2)} FROM top_k) AS avg_top_speed, "
+        f"(SELECT {_q.mean('s', 2, scale=2)} FROM bottom_k) AS avg_bottom_speed)",
+        body="SELECT * FROM means",
+    )
+
+
+AGENT_SPEED_EXTREMES_SQL = _speed_sql(4)
+
+_top_c = "CAST(round(avg_top_speed * 100) AS BIGINT)"
+_bottom_c = "CAST(round(avg_bottom_speed * 100) AS BIGINT)"
+AGENT_SPEED_GAP_SQL = _speed_sql(2).replace(
+    "SELECT * FROM means",
+    f"SELECT avg_top_speed, avg_bottom_speed, {_q.ratio(f'100 * ({_top_c} - {_bottom_c})', _top_c, 2)} AS gap_pct FROM means",
+)
+
+AGENT_ROUTE_COVERAGE_SQL = _q.with_ctes(
+    AGENTS_CTE,
+    body=f"""SELECT r.route_id, count(a.agent_id) AS agents,
+       {_q.ratio('sum(a.on_time_delivery_percentage)', 'count(a.on_time_delivery_percentage)', 2, num_scale=2)} AS avg_on_time_pct
+FROM (SELECT DISTINCT route_id FROM routes WHERE route_id IS NOT NULL) r
+LEFT JOIN ag a ON a.route_id = r.route_id GROUP BY r.route_id""",
+)
+
+AGENT_ROUTE_LATE_SHARE_SQL = _q.with_ctes(
+    ORDERS_CTE,
+    AGENTS_CTE,
+    f"per_route AS (SELECT route_id, count(*) AS n, {_q.late()} AS late FROM od WHERE route_id IS NOT NULL GROUP BY route_id)",
+    body=f"""SELECT a.agent_id, a.route_id, a.on_time_delivery_percentage, coalesce(p.n, 0) AS route_orders,
+       {_q.pct('p.late', 'coalesce(p.n, 0)')} AS route_late_pct
+FROM ag a LEFT JOIN per_route p ON a.route_id = p.route_id""",
+)

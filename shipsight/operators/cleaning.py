@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shipsight.functions import sql_text as _q
 from shipsight.functions.measures import delay_days, flag, is_late
 from shipsight.functions.parsing import date_from_text, timestamp_from_text, unparseable
 from shipsight.functions.rounding import exact_mean, rounded_ratio
 from shipsight.functions.text import normalize_label, normalize_status
-from shipsight.operators.entities import ORDER_DATES, latest_versions, parse_order_dates
+from shipsight.operators.entities import ORDER_DATES, ORDERS_CTE, latest_versions, parse_order_dates
 
 
 def key_uniqueness(df: DataFrame, key: str = "order_id") -> DataFrame:
@@ -285,3 +286,122 @@ def clean_routes(routes: DataFrame) -> DataFrame:
             for c in ("distance_km", "average_travel_time_min", "traffic_delay_min")
         ],
     )
+
+
+# Reference SQL (DuckDB over the raw tables) stating what each report returns.
+
+_RAW_ORDER_COLS = (
+    "order_id, route_id, warehouse_id, order_date, expected_delivery_date, actual_delivery_date, "
+    "order_value, status, ingested_at"
+)
+_bad = " + ".join(
+    f"CASE WHEN {c} IS NOT NULL AND {_q.parse_date(c)} IS NULL THEN 1 ELSE 0 END" for c in ORDER_DATES
+)
+
+ORDER_KEY_UNIQUENESS_SQL = "SELECT count(*) AS row_count, count(DISTINCT order_id) AS distinct_keys FROM shipments"
+
+DUPLICATE_ORDER_KEYS_SQL = """SELECT order_id, count(*) AS occurrences FROM shipments
+WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1"""
+
+DUPLICATE_ORDER_REPORT_SQL = f"""WITH d AS ({DUPLICATE_ORDER_KEYS_SQL})
+SELECT CAST(order_id AS VARCHAR) AS order_id, occurrences FROM d
+UNION ALL SELECT 'no duplicate found', CAST(NULL AS BIGINT) WHERE NOT EXISTS (SELECT 1 FROM d)"""
+
+DROP_REPEATED_ORDER_KEYS_SQL = """SELECT * FROM shipments WHERE order_id IS NULL
+   OR order_id IN (SELECT order_id FROM shipments GROUP BY order_id HAVING count(*) = 1)"""
+
+DEDUPE_ORDERS_KEEP_FIRST_SQL = f"""SELECT {_RAW_ORDER_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at) AS _rn FROM shipments
+  WHERE order_id IS NOT NULL) WHERE _rn = 1"""
+
+TRAFFIC_DELAY_MEAN_SQL = f"SELECT {_q.mean('traffic_delay_min', 2, scale=2)} AS avg_traffic_delay FROM routes"
+
+MISSING_TRAFFIC_DELAY_SQL = "SELECT route_id, traffic_delay_min FROM routes WHERE traffic_delay_min IS NULL"
+
+_fill = _q.ratio(
+    "sum(traffic_delay_min) OVER (PARTITION BY route_id)",
+    "count(traffic_delay_min) OVER (PARTITION BY route_id)",
+    2,
+    num_scale=2,
+)
+_IMPUTED = f"""SELECT route_id, start_location, end_location, distance_km, average_travel_time_min,
+       CASE WHEN traffic_delay_min IS NULL AND route_id IS NOT NULL THEN CAST({_fill} AS DECIMAL(12,2))
+            ELSE traffic_delay_min END AS traffic_delay_min"""
+
+IMPUTE_TRAFFIC_DELAY_SQL = f"{_IMPUTED} FROM routes"
+
+PARSE_ORDER_DATES_SQL = f"""SELECT order_id, route_id, warehouse_id, {_q.parse_date('order_date')} AS order_date,
+       {_q.parse_date('expected_delivery_date')} AS expected_delivery_date,
+       {_q.parse_date('actual_delivery_date')} AS actual_delivery_date, order_value, status, ingested_at
+FROM shipments"""
+
+PARSE_CHECKPOINT_TIMES_SQL = f"""SELECT order_id, checkpoint, {_q.parse_timestamp('checkpoint_time')} AS checkpoint_time,
+       delay_minutes, delay_reason, ingested_at FROM shipment_events"""
+
+FLAG_DELIVERY_BEFORE_ORDER_SQL = _q.with_ctes(
+    ORDERS_CTE,
+    body="""SELECT order_id, order_date, actual_delivery_date,
+       CASE WHEN actual_delivery_date < order_date THEN 1 ELSE 0 END AS delivered_before_order FROM orders""",
+)
+
+INVALID_DELIVERIES_SQL = _q.with_ctes(
+    ORDERS_CTE,
+    body="""SELECT order_id, route_id, warehouse_id, order_date, expected_delivery_date, actual_delivery_date,
+       order_value, status FROM orders WHERE actual_delivery_date < order_date""",
+)
+
+_problem = f"""CASE WHEN order_id IS NULL THEN 'null_key'
+            WHEN ({_bad}) > 0 THEN 'bad_date'
+            WHEN {_q.parse_date('actual_delivery_date')} < {_q.parse_date('order_date')} THEN 'before_order'
+            WHEN order_value < 0 THEN 'negative_value' END"""
+
+QUARANTINED_SHIPMENTS_SQL = f"""SELECT * FROM (SELECT {_RAW_ORDER_COLS}, {_problem} AS problem FROM shipments)
+WHERE problem IS NOT NULL"""
+
+CLEAN_SHIPMENTS_SQL = f"""WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) AS _rn
+                 FROM shipments WHERE order_id IS NOT NULL) WHERE _rn = 1
+), typed AS (
+  SELECT order_id, route_id, warehouse_id, {_q.parse_date('order_date')} AS order_date,
+         {_q.parse_date('expected_delivery_date')} AS expected_delivery_date,
+         {_q.parse_date('actual_delivery_date')} AS actual_delivery_date, order_value,
+         lower(trim(status)) AS status, CAST({_bad} AS INTEGER) AS bad_dates FROM latest
+)
+SELECT order_id, route_id, warehouse_id, order_date, expected_delivery_date, actual_delivery_date,
+       order_value, status,
+       CAST(date_diff('day', expected_delivery_date, actual_delivery_date) AS INTEGER) AS delay_days,
+       CASE WHEN date_diff('day', expected_delivery_date, actual_delivery_date) > 0 THEN 1 ELSE 0 END AS is_late,
+       CASE WHEN actual_delivery_date < order_date THEN 1 ELSE 0 END AS delivered_before_order,
+       bad_dates
+FROM typed"""
+
+CLEAN_SHIPMENT_EVENTS_SQL = f"""SELECT order_id, checkpoint, {_q.parse_timestamp('checkpoint_time')} AS checkpoint_time,
+       delay_minutes, {_q.normalize_label('delay_reason')} AS reason
+FROM (SELECT DISTINCT order_id, checkpoint, checkpoint_time, delay_minutes, delay_reason FROM shipment_events)"""
+
+CLEAN_ROUTES_SQL = f"""SELECT route_id, start_location, end_location, CAST(distance_km AS DOUBLE) AS distance_km,
+       CAST(average_travel_time_min AS DOUBLE) AS average_travel_time_min,
+       CAST(traffic_delay_min AS DOUBLE) AS traffic_delay_min
+FROM ({_IMPUTED} FROM (SELECT DISTINCT * FROM routes))"""
+
+LOAD_SHIPMENTS_SQL = "SELECT * FROM shipments"
+
+LOAD_ROW_COUNTS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}"
+    for t in ("shipments", "shipment_events", "routes", "warehouses", "delivery_agents")
+)
+
+CLEAN_ALL_TABLES_SQL = f"""WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) AS _rn
+                 FROM shipments WHERE order_id IS NOT NULL) WHERE _rn = 1
+), scans AS (SELECT DISTINCT order_id, checkpoint, checkpoint_time, delay_minutes, delay_reason FROM shipment_events)
+SELECT 'shipments' AS table_name, (SELECT count(*) FROM shipments) AS rows_in,
+       (SELECT count(*) FROM latest) AS rows_out,
+       (SELECT count(*) FROM shipments WHERE order_id IS NULL) + (SELECT count(*) FROM latest WHERE ({_bad}) > 0) AS quarantined
+UNION ALL SELECT 'shipment_events', (SELECT count(*) FROM shipment_events), (SELECT count(*) FROM scans),
+       (SELECT count(*) FROM scans WHERE checkpoint_time IS NOT NULL AND {_q.parse_timestamp('checkpoint_time')} IS NULL)
+UNION ALL SELECT 'routes', (SELECT count(*) FROM routes),
+       (SELECT count(DISTINCT route_id) FROM routes), 0
+UNION ALL SELECT 'warehouses', (SELECT count(*) FROM warehouses), (SELECT count(*) FROM (SELECT DISTINCT * FROM warehouses)), 0
+UNION ALL SELECT 'delivery_agents', (SELECT count(*) FROM delivery_agents),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM delivery_agents)), 0"""

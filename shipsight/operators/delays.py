@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shipsight.functions import sql_text as _q
 from shipsight.functions.measures import count_where, delay_days, flag, is_late
 from shipsight.functions.rounding import exact_mean, percentage, rounded_ratio
+from shipsight.operators.entities import ORDERS_CTE, ROUTE_DIM_CTE, WAREHOUSES_CTE
 from shipsight.operators.ranking import rank_within
 from shipsight.operators.stats import order_stats
 
@@ -177,3 +179,85 @@ def approx_route_delay_quantiles(orders: DataFrame, accuracy: int = 10000) -> Da
 def mean_delay(orders: DataFrame, places: int = 2) -> DataFrame:
     """One row: the mean delay in days over orders with a known delay."""
     return orders.agg(exact_mean(delay_days(), places).alias("avg_delay_days"))
+
+
+# Reference SQL (DuckDB over the raw tables) stating what each report returns.
+
+_late = _q.late()
+_order_cols = "order_id, order_date, expected_delivery_date, actual_delivery_date"
+
+ORDER_DELAY_SQL = _q.with_ctes(
+    ORDERS_CTE,
+    body=f"SELECT {_order_cols}, delay_days FROM od ORDER BY delay_days DESC NULLS LAST",
+)
+
+WITH_DELAY_COLUMNS_SQL = _q.with_ctes(
+    ORDERS_CTE,
+    body="""SELECT order_id, route_id, warehouse_id, order_date, expected_delivery_date,
+       actual_delivery_date, order_value, status, delay_days,
+       CASE WHEN delay_days > 0 THEN 1 ELSE 0 END AS is_late FROM od""",
+)
+
+LATE_ORDERS_BY_ROUTE_SQL = _q.with_ctes(
+    ORDERS_CTE, body=f"SELECT route_id, CAST({_late} AS BIGINT) AS delayed_orders FROM od GROUP BY route_id"
+)
+
+LATE_ORDER_TOTAL_SQL = _q.with_ctes(ORDERS_CTE, body=f"SELECT CAST({_late} AS BIGINT) AS delayed_orders FROM od")
+
+ORDERS_BY_ROUTE_SQL = _q.with_ctes(
+    ORDERS_CTE, body="SELECT route_id, count(route_id) AS total_orders FROM od GROUP BY route_id"
+)
+
+LATE_ORDER_SHARE_SQL = _q.with_ctes(
+    ORDERS_CTE, body=f"SELECT {_q.ratio(_late, 'count(*)', 4)} AS late_share FROM od"
+)
+
+_ROUTE_MEANS = f"""means AS (
+  SELECT route_id, {_q.mean('delay_days', 4)} AS avg_delay_days, count(*) AS total_orders,
+         CAST({_late} AS BIGINT) AS delayed_orders
+  FROM od GROUP BY route_id
+  ORDER BY avg_delay_days DESC NULLS LAST, route_id ASC NULLS LAST LIMIT 10
+)"""
+
+TOP_DELAYED_ROUTES_SQL = _q.with_ctes(
+    ORDERS_CTE,
+    _ROUTE_MEANS,
+    body="SELECT route_id, avg_delay_days FROM means ORDER BY avg_delay_days DESC NULLS LAST, route_id ASC NULLS LAST",
+)
+
+TOP_DELAYED_ROUTES_DETAIL_SQL = _q.with_ctes(
+    ORDERS_CTE,
+    ROUTE_DIM_CTE,
+    _ROUTE_MEANS,
+    body="""SELECT m.route_id, m.avg_delay_days, m.total_orders, m.delayed_orders,
+       r.start_location, r.end_location, CAST(r.distance_km AS DOUBLE) AS distance_km
+FROM means m LEFT JOIN route_dim r ON m.route_id = r.route_id
+ORDER BY m.avg_delay_days DESC NULLS LAST, m.route_id ASC NULLS LAST""",
+)
+
+ORDER_DELAY_RANK_SQL = _q.with_ctes(
+    ORDERS_CTE,
+    WAREHOUSES_CTE,
+    body="""SELECT o.order_id, o.route_id, o.warehouse_id, w.warehouse_name, o.delay_days,
+       CAST(rank() OVER (PARTITION BY o.warehouse_id ORDER BY o.delay_days DESC NULLS LAST) AS INTEGER) AS delay_rank
+FROM od o LEFT JOIN wh w ON o.warehouse_id = w.warehouse_id""",
+)
+
+WAREHOUSE_DELAY_RANKS_SQL = _q.with_ctes(
+    ORDERS_CTE,
+    body="""SELECT warehouse_id,
+       CAST(rank() OVER (PARTITION BY warehouse_id ORDER BY delay_days DESC NULLS LAST) AS INTEGER) AS delay_rank
+FROM od ORDER BY warehouse_id NULLS FIRST, delay_rank""",
+)
+
+ORDERS_BY_WAREHOUSE_SQL = _q.with_ctes(
+    ORDERS_CTE, body="SELECT warehouse_id, count(*) AS total_orders FROM od GROUP BY warehouse_id"
+)
+
+MONTHLY_DELAY_TREND_SQL = _q.with_ctes(
+    ORDERS_CTE,
+    body=f"""SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS total_orders,
+       CAST({_late} AS BIGINT) AS delayed_orders, {_q.mean('delay_days', 2)} AS avg_delay_days,
+       {_q.pct(_late, 'count(*)')} AS delayed_pct
+FROM od GROUP BY 1 ORDER BY 1 NULLS FIRST""",
+)

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shipsight.functions import sql_text as _q
 from shipsight.functions.parsing import parse_date_column, parse_timestamp_column
 from shipsight.schemas import SCAN_COLUMNS
 
@@ -85,3 +86,38 @@ def route_dimension(routes: DataFrame) -> DataFrame:
 def distinct_rows(df: DataFrame) -> DataFrame:
     """The distinct rows of a dimension feed (warehouses, agents: one row per id)."""
     return df.distinct()
+
+
+# Reference SQL (DuckDB) for the same entities, used as CTEs by the reports' reference SQL.
+
+ORDERS_CTE = f"""orders AS (
+  SELECT order_id, route_id, warehouse_id,
+         {_q.parse_date('order_date')} AS order_date,
+         {_q.parse_date('expected_delivery_date')} AS expected_delivery_date,
+         {_q.parse_date('actual_delivery_date')} AS actual_delivery_date,
+         order_value, status, ingested_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) AS _rn
+        FROM shipments WHERE order_id IS NOT NULL) WHERE _rn = 1
+), od AS (
+  SELECT *, CAST(date_diff('day', expected_delivery_date, actual_delivery_date) AS INTEGER) AS delay_days,
+         CAST(date_diff('day', order_date, actual_delivery_date) AS INTEGER) AS transit_days
+  FROM orders
+)"""
+
+ROUTE_DIM_CTE = """route_dim AS (
+  SELECT route_id, max(start_location) AS start_location, max(end_location) AS end_location,
+         max(distance_km) AS distance_km, max(average_travel_time_min) AS average_travel_time_min,
+         sum(traffic_delay_min) AS traffic_sum, count(traffic_delay_min) AS traffic_n
+  FROM (SELECT DISTINCT * FROM routes WHERE route_id IS NOT NULL) GROUP BY route_id
+)"""
+
+WAREHOUSES_CTE = "wh AS (SELECT DISTINCT * FROM warehouses)"
+
+AGENTS_CTE = "ag AS (SELECT DISTINCT * FROM delivery_agents)"
+
+SCANS_CTE = f"""scans AS (
+  SELECT order_id, checkpoint, {_q.parse_timestamp('checkpoint_time')} AS checkpoint_time,
+         delay_minutes, delay_reason
+  FROM (SELECT DISTINCT order_id, checkpoint, checkpoint_time, delay_minutes, delay_reason
+        FROM shipment_events)
+)"""

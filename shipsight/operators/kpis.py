@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shipsight.functions import sql_text as _q
 from shipsight.functions.measures import count_where, delay_days, is_delivered, is_on_time
 from shipsight.functions.rounding import exact_mean, percentage, rounded_ratio
+from shipsight.operators.entities import AGENTS_CTE, ORDERS_CTE, ROUTE_DIM_CTE, WAREHOUSES_CTE
 from shipsight.operators.stats import merge_stats, order_stats
 
 
@@ -158,3 +160,88 @@ def kpi_targets(
         .when(rule == ">", value > target)
     )
     return joined.select("kpi", "value", "target", F.when(value.isNotNull(), met).alias("met"))
+
+
+# Reference SQL (DuckDB over the raw tables) stating what each report returns.
+
+_DELIVERED = "lower(trim(o.status)) = 'delivered'"
+_on_time = "count_if(coalesce(o.actual_delivery_date <= o.expected_delivery_date, false))"
+_late = _q.late("o.delay_days")
+
+REGION_DELAY_SQL = _q.with_ctes(
+    ORDERS_CTE,
+    ROUTE_DIM_CTE,
+    body=f"""SELECT r.start_location AS region, count(*) AS total_orders,
+       {_q.mean('o.delay_days', 2)} AS avg_delay_days, CAST({_late} AS BIGINT) AS delayed_orders,
+       {_q.pct(_late, 'count(*)')} AS delayed_pct
+FROM od o JOIN route_dim r ON o.route_id = r.route_id GROUP BY r.start_location
+ORDER BY avg_delay_days DESC NULLS LAST""",
+)
+
+ON_TIME_OVERALL_SQL = _q.with_ctes(
+    ORDERS_CTE,
+    body=f"""SELECT count(*) AS total_orders, CAST({_on_time} AS BIGINT) AS on_time_orders,
+       {_q.pct(_on_time, 'count(*)')} AS on_time_pct
+FROM od o WHERE {_DELIVERED}""",
+)
+
+ON_TIME_BY_WAREHOUSE_SQL = _q.with_ctes(
+    ORDERS_CTE,
+    WAREHOUSES_CTE,
+    body=f"""SELECT w.warehouse_name, count(*) AS total_orders, CAST({_on_time} AS BIGINT) AS on_time_orders,
+       {_q.pct(_on_time, 'count(*)')} AS on_time_pct
+FROM od o LEFT JOIN wh w ON o.warehouse_id = w.warehouse_id WHERE {_DELIVERED}
+GROUP BY w.warehouse_name""",
+)
+
+ON_TIME_BY_REGION_SQL = _q.with_ctes(
+    ORDERS_CTE,
+    ROUTE_DIM_CTE,
+    body=f"""SELECT r.start_location AS region, count(*) AS total_orders, {_q.pct(_on_time, 'count(*)')} AS on_time_pct
+FROM od o LEFT JOIN route_dim r ON o.route_id = r.route_id WHERE {_DELIVERED}
+GROUP BY r.start_location ORDER BY on_time_pct DESC NULLS LAST""",
+)
+
+_DASHBOARD = f"""dashboard AS (
+  SELECT * FROM
+    (SELECT count(*) AS total_orders, {_q.pct(_on_time, 'count(*)')} AS on_time_pct,
+            {_q.mean('o.delay_days', 2)} AS avg_delay_days,
+            CAST(sum(o.order_value) AS DECIMAL(28,2)) AS total_order_value
+     FROM od o WHERE {_DELIVERED}),
+    (SELECT count(*) AS total_warehouses,
+            {_q.mean('average_processing_time_min', 2, scale=2)} AS avg_processing_time FROM wh),
+    (SELECT count(*) AS total_routes,
+            round(avg(CAST(traffic_sum AS DOUBLE) / nullif(traffic_n, 0)), 2) AS avg_traffic_delay
+     FROM route_dim),
+    (SELECT count(*) AS total_agents,
+            {_q.mean('on_time_delivery_percentage', 2, scale=2)} AS avg_agent_performance FROM ag)
+)"""
+
+KPI_DASHBOARD_SQL = _q.with_ctes(
+    ORDERS_CTE, WAREHOUSES_CTE, ROUTE_DIM_CTE, AGENTS_CTE, _DASHBOARD, body="SELECT * FROM dashboard"
+)
+
+KPI_TARGETS_SQL = _q.with_ctes(
+    ORDERS_CTE,
+    WAREHOUSES_CTE,
+    ROUTE_DIM_CTE,
+    AGENTS_CTE,
+    _DASHBOARD,
+    f"""high AS (
+  SELECT count(r.route_id) AS n FROM od o LEFT JOIN route_dim r ON o.route_id = r.route_id
+  GROUP BY r.route_id HAVING {_q.pct(_late, 'count(*)')} > 20
+)""",
+    """vals AS (
+  SELECT 'on_time_pct' AS kpi, CAST(on_time_pct AS DOUBLE) AS value, 95.0 AS target FROM dashboard
+  UNION ALL SELECT 'avg_delay_days', avg_delay_days, 1.0 FROM dashboard
+  UNION ALL SELECT 'avg_processing_time', avg_processing_time, 60.0 FROM dashboard
+  UNION ALL SELECT 'avg_traffic_delay', avg_traffic_delay, 10.0 FROM dashboard
+  UNION ALL SELECT 'high_delay_routes', (SELECT CAST(count(*) AS DOUBLE) FROM high WHERE n > 0), 0.0
+  UNION ALL SELECT 'underperforming_agents',
+        (SELECT CAST(count(*) AS DOUBLE) FROM ag WHERE on_time_delivery_percentage < 80), 5.0
+)""",
+    body="""SELECT kpi, value, CAST(target AS DOUBLE) AS target,
+       CASE kpi WHEN 'on_time_pct' THEN value >= target WHEN 'high_delay_routes' THEN value = target
+                ELSE value < target END AS met
+FROM vals""",
+)

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shipsight.functions import sql_text as _q
 from shipsight.functions.parsing import date_from_text, timestamp_from_text, unparseable
+from shipsight.schemas import RAW_TABLES
 
 # Text columns that are parsed when cleaning, per table, and their parser.
 PARSED_TEXT = {
@@ -121,3 +123,57 @@ def orphan_reference_report(
     for part in checks[1:]:
         out = out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB over the raw tables) stating what each report returns.
+
+
+def _quality_sql() -> str:
+    parsers = {"shipments": _q.parse_date, "shipment_events": _q.parse_timestamp}
+    parsed = {"shipments": {"order_date", "expected_delivery_date", "actual_delivery_date"},
+              "shipment_events": {"checkpoint_time"}}
+    parts = []
+    for table, schema in RAW_TABLES.items():
+        first = schema.fields[0].name
+        for i, field in enumerate(schema.fields):
+            c = field.name
+            bad = (
+                f"count_if({c} IS NOT NULL AND {parsers[table](c)} IS NULL)"
+                if c in parsed.get(table, ())
+                else "0"
+            )
+            repeated_keys = (
+                f"(SELECT count(*) FROM (SELECT {first} FROM {table} WHERE {first} IS NOT NULL "
+                f"GROUP BY {first} HAVING count(*) > 1))"
+                if i == 0
+                else "0"
+            )
+            repeated_rows = (
+                f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}))" if i == 0 else "0"
+            )
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS rows, "
+                f"count_if({c} IS NULL) AS nulls, CAST({bad} AS BIGINT) AS bad_values, "
+                f"CAST({repeated_keys} AS BIGINT) AS repeated_keys, CAST({repeated_rows} AS BIGINT) AS repeated_rows "
+                f"FROM {table}"
+            )
+    return "\nUNION ALL ".join(parts)
+
+
+DATA_QUALITY_SUMMARY_SQL = _quality_sql()
+
+_REFERENCES = [
+    ("shipments.route_id", "shipments", "route_id", "routes", "route_id"),
+    ("shipments.warehouse_id", "shipments", "warehouse_id", "warehouses", "warehouse_id"),
+    ("delivery_agents.route_id", "delivery_agents", "route_id", "routes", "route_id"),
+    ("shipment_events.order_id", "shipment_events", "order_id", "shipments", "order_id"),
+]
+
+ORPHAN_REFERENCE_REPORT_SQL = "\nUNION ALL ".join(
+    f"""SELECT '{label}' AS reference, count({col}) AS rows,
+       count_if({col} IS NOT NULL AND {col} NOT IN (SELECT {key} FROM {target} WHERE {key} IS NOT NULL)) AS orphan_rows,
+       count(DISTINCT CASE WHEN {col} NOT IN (SELECT {key} FROM {target} WHERE {key} IS NOT NULL) THEN {col} END) AS orphan_keys,
+       count_if({col} IS NULL) AS null_rows
+FROM {table}"""
+    for label, table, col, target, key in _REFERENCES
+)

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shipsight.functions import sql_text as _q
 from shipsight.functions.rounding import exact_mean, percentage, rounded_ratio
+from shipsight.operators.entities import ORDERS_CTE, ROUTE_DIM_CTE
 from shipsight.operators.stats import merge_stats, order_stats
 
 
@@ -194,3 +196,93 @@ def route_traffic_and_volume(route_dim: DataFrame, orders: DataFrame) -> DataFra
         traffic_mean(4).alias("avg_traffic_delay"),
     ).orderBy(F.col("avg_traffic_delay").desc_nulls_last(), F.col("route_id"))
 
+
+
+# Reference SQL (DuckDB over the raw tables) stating what each report returns.
+
+_late = _q.late("o.delay_days")
+_eff = _q.ratio("{t}distance_km", "{t}average_travel_time_min", 2, num_scale=2, den_scale=2)
+
+ROUTE_DELIVERY_TIME_SQL = _q.with_ctes(
+    ORDERS_CTE,
+    body=f"""SELECT route_id, {_q.mean('transit_days', 2)} AS avg_delivery_days
+FROM od GROUP BY route_id ORDER BY avg_delivery_days DESC NULLS LAST""",
+)
+
+ROUTE_DELIVERY_TIME_DETAIL_SQL = _q.with_ctes(
+    ORDERS_CTE,
+    ROUTE_DIM_CTE,
+    body=f"""SELECT r.route_id, r.start_location, r.end_location, CAST(r.distance_km AS DOUBLE) AS distance_km,
+       count(o.order_id) AS total_orders, {_q.mean('o.transit_days', 2)} AS avg_delivery_days
+FROM route_dim r LEFT JOIN od o ON o.route_id = r.route_id
+GROUP BY r.route_id, r.start_location, r.end_location, r.distance_km
+ORDER BY avg_delivery_days DESC NULLS LAST""",
+)
+
+ROUTE_TRAFFIC_DELAY_SQL = f"""SELECT route_id, {_q.mean('traffic_delay_min', 2, scale=2)} AS avg_traffic_delay
+FROM routes GROUP BY route_id ORDER BY avg_traffic_delay DESC NULLS LAST"""
+
+ROUTE_EFFICIENCY_SQL = f"""SELECT route_id, {_eff.format(t='')} AS efficiency_ratio
+FROM routes ORDER BY efficiency_ratio DESC NULLS LAST"""
+
+ROUTE_EFFICIENCY_DETAIL_SQL = f"""SELECT route_id, CAST(distance_km AS DOUBLE) AS distance_km,
+       CAST(average_travel_time_min AS DOUBLE) AS average_travel_time_min, {_eff.format(t='')} AS efficiency_ratio
+FROM (SELECT DISTINCT route_id, distance_km, average_travel_time_min FROM routes)
+ORDER BY efficiency_ratio DESC NULLS LAST"""
+
+LEAST_EFFICIENT_ROUTES_SQL = _q.with_ctes(
+    ROUTE_DIM_CTE,
+    body=f"""SELECT route_id, start_location, end_location, CAST(distance_km AS DOUBLE) AS distance_km,
+       CAST(average_travel_time_min AS DOUBLE) AS average_travel_time_min,
+       CAST(traffic_sum AS DOUBLE) / nullif(traffic_n, 0) AS traffic_delay_min,
+       {_eff.format(t='')} AS efficiency_ratio
+FROM route_dim ORDER BY efficiency_ratio ASC NULLS FIRST, route_id LIMIT 3""",
+)
+
+_GROUPS = f"""groups AS (
+  SELECT r.route_id, r.start_location || '->' || r.end_location AS locations,
+         count(*) AS total_orders, CAST({_late} AS BIGINT) AS delayed_orders,
+         {_q.pct(_late, 'count(*)')} AS delayed_pct,
+         {_eff.format(t='r.')} AS efficiency_ratio,
+         {_q.ratio('r.traffic_sum', 'r.traffic_n', 2, num_scale=2)} AS avg_traffic_delay
+  FROM od o LEFT JOIN route_dim r ON o.route_id = r.route_id
+  GROUP BY r.route_id, r.start_location, r.end_location, r.distance_km, r.average_travel_time_min,
+           r.traffic_sum, r.traffic_n
+)"""
+
+HIGH_DELAY_ROUTES_SQL = _q.with_ctes(
+    ORDERS_CTE,
+    ROUTE_DIM_CTE,
+    _GROUPS,
+    body="""SELECT route_id, locations, total_orders, delayed_orders, delayed_pct FROM groups
+WHERE delayed_pct > 20 ORDER BY delayed_pct DESC""",
+)
+
+ROUTE_OPTIMIZATION_CANDIDATES_SQL = _q.with_ctes(
+    ORDERS_CTE,
+    ROUTE_DIM_CTE,
+    _GROUPS,
+    body="""SELECT * FROM groups WHERE delayed_pct > 20 OR efficiency_ratio < 0.5
+ORDER BY delayed_pct DESC""",
+)
+
+ROUTE_EFFICIENCY_SUMMARY_SQL = f"""WITH e AS (SELECT {_eff.format(t='')} AS r FROM routes)
+SELECT {_q.ratio('sum(CAST(round(r * 100) AS BIGINT))', 'count(r) * 100', 2)} AS avg_ratio,
+       max(r) AS best_ratio, min(r) AS worst_ratio, count_if(r < 1.0) AS routes_below FROM e"""
+
+INTRA_VS_INTER_CITY_DELAY_SQL = _q.with_ctes(
+    ORDERS_CTE,
+    ROUTE_DIM_CTE,
+    body=f"""SELECT r.start_location = r.end_location AS is_intra_city, count(*) AS total_orders,
+       {_q.mean('o.delay_days', 2)} AS avg_delay_days
+FROM od o JOIN route_dim r ON o.route_id = r.route_id GROUP BY 1""",
+)
+
+ROUTE_TRAFFIC_AND_VOLUME_SQL = _q.with_ctes(
+    ORDERS_CTE,
+    ROUTE_DIM_CTE,
+    body=f"""SELECT r.route_id, count(o.order_id) AS total_orders,
+       {_q.ratio('r.traffic_sum', 'r.traffic_n', 4, num_scale=2)} AS avg_traffic_delay
+FROM route_dim r LEFT JOIN od o ON o.route_id = r.route_id
+GROUP BY r.route_id, r.traffic_sum, r.traffic_n ORDER BY avg_traffic_delay DESC NULLS LAST""",
+)

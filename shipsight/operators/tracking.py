@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shipsight.functions import sql_text as _q
 from shipsight.functions.rounding import percentage, rounded_ratio
 from shipsight.functions.text import normalize_label, reason_or_null
+from shipsight.operators.entities import ORDERS_CTE, SCANS_CTE
 from shipsight.operators.stats import scan_stats
 
 
@@ -114,3 +116,60 @@ def route_checkpoint_delays(scans: DataFrame, orders: DataFrame) -> DataFrame:
         "delayed_scans",
         rounded_ratio(F.col("minutes_sum"), F.col("minutes_n"), 2).alias("avg_delay_minutes"),
     )
+
+
+# Reference SQL (DuckDB over the raw tables) stating what each report returns.
+
+_LAST = """last_scan AS (
+  SELECT order_id, checkpoint, checkpoint_time FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id
+                                 ORDER BY checkpoint_time DESC NULLS LAST, checkpoint DESC) AS _rn
+    FROM scans) WHERE _rn = 1
+)"""
+
+LAST_CHECKPOINT_SQL = _q.with_ctes(SCANS_CTE, _LAST, body="SELECT * FROM last_scan")
+
+LAST_CHECKPOINT_KNOWN_ORDERS_SQL = _q.with_ctes(
+    SCANS_CTE,
+    _LAST,
+    body="SELECT * FROM last_scan WHERE order_id IN (SELECT order_id FROM shipments WHERE order_id IS NOT NULL)",
+)
+
+_COUNTS = f"""reason_counts AS (
+  SELECT delay_reason, count(*) AS delay_count FROM (
+    SELECT {_q.reason('delay_reason')} AS delay_reason FROM scans)
+  WHERE delay_reason IS NOT NULL GROUP BY delay_reason
+)"""
+
+DELAY_REASON_COUNTS_SQL = _q.with_ctes(
+    SCANS_CTE, _COUNTS, body="SELECT * FROM reason_counts ORDER BY delay_count DESC, delay_reason"
+)
+
+DELAY_REASON_SHARE_SQL = _q.with_ctes(
+    SCANS_CTE,
+    _COUNTS,
+    body=f"""SELECT delay_reason, delay_count, {_q.pct('delay_count', 'sum(delay_count) OVER ()')} AS share_pct
+FROM reason_counts ORDER BY delay_count DESC, delay_reason""",
+)
+
+REPEATEDLY_DELAYED_ORDERS_SQL = _q.with_ctes(
+    SCANS_CTE,
+    body="""SELECT order_id, count(*) AS delayed_checkpoints FROM scans WHERE delay_minutes > 0
+GROUP BY order_id HAVING count(*) > 2 ORDER BY delayed_checkpoints, order_id""",
+)
+
+DELAYED_CHECKPOINT_SHARE_SQL = _q.with_ctes(
+    SCANS_CTE,
+    body=f"""SELECT count(*) AS total_orders, count(d.order_id) AS affected_orders,
+       {_q.pct('count(d.order_id)', 'count(*)')} AS affected_pct
+FROM (SELECT DISTINCT order_id FROM shipments WHERE order_id IS NOT NULL) o
+LEFT JOIN (SELECT DISTINCT order_id FROM scans WHERE delay_minutes > 0) d ON o.order_id = d.order_id""",
+)
+
+ROUTE_CHECKPOINT_DELAYS_SQL = _q.with_ctes(
+    SCANS_CTE,
+    ORDERS_CTE,
+    body=f"""SELECT o.route_id, count(*) AS scans, count_if(coalesce(s.delay_minutes > 0, false)) AS delayed_scans,
+       {_q.mean('s.delay_minutes', 2)} AS avg_delay_minutes
+FROM scans s JOIN od o ON s.order_id = o.order_id GROUP BY o.route_id""",
+)

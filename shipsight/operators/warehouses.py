@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shipsight.functions import sql_text as _q
 from shipsight.functions.rounding import exact_mean, percentage
+from shipsight.operators.entities import ORDERS_CTE, WAREHOUSES_CTE
 from shipsight.operators.stats import order_stats
 
 
@@ -88,3 +90,54 @@ def warehouse_summary(orders: DataFrame, warehouses: DataFrame) -> DataFrame:
         F.max("on_time_pct").alias("max_on_time_pct"),
     )
     return bottlenecks.crossJoin(times).crossJoin(ranks)
+
+
+# Reference SQL (DuckDB over the raw tables) stating what each report returns.
+
+_late = _q.late("o.delay_days")
+_exact = "count_if(coalesce(o.delay_days = 0, false))"
+
+SLOWEST_WAREHOUSES_SQL = _q.with_ctes(
+    WAREHOUSES_CTE,
+    body="SELECT * FROM wh ORDER BY average_processing_time_min DESC NULLS LAST, warehouse_id LIMIT 3",
+)
+
+WAREHOUSE_SCORECARD_SQL = _q.with_ctes(
+    ORDERS_CTE,
+    WAREHOUSES_CTE,
+    body=f"""SELECT w.warehouse_id, w.warehouse_name, w.city, count(*) AS total_orders,
+       CAST({_late} AS BIGINT) AS delayed_orders, CAST({_exact} AS BIGINT) AS on_time_orders,
+       {_q.pct(_late, 'count(*)', 4)} AS delayed_pct
+FROM od o JOIN wh w ON o.warehouse_id = w.warehouse_id
+GROUP BY w.warehouse_id, w.warehouse_name, w.city""",
+)
+
+_BOTTLENECKS = f"""bottlenecks AS (
+  SELECT wh.* FROM wh,
+       (SELECT {_q.mean('average_processing_time_min', 2, scale=2)} AS m FROM wh) mean_time
+  WHERE wh.average_processing_time_min > mean_time.m
+)"""
+
+BOTTLENECK_WAREHOUSES_SQL = _q.with_ctes(WAREHOUSES_CTE, _BOTTLENECKS, body="SELECT * FROM bottlenecks")
+
+_ON_TIME_RANK = f"""ranked AS (
+  SELECT *, CAST(rank() OVER (ORDER BY on_time_pct DESC) AS INTEGER) AS ranking FROM (
+    SELECT w.warehouse_id, w.warehouse_name, count(*) AS total_orders,
+           CAST({_exact} AS BIGINT) AS on_time_orders, {_q.pct(_exact, 'count(*)', 4)} AS on_time_pct
+    FROM od o JOIN wh w ON o.warehouse_id = w.warehouse_id
+    GROUP BY w.warehouse_id, w.warehouse_name)
+)"""
+
+WAREHOUSE_ON_TIME_RANK_SQL = _q.with_ctes(ORDERS_CTE, WAREHOUSES_CTE, _ON_TIME_RANK, body="SELECT * FROM ranked")
+
+WAREHOUSE_SUMMARY_SQL = _q.with_ctes(
+    ORDERS_CTE,
+    WAREHOUSES_CTE,
+    _BOTTLENECKS,
+    _ON_TIME_RANK,
+    body="""SELECT (SELECT count(*) FROM bottlenecks) AS bottlenecks,
+       (SELECT CAST(min(average_processing_time_min) AS DOUBLE) FROM wh) AS min_processing_time,
+       (SELECT CAST(max(average_processing_time_min) AS DOUBLE) FROM wh) AS max_processing_time,
+       (SELECT min(on_time_pct) FROM ranked) AS min_on_time_pct,
+       (SELECT max(on_time_pct) FROM ranked) AS max_on_time_pct""",
+)
