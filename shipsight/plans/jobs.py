@@ -32,11 +32,15 @@ from shipsight.operators.entities import (
     route_dimension,
 )
 from shipsight.plans import cleaning_job
+from shipsight.schemas import SHIPMENT_EVENTS, SHIPMENTS
+from shipsight.session import ship_package
+from shipsight.streaming import jobs as streaming
 from shipsight.sources.storage import new_run_dir, save_snapshot as write_snapshot
 from shipsight.sources.tables import RawTables, table_row_counts
 
 
 def _raw(spark: SparkSession, base: str) -> RawTables:
+    ship_package(spark)
     return RawTables(spark, base)
 
 
@@ -393,3 +397,56 @@ def kpi_targets(spark, base):
         routes.high_delay_routes(orders, dim),
         agents.underperforming_agents(_agents(spark, base)),
     )
+
+
+# Streaming jobs: the feed is read as a stream from the data folder, processed to
+# the end of what is available, and the resulting table read back.
+
+
+def _stream_folders(spark: SparkSession, job: str) -> streaming.StreamFolders:
+    ship_package(spark)
+    return streaming.StreamFolders(new_run_dir(spark, job))
+
+
+def _shipment_feed(spark, base):
+    return streaming.feed(spark, base, SHIPMENTS, "shipments.parquet")
+
+
+def _scan_feed(spark, base):
+    return streaming.feed(spark, base, SHIPMENT_EVENTS, "shipment_events.parquet")
+
+
+def shipment_upsert(spark, base):
+    folders = _stream_folders(spark, "shipment_upsert")
+    streaming.upsert_shipments(_shipment_feed(spark, base), folders)
+    return streaming.read_upserted_orders(spark, folders)
+
+
+def incremental_kpi_refresh(spark, base):
+    folders = _stream_folders(spark, "incremental_kpi_refresh")
+    streaming.refresh_kpis(_shipment_feed(spark, base), folders)
+    return streaming.read_kpis(spark, folders)
+
+
+def late_delivery_alerts_stream(spark, base):
+    folders = _stream_folders(spark, "late_delivery_alerts_stream")
+    streaming.alert_late_deliveries(_shipment_feed(spark, base), folders)
+    return streaming.read_alerts(spark, folders)
+
+
+def stream_clean_shipment_events(spark, base):
+    folders = _stream_folders(spark, "stream_clean_shipment_events")
+    streaming.clean_scan_stream(_scan_feed(spark, base), folders)
+    return streaming.read_clean_scans(spark, folders)
+
+
+def live_last_checkpoint(spark, base):
+    folders = _stream_folders(spark, "live_last_checkpoint")
+    streaming.track_last_checkpoint(_scan_feed(spark, base), folders)
+    return streaming.read_last_checkpoint(spark, folders)
+
+
+def hourly_delay_reasons_stream(spark, base):
+    folders = _stream_folders(spark, "hourly_delay_reasons_stream")
+    streaming.count_hourly_reasons(_scan_feed(spark, base), folders)
+    return streaming.read_hourly_reasons(spark, folders)

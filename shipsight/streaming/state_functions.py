@@ -1,0 +1,41 @@
+"""Per-key state functions for ``applyInPandasWithState``, run on the executors.
+
+They import nothing but pandas, so that unpickling them on a worker needs no
+Spark session.
+"""
+
+from __future__ import annotations
+
+import decimal
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState
+
+
+def replace_contribution(
+    key: tuple, versions: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Emit the change to the indicators when a newer version of this order arrives."""
+    batch = pd.concat(list(versions))
+    newest = batch.sort_values("ingested_at").iloc[-1]
+    old = state.get if state.exists else None
+    if old is not None and not newest["ingested_at"] > old[0]:
+        return
+    fields = ["orders", "on_time", "delay_sum", "delay_n"]
+    delta = {f: int(newest[f]) - (int(old[i + 1]) if old is not None else 0) for i, f in enumerate(fields)}
+    zero = decimal.Decimal(0)
+    new_value = None if pd.isna(newest["value_sum"]) else decimal.Decimal(newest["value_sum"])
+    old_value = old[5] if old is not None else None
+    delta["value_sum"] = (new_value or zero) - (old_value or zero)
+    arrived = pd.Timestamp(newest["ingested_at"]).to_pydatetime()
+    state.update((arrived, *[int(newest[f]) for f in fields], new_value))
+    yield pd.DataFrame([delta])
+
+
+def alert_once(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    if state.exists:
+        return
+    batch = pd.concat(list(rows)).sort_values("alerted_at")
+    state.update((True,))
+    yield batch.iloc[[0]]
