@@ -17,6 +17,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Leading or trailing white space, Unicode-aware (covers the no-break space).
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
@@ -28,7 +29,7 @@ def trim_lower(col: Column) -> Column:
     return F.lower(F.regexp_replace(col, _EDGE_SPACE, ""))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _nfkc_trim_lower(values: pd.Series) -> pd.Series:
     return values.map(
         lambda v: unicodedata.normalize("NFKC", v).strip().lower() if isinstance(v, str) else None

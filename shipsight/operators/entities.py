@@ -45,8 +45,21 @@ def parse_order_dates(shipments: DataFrame) -> DataFrame:
     return shipments.withColumns({c: parse_date_column(shipments, c) for c in ORDER_DATES})
 
 
-def current_orders(shipments: DataFrame) -> DataFrame:
-    """The orders every delivery report reads: latest version per order, dates parsed."""
+ORDER_REPORT_COLUMNS = ["order_id", "route_id", "warehouse_id", *ORDER_DATES, "ingested_at"]
+
+
+def current_orders(shipments: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The orders every delivery report reads: latest version per order, dates parsed.
+
+    ``columns`` limits the raw columns carried (the key, the three dates and
+    ``ingested_at`` are always kept). The latest version is picked by an
+    aggregation over a struct of the carried columns, which the optimizer cannot
+    prune afterwards, so reports that need fewer columns should name them here
+    to keep the Parquet scan narrow.
+    """
+    if columns is not None:
+        keep = [c for c in shipments.columns if c in {"order_id", *ORDER_DATES, "ingested_at", *columns}]
+        shipments = shipments.select(*keep)
     return parse_order_dates(latest_versions(shipments))
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shipsight.operators import (
     agents,
@@ -31,7 +32,8 @@ from shipsight.operators.entities import (
     parse_order_dates as parse_dates,
     route_dimension,
 )
-from shipsight.plans import cleaning_job
+from shipsight.operators import alerts
+from shipsight.plans import cleaning_job, report_job
 from shipsight.schemas import SHIPMENT_EVENTS, SHIPMENTS
 from shipsight.session import ship_package
 from shipsight.streaming import jobs as streaming
@@ -44,8 +46,9 @@ def _raw(spark: SparkSession, base: str) -> RawTables:
     return RawTables(spark, base)
 
 
-def _orders(spark, base):
-    return current_orders(_raw(spark, base).shipments)
+def _orders(spark, base, *extra: str):
+    """Current orders with ids and dates, plus the ``extra`` raw columns a report reads."""
+    return current_orders(_raw(spark, base).shipments, ["route_id", "warehouse_id", *extra])
 
 
 def _route_dim(spark, base):
@@ -132,11 +135,11 @@ def flag_delivery_before_order(spark, base):
 
 
 def invalid_deliveries(spark, base):
-    return cleaning.invalid_deliveries(_orders(spark, base))
+    return cleaning.invalid_deliveries(_orders(spark, base, "order_value", "status"))
 
 
 def with_delay_columns(spark, base):
-    return delays.with_delay_columns(_orders(spark, base))
+    return delays.with_delay_columns(_orders(spark, base, "order_value", "status"))
 
 
 def schema_evolution(spark, base):
@@ -372,25 +375,25 @@ def region_delay(spark, base):
 
 
 def on_time_overall(spark, base):
-    return kpis.on_time_overall(_orders(spark, base))
+    return kpis.on_time_overall(_orders(spark, base, "status"))
 
 
 def on_time_by_warehouse(spark, base):
-    return kpis.on_time_by_warehouse(_orders(spark, base), _warehouses(spark, base))
+    return kpis.on_time_by_warehouse(_orders(spark, base, "status"), _warehouses(spark, base))
 
 
 def on_time_by_region(spark, base):
-    return kpis.on_time_by_region(_orders(spark, base), _route_dim(spark, base))
+    return kpis.on_time_by_region(_orders(spark, base, "status"), _route_dim(spark, base))
 
 
 def kpi_dashboard(spark, base):
     return kpis.kpi_dashboard(
-        _orders(spark, base), _warehouses(spark, base), _route_dim(spark, base), _agents(spark, base)
+        _orders(spark, base, "order_value", "status"), _warehouses(spark, base), _route_dim(spark, base), _agents(spark, base)
     )
 
 
 def kpi_targets(spark, base):
-    orders, dim = _orders(spark, base), _route_dim(spark, base)
+    orders, dim = _orders(spark, base, "order_value", "status"), _route_dim(spark, base)
     dashboard = kpis.kpi_dashboard(orders, _warehouses(spark, base), dim, _agents(spark, base))
     return kpis.kpi_targets(
         dashboard,
@@ -450,3 +453,20 @@ def hourly_delay_reasons_stream(spark, base):
     folders = _stream_folders(spark, "hourly_delay_reasons_stream")
     streaming.count_hourly_reasons(_scan_feed(spark, base), folders)
     return streaming.read_hourly_reasons(spark, folders)
+
+
+# End-to-end jobs
+
+
+def predictive_delay_alerts(spark, base):
+    """Score open orders for a late-delivery alert; the features are checkpointed once."""
+    orders, dim = _orders(spark, base, "order_value"), _route_dim(spark, base)
+    features = alerts.order_features(orders, dim, _warehouses(spark, base), _scans(spark, base))
+    stored = features.checkpoint()
+    delivered = stored.where(F.col("label").isNotNull() & ~F.col("is_open"))
+    model = alerts.fit_delay_model(alerts.with_history(delivered, delivered))
+    return model.score(alerts.with_history(stored.where(F.col("is_open")), delivered))
+
+
+def delivery_report_job(spark, base):
+    return report_job.delivery_report_job(_raw(spark, base).all(), new_run_dir(spark, "delivery_report_job"))
