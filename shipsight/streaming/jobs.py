@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shipsight.functions import sql_text as _q
 from shipsight.functions.measures import delay_days
@@ -30,7 +29,6 @@ from shipsight.operators.kpis import KPI_DASHBOARD_SQL
 from shipsight.operators.tracking import LAST_CHECKPOINT_SQL
 from shipsight.schemas import SCAN_COLUMNS, SHIPMENT_EVENTS, SHIPMENTS
 from shipsight.streaming import sink
-from shipsight.streaming.state_functions import alert_once, replace_contribution
 
 
 @dataclass(frozen=True)
@@ -133,9 +131,6 @@ _CONTRIBUTION = T.StructType(
         T.StructField("value_sum", T.DecimalType(28, 2)),
     ]
 )
-_STATE = T.StructType(
-    [T.StructField("ingested_at", T.TimestampNTZType()), *_CONTRIBUTION.fields]
-)
 
 
 def _contribution_columns(orders: DataFrame) -> DataFrame:
@@ -155,32 +150,63 @@ def _contribution_columns(orders: DataFrame) -> DataFrame:
     )
 
 
-def kpi_deltas(shipments: DataFrame) -> DataFrame:
-    """Streaming: per batch, the indicator changes caused by new order versions.
+def latest_contributions(shipments: DataFrame) -> DataFrame:
+    """Streaming aggregation: per order, the indicator contribution of its latest version so far.
 
-    Each order's current contribution is its state (Spark's state store, in the
-    checkpoint); a newer version retracts the old contribution and adds its own,
-    an older or repeated one changes nothing.
+    Spark keeps the latest version per order in its state store; in update
+    mode each batch emits the orders whose latest version it changed.
     """
     versions = _contribution_columns(parse_order_dates(shipments.where(F.col("order_id").isNotNull())))
-    return versions.groupBy("order_id").applyInPandasWithState(
-        replace_contribution,
-        outputStructType=_CONTRIBUTION,
-        stateStructType=_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    latest = versions.groupBy("order_id").agg(
+        F.max(F.struct("ingested_at", *_CONTRIBUTION.fieldNames())).alias("_c")
+    )
+    return latest.select(
+        "order_id", *[F.col(f"_c.{c}").alias(c) for c in ["ingested_at", *_CONTRIBUTION.fieldNames()]]
     )
 
 
+_CONTRIBUTION_ROW = T.StructType(
+    [T.StructField("order_id", T.LongType()), T.StructField("ingested_at", T.TimestampNTZType()), *_CONTRIBUTION.fields]
+)
+
+
 def refresh_kpis(shipments: DataFrame, folders: StreamFolders) -> None:
-    """Append one row of summed indicator changes per batch to the ``kpi_changes`` table."""
-    table = folders.table("kpi_changes")
+    """Keep the delivered-order indicators current, one row of changes per batch.
+
+    A batch first records the new contributions of the orders it touched, then
+    computes the change from the stored table alone: its own rows minus the
+    latest row an earlier batch recorded for the same orders (a semi-join on
+    the touched keys). A replayed batch finds its rows already recorded and
+    computes the same change. Both tables are written exactly once per batch id.
+    """
+    contributions, changes = folders.table("contributions"), folders.table("kpi_changes")
+    names = _CONTRIBUTION.fieldNames()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in _CONTRIBUTION.fields])
-        sink.write_batch(summed, table, batch_id)
+        spark = batch.sparkSession
+        sink.write_batch(batch, contributions, batch_id)
+
+        def stored():
+            return sink.read_table(spark, contributions, _CONTRIBUTION_ROW)
+
+        new = stored().where(F.col("batch_id") == batch_id)
+        before = (
+            stored()
+            .where(F.col("batch_id") < batch_id)
+            .join(new.select(F.col("order_id").alias("_k")), F.col("order_id") == F.col("_k"), "left_semi")
+            .groupBy(F.col("order_id").alias("_old_id"))
+            .agg(F.max(F.struct("ingested_at", *names)).alias("_o"))
+        )
+        joined = new.join(before, new["order_id"] == before["_old_id"], "left")
+        delta = joined.agg(
+            *[
+                F.sum(F.col(c) - F.coalesce(F.col(f"_o.{c}"), F.lit(0))).cast(f.dataType).alias(c)
+                for c, f in zip(names, _CONTRIBUTION.fields)
+            ]
+        )
+        sink.write_batch(delta, changes, batch_id)
 
-    run(kpi_deltas(shipments), handle, folders)
+    run(latest_contributions(shipments), handle, folders, output_mode="update")
 
 
 def read_kpis(spark: SparkSession, folders: StreamFolders) -> DataFrame:
@@ -206,11 +232,10 @@ ALERT = T.StructType(
         T.StructField("alerted_at", T.TimestampNTZType()),
     ]
 )
-_ALERTED = T.StructType([T.StructField("alerted", T.BooleanType())])
 
 
-def late_alerts(shipments: DataFrame) -> DataFrame:
-    """Streaming: the first late version of each order; later versions never alert again."""
+def first_late_versions(shipments: DataFrame) -> DataFrame:
+    """Streaming aggregation: per order, its earliest late version so far (update mode)."""
     late = parse_order_dates(shipments.where(F.col("order_id").isNotNull())).select(
         "order_id",
         "route_id",
@@ -218,18 +243,27 @@ def late_alerts(shipments: DataFrame) -> DataFrame:
         delay_days().alias("delay_days"),
         F.col("ingested_at").alias("alerted_at"),
     ).where(F.col("delay_days") > 0)
-    return late.groupBy("order_id").applyInPandasWithState(
-        alert_once,
-        outputStructType=ALERT,
-        stateStructType=_ALERTED,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    first = late.groupBy("order_id").agg(
+        F.min(F.struct("alerted_at", "route_id", "warehouse_id", "delay_days")).alias("_f")
     )
+    return first.select("order_id", *[F.col(f"_f.{c}").alias(c) for c in ALERT.fieldNames()[1:]])
 
 
 def alert_late_deliveries(shipments: DataFrame, folders: StreamFolders) -> None:
+    """Append an alert the first time an order shows up late; it never alerts again.
+
+    The feed arrives in ``ingested_at`` order, so an order's first emitted late
+    version is its earliest; later emissions of an already alerted order are
+    removed by an anti-join against the alerts of earlier batches.
+    """
     table = folders.table("alerts")
-    run(late_alerts(shipments), lambda b, i: sink.write_batch(b, table, i), folders)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        earlier = sink.read_table(batch.sparkSession, table, ALERT).where(F.col("batch_id") < batch_id)
+        fresh = batch.join(earlier.select("order_id"), "order_id", "left_anti")
+        sink.write_batch(fresh.select(*ALERT.fieldNames()), table, batch_id)
+
+    run(first_late_versions(shipments), handle, folders, output_mode="update")
 
 
 def read_alerts(spark: SparkSession, folders: StreamFolders) -> DataFrame:
