@@ -29,10 +29,12 @@ def key_uniqueness(df: DataFrame, key: str = "order_id") -> DataFrame:
     )
 
 
-def approx_key_uniqueness(df: DataFrame, key: str = "order_id", rsd: float = 0.005) -> DataFrame:
+def approx_key_uniqueness(df: DataFrame, key: str = "order_id", rsd: float = 0.01) -> DataFrame:
     """One row: exact row count and a HyperLogLog++ estimate of distinct non-NULL keys.
 
-    With ``rsd`` = 0.5% the estimate is within 2% of the truth far more often than 95% of the time.
+    ``rsd`` = 1% gives 2^14 registers, a standard error of about 0.81%, so the
+    estimate is within 2% of the truth about 99% of the time. The sketch is
+    merged map-side: the shuffle carries one fixed-size buffer per task.
     """
     return df.agg(
         F.count(F.lit(1)).alias("row_count"),
