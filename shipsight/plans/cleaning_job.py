@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipsight.operators import cleaning
-from shipsight.sources.storage import save_snapshot
+from shipsight.sources.storage import save_snapshot, save_snapshots
 
 
 @dataclass(frozen=True)
@@ -32,21 +32,31 @@ class CleanedTables:
 
 
 def write_clean_orders(shipments: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Write the cleaned orders and their quarantine; return both read back."""
-    orders = save_snapshot(cleaning.clean_orders(shipments), os.path.join(folder, "orders"))
-    quarantine = save_snapshot(
-        cleaning.shipment_quarantine(shipments), os.path.join(folder, "orders_quarantine")
+    """Write the cleaned orders and their quarantine (concurrently); return both read back."""
+    out = save_snapshots(
+        {
+            "orders": (lambda: cleaning.clean_orders(shipments), os.path.join(folder, "orders")),
+            "quarantine": (
+                lambda: cleaning.shipment_quarantine(shipments),
+                os.path.join(folder, "orders_quarantine"),
+            ),
+        }
     )
-    return orders, quarantine
+    return out["orders"], out["quarantine"]
 
 
 def write_clean_scans(events: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Write the cleaned tracking table and its quarantine; return both read back."""
-    scans = save_snapshot(cleaning.clean_scans(events), os.path.join(folder, "tracking"))
-    quarantine = save_snapshot(
-        cleaning.scan_quarantine(events), os.path.join(folder, "tracking_quarantine")
+    """Write the cleaned tracking table and its quarantine (concurrently); return both read back."""
+    out = save_snapshots(
+        {
+            "scans": (lambda: cleaning.clean_scans(events), os.path.join(folder, "tracking")),
+            "quarantine": (
+                lambda: cleaning.scan_quarantine(events),
+                os.path.join(folder, "tracking_quarantine"),
+            ),
+        }
     )
-    return scans, quarantine
+    return out["scans"], out["quarantine"]
 
 
 def write_clean_routes(routes: DataFrame, folder: str) -> DataFrame:
@@ -55,13 +65,35 @@ def write_clean_routes(routes: DataFrame, folder: str) -> DataFrame:
 
 
 def clean_all(raw: dict[str, DataFrame], folder: str) -> CleanedTables:
-    """Clean all five feeds into sub-folders of ``folder``."""
-    orders, orders_q = write_clean_orders(raw["shipments"], folder)
-    scans, scans_q = write_clean_scans(raw["shipment_events"], folder)
-    routes = write_clean_routes(raw["routes"], folder)
-    warehouses = save_snapshot(raw["warehouses"].distinct(), os.path.join(folder, "warehouses"))
-    agents = save_snapshot(raw["delivery_agents"].distinct(), os.path.join(folder, "agents"))
-    return CleanedTables(folder, orders, scans, routes, warehouses, agents, orders_q, scans_q)
+    """Clean all five feeds into sub-folders of ``folder``, the independent writes concurrently."""
+    shipments, events = raw["shipments"], raw["shipment_events"]
+    out = save_snapshots(
+        {
+            "orders": (lambda: cleaning.clean_orders(shipments), os.path.join(folder, "orders")),
+            "orders_quarantine": (
+                lambda: cleaning.shipment_quarantine(shipments),
+                os.path.join(folder, "orders_quarantine"),
+            ),
+            "tracking": (lambda: cleaning.clean_scans(events), os.path.join(folder, "tracking")),
+            "tracking_quarantine": (
+                lambda: cleaning.scan_quarantine(events),
+                os.path.join(folder, "tracking_quarantine"),
+            ),
+            "routes": (lambda: cleaning.clean_routes(raw["routes"]), os.path.join(folder, "routes")),
+            "warehouses": (lambda: raw["warehouses"].distinct(), os.path.join(folder, "warehouses")),
+            "agents": (lambda: raw["delivery_agents"].distinct(), os.path.join(folder, "agents")),
+        }
+    )
+    return CleanedTables(
+        folder,
+        out["orders"],
+        out["tracking"],
+        out["routes"],
+        out["warehouses"],
+        out["agents"],
+        out["orders_quarantine"],
+        out["tracking_quarantine"],
+    )
 
 
 def cleaning_report(raw: dict[str, DataFrame], cleaned: CleanedTables) -> DataFrame:

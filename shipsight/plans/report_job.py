@@ -4,7 +4,8 @@ Cleaning writes five cleaned tables (and quarantine tables) once; every report
 then starts from those stored tables, so the raw feeds are parsed and
 de-duplicated once per run rather than once per report, and a lost executor
 only recomputes from stored files. Each report is written to its own folder of
-the run; the job returns one row per report with its row count and location.
+the run, several at a time since they are independent; the job returns one row
+per report with its row count and location.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from shipsight.operators import agents, alerts, delays, kpis, routes, tracking, warehouses
 from shipsight.operators.entities import route_dimension
 from shipsight.plans.cleaning_job import CleanedTables, clean_all, cleaning_report
-from shipsight.sources.storage import save_snapshot
+from shipsight.sources.storage import save_snapshot, save_snapshots
 
 
 def _reports(
@@ -96,11 +97,9 @@ def delivery_report_job(raw: dict[str, DataFrame], folder: str) -> DataFrame:
         order_keys,
     )
     reports["cleaning_summary"] = lambda: cleaning_report(raw, cleaned)
-    written = []
-    for name, build in reports.items():
-        path = os.path.join(folder, "reports", name)
-        stored = save_snapshot(build(), path)
-        written.append((name, path, stored))
+    paths = {name: os.path.join(folder, "reports", name) for name in reports}
+    stored = save_snapshots({name: (build, paths[name]) for name, build in reports.items()})
+    written = [(name, paths[name], stored[name]) for name in reports]
     parts = [
         stored.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("report_name"), "rows", F.lit(path).alias("path")

@@ -12,6 +12,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,3 +65,22 @@ def save_snapshot(df: DataFrame, path: str) -> DataFrame:
         raise SnapshotExists(f"snapshot folder already exists: {path}")
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def save_snapshots(
+    tables: Mapping[str, tuple[Callable[[], DataFrame], str]], concurrency: int = 4
+) -> dict[str, DataFrame]:
+    """Write independent snapshots as concurrent Spark jobs; return each read back, by name.
+
+    ``tables`` maps a name to a function building the DataFrame and the folder it
+    goes to. Small jobs (per-route or per-warehouse reports) use few tasks each;
+    running up to ``concurrency`` of them at once lets the scheduler fill the
+    cores one job leaves idle. A failed write fails the whole call.
+    """
+
+    def write(item: tuple[str, tuple[Callable[[], DataFrame], str]]) -> tuple[str, DataFrame]:
+        name, (build, path) = item
+        return name, save_snapshot(build(), path)
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        return dict(pool.map(write, tables.items()))
