@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -122,16 +122,23 @@ def missing_traffic_delay(routes: DataFrame) -> DataFrame:
 def impute_traffic_delay(routes: DataFrame, by: str = "route_id") -> DataFrame:
     """Fill a missing traffic reading with the mean of the same ``by`` group's readings (2 places).
 
-    A window over ``by`` keeps every row with one shuffle; a group with no
-    reading, or a NULL ``by``, stays unfilled. Existing readings never change.
+    The means are an aggregation per ``by`` (combined map-side, one row per
+    group) joined back to the rows, so a group with many readings never lands
+    whole in one task. A group with no reading, or a NULL ``by``, stays
+    unfilled. Existing readings never change.
     """
-    group = Window.partitionBy(by)
     traffic = F.col("traffic_delay_min")
-    mean = rounded_ratio(
-        F.sum(traffic).over(group), F.count(traffic).over(group), 2, num_scale=2
-    ).cast("decimal(12,2)")
-    filled = F.when(traffic.isNull() & F.col(by).isNotNull(), mean).otherwise(traffic)
-    return routes.withColumn("traffic_delay_min", filled.cast("decimal(12,2)"))
+    means = (
+        routes.where(F.col(by).isNotNull() & traffic.isNotNull())
+        .groupBy(F.col(by).alias("_by"))
+        .agg(F.sum(traffic).alias("_sum"), F.count(F.lit(1)).alias("_n"))
+        .select("_by", rounded_ratio(F.col("_sum"), F.col("_n"), 2, num_scale=2).alias("_mean"))
+    )
+    joined = routes.join(means, routes[by] == means["_by"], "left")
+    filled = F.coalesce(traffic, F.col("_mean").cast("decimal(12,2)")).cast("decimal(12,2)")
+    return joined.select(
+        *[filled.alias(c) if c == "traffic_delay_min" else routes[c] for c in routes.columns]
+    )
 
 
 def flag_delivery_before_order(orders: DataFrame) -> DataFrame:
