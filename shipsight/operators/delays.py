@@ -14,7 +14,7 @@ from shipsight.functions.measures import count_where, delay_days, flag, is_late
 from shipsight.functions.rounding import exact_mean, percentage, rounded_ratio
 from shipsight.operators.entities import ORDERS_CTE, ROUTE_DIM_CTE, WAREHOUSES_CTE
 from shipsight.operators.ranking import rank_within
-from shipsight.operators.stats import order_stats
+from shipsight.operators.stats import order_stat_columns, order_stats
 
 
 def order_delay(orders: DataFrame) -> DataFrame:
@@ -155,6 +155,26 @@ def monthly_delay_trend(orders: DataFrame) -> DataFrame:
     ).orderBy(F.col("month").asc_nulls_first())
 
 
+def route_delay_by_weekday(orders: DataFrame) -> DataFrame:
+    """Per route and ISO weekday of the order date (1 = Monday .. 7 = Sunday): delay and late share.
+
+    Shows on which weekdays a route's deliveries slip, to time route changes.
+    A NULL route or an unparseable order date forms its own group. One
+    aggregation keyed by ``(route, weekday)``, combined map-side, so the metro
+    routes cost no more in the shuffle than any other route.
+    """
+    weekday = (F.weekday("order_date") + F.lit(1)).alias("weekday")
+    stats = orders.withColumn("weekday", weekday).groupBy("route_id", "weekday").agg(*order_stat_columns())
+    return stats.select(
+        "route_id",
+        "weekday",
+        F.col("orders").alias("total_orders"),
+        F.col("late").alias("delayed_orders"),
+        rounded_ratio(F.col("delay_sum"), F.col("delay_n"), 2).alias("avg_delay_days"),
+        percentage(F.col("late"), F.col("orders")).alias("delayed_pct"),
+    )
+
+
 def approx_route_delay_quantiles(orders: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per route id: exact count of orders with a delay, approximate median and 90th percentile.
 
@@ -261,3 +281,11 @@ MONTHLY_DELAY_TREND_SQL = _q.with_ctes(
        {_q.pct(_late, 'count(*)')} AS delayed_pct
 FROM od GROUP BY 1 ORDER BY 1 NULLS FIRST""",
 )
+
+ROUTE_DELAY_BY_WEEKDAY_SQL = _q.with_ctes(
+    ORDERS_CTE,
+    body=f"""SELECT route_id, CAST(isodow(order_date) AS INTEGER) AS weekday, count(*) AS total_orders,
+       CAST({_late} AS BIGINT) AS delayed_orders, {_q.mean('delay_days', 2)} AS avg_delay_days,
+       {_q.pct(_late, 'count(*)')} AS delayed_pct
+FROM od GROUP BY 1, 2""",
+)

@@ -92,6 +92,32 @@ def warehouse_summary(orders: DataFrame, warehouses: DataFrame) -> DataFrame:
     return bottlenecks.crossJoin(times).crossJoin(ranks)
 
 
+def warehouse_capacity_load(orders: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Per known warehouse and order day: orders dispatched against the site's capacity.
+
+    ``load_pct`` is orders as a percentage of capacity (2 places; NULL without a
+    capacity) and ``over_capacity`` marks the days above it. Orders without a
+    parseable order date cannot be placed on a day and are left out (the
+    quarantine lists them). Orders are counted per ``(warehouse, day)`` map-side
+    before they meet the register, so the busiest site is never shuffled row by row.
+    """
+    daily = (
+        orders.where(F.col("warehouse_id").isNotNull() & F.col("order_date").isNotNull())
+        .groupBy("warehouse_id", "order_date")
+        .agg(F.count(F.lit(1)).alias("orders"))
+    )
+    sites = warehouses.select("warehouse_id", "warehouse_name", "capacity")
+    return daily.join(F.broadcast(sites), "warehouse_id").select(
+        "warehouse_id",
+        "warehouse_name",
+        "order_date",
+        "orders",
+        "capacity",
+        percentage(F.col("orders"), F.col("capacity")).alias("load_pct"),
+        (F.col("orders") > F.col("capacity")).alias("over_capacity"),
+    )
+
+
 # Reference SQL (DuckDB over the raw tables) stating what each report returns.
 
 _late = _q.late("o.delay_days")
@@ -141,3 +167,13 @@ WAREHOUSE_SUMMARY_SQL = _q.with_ctes(
        (SELECT min(on_time_pct) FROM ranked) AS min_on_time_pct,
        (SELECT max(on_time_pct) FROM ranked) AS max_on_time_pct""",
 )
+
+WAREHOUSE_CAPACITY_LOAD_SQL = _q.with_ctes(
+    ORDERS_CTE,
+    WAREHOUSES_CTE,
+    body=f"""SELECT w.warehouse_id, w.warehouse_name, o.order_date, count(*) AS orders, w.capacity,
+       {_q.pct('count(*)', 'w.capacity')} AS load_pct, count(*) > w.capacity AS over_capacity
+FROM od o JOIN wh w ON o.warehouse_id = w.warehouse_id
+WHERE o.order_date IS NOT NULL
+GROUP BY w.warehouse_id, w.warehouse_name, o.order_date, w.capacity""",
+)

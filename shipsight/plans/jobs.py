@@ -235,6 +235,10 @@ def monthly_delay_trend(spark, base):
     return delays.monthly_delay_trend(_orders(spark, base))
 
 
+def route_delay_by_weekday(spark, base):
+    return delays.route_delay_by_weekday(_orders(spark, base))
+
+
 def approx_route_delay_quantiles(spark, base):
     return delays.approx_route_delay_quantiles(_orders(spark, base))
 
@@ -297,6 +301,10 @@ def warehouse_scorecard(spark, base):
     return warehouses.warehouse_scorecard(_orders(spark, base), _warehouses(spark, base))
 
 
+def warehouse_capacity_load(spark, base):
+    return warehouses.warehouse_capacity_load(_orders(spark, base), _warehouses(spark, base))
+
+
 def bottleneck_warehouses(spark, base):
     return warehouses.bottleneck_warehouses(_warehouses(spark, base))
 

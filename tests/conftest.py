@@ -49,3 +49,12 @@ def sf001(data_root) -> str:
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="shipsight-case-")
+
+
+@pytest.fixture(scope="session")
+def odd(data_root) -> str:
+    """Small copies of the feeds with NULLs, repeated rows and repeated keys."""
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables beside the scaled data sets")
+    return folder
