@@ -24,15 +24,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set for local sessions that lack one."""
     value = spark.conf.get(_CHECKPOINT_KEY, None)
     if not value:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jdir.isDefined():
-            value = jdir.get()
+        value = spark.sparkContext.getCheckpointDir()
     if not value:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder every executor can reach")
+        # The setting itself is fixed once the session starts; the context's
+        # checkpoint folder can still be set, and is read back above.
         value = tempfile.mkdtemp(prefix="shipsight-")
-        spark.conf.set(_CHECKPOINT_KEY, value)
         spark.sparkContext.setCheckpointDir(value)
     return value
 
