@@ -217,3 +217,41 @@ def test_results_survive_repartition(shipments, route_rows):
         orders.repartition(7), route_dimension(route_rows.repartition(3)), 0, 1
     ).collect()
     assert sorted(map(str, a)) == sorted(map(str, b))
+
+
+def test_capacity_load_flags_days_over_capacity(spark):
+    rows = [
+        ship(1, 10, 103, "2024-01-01", "2024-01-02", "2024-01-02"),
+        ship(2, 10, 103, "2024-1-1", "2024-01-02", None),  # same day, unpadded
+        ship(3, 10, 103, "2024-01-02", "2024-01-03", None),
+        ship(4, 10, 104, "2024-01-01", "2024-01-03", None),  # site without a capacity
+        ship(5, 10, 103, "n/a", "2024-01-03", None),  # no day to place it on
+        ship(6, 10, 999, "2024-01-01", "2024-01-03", None),  # unknown site
+    ]
+    sites = spark.createDataFrame(
+        [(103, "Hub C", "Cpur", Decimal("5.00"), 1), (104, "Hub D", None, None, None)], WAREHOUSES
+    )
+    got = {
+        (r.warehouse_id, r.order_date): (r.orders, r.load_pct, r.over_capacity)
+        for r in warehouses.warehouse_capacity_load(
+            current_orders(spark.createDataFrame(rows, SHIPMENTS)), sites
+        ).collect()
+    }
+    assert got == {
+        (103, dt.date(2024, 1, 1)): (2, 200.0, True),
+        (103, dt.date(2024, 1, 2)): (1, 100.0, False),
+        (104, dt.date(2024, 1, 1)): (1, None, None),
+    }
+
+
+def test_route_delay_by_weekday(shipments):
+    got = {
+        (r.route_id, r.weekday): (r.total_orders, r.delayed_orders, r.avg_delay_days, r.delayed_pct)
+        for r in delays.route_delay_by_weekday(current_orders(shipments)).collect()
+    }
+    assert got[(10, 1)] == (1, 0, 0.0, 0.0)  # Monday, latest version on time
+    assert got[(10, 2)] == (1, 0, -1.0, 0.0)  # Tuesday, early
+    assert got[(20, 3)] == (2, 1, 0.0, 50.0)  # two Wednesdays: 3 days late and 3 early
+    assert got[(99, 4)] == (1, 0, None, 0.0)  # Thursday, not delivered yet
+    assert got[(None, None)] == (1, 0, None, 0.0)  # unparseable order date, no route
+    assert sum(v[0] for v in got.values()) == 6
