@@ -1,14 +1,15 @@
 """Making this package importable by the session's Python workers.
 
 Pandas UDFs and stateful pandas functions are unpickled on executors, which
-import this package there. When it is not installed on the executors, it is
-zipped once per session below the shared checkpoint folder and shipped with
-``addPyFile``.
+import this package there. It is zipped once per session on the machine that
+starts the job, and ``addPyFile`` serves the archive to every executor, so no
+folder has to be shared for it.
 """
 
 from __future__ import annotations
 
 import os
+import tempfile
 import zipfile
 
 from pyspark.sql import SparkSession
@@ -20,16 +21,10 @@ def ship_package(spark: SparkSession) -> None:
     """Add this package to the session's Python path on every executor (once)."""
     if spark.conf.get(_FLAG, "false") == "true":
         return
-    from shipsight.sources.storage import new_run_dir
-
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = new_run_dir(spark, "python")
-    if target.startswith("file:"):
-        target = target[len("file:"):]
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "shipsight.zip")
+    root = os.path.dirname(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="shipsight-package-"), "shipsight.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        root = os.path.dirname(package_dir)
         for folder, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py"):
