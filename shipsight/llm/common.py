@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from shipsight.sources.storage import new_run_dir, save_snapshot
 
 #: A word is a run of anything but ASCII blanks.
-BLANK_CHARS = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
 

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shipsight.llm import exact_dedup, mixing, packing, token_files
+from shipsight.llm import exact_dedup, mixing, packing, quality_rules, token_files
 from shipsight.sources.storage import new_run_dir
 
 
@@ -39,3 +39,8 @@ def write_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_run_dir(spark, "token_files")
     token_files.write_token_files(_documents(spark, data_dir), path, word_tokenizer_file(), end_id=2)
     return token_files.with_starts(token_files.token_file_index(spark, path))
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text statistics and whether the quality rules keep it."""
+    return quality_rules.judge_quality(_documents(spark, data_dir))
