@@ -58,25 +58,27 @@ def _jumps(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     nodes = messages.join(known, messages["parent_id"] == known["above"], "left").select(
         "conv_id", "message_id", "above", F.lit(1).alias("depth"), F.col("score").alias("path_score")
     )
-    levels, steps = [], 1
     longest = messages.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
+    levels: list[DataFrame] = []
+    finished, steps = None, 1
     while True:
         nodes = stored(nodes, "chat_paths")
-        if steps > 2 * longest or nodes.where("above is not null").isEmpty():
-            break
-        levels.append(nodes.where("above is not null").select("message_id", "above"))
-        up = nodes.select(
+        rooted, open_nodes = nodes.where("above is null"), nodes.where("above is not null")
+        finished = rooted if finished is None else finished.unionByName(rooted)
+        if steps > 2 * longest or open_nodes.isEmpty():
+            break  # messages that still have an ancestor then lie in a cycle of replies and have no root
+        levels.append(open_nodes.select("message_id", "above"))
+        up = finished.unionByName(open_nodes).select(
             F.col("message_id").alias("_at"), F.col("above").alias("_next"),
             F.col("depth").alias("_depth"), F.col("path_score").alias("_score"),
         )
-        nodes = nodes.join(up, nodes["above"] == up["_at"], "left").select(
+        nodes = open_nodes.join(up, open_nodes["above"] == up["_at"]).select(
             "conv_id", "message_id", F.col("_next").alias("above"),
-            (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"),
-            (F.col("path_score") + F.coalesce("_score", F.lit(0.0))).alias("path_score"),
+            (F.col("depth") + F.col("_depth")).alias("depth"),
+            (F.col("path_score") + F.col("_score")).alias("path_score"),
         )
         steps *= 2
-    # Messages that still have an ancestor lie in a cycle of replies and have no root.
-    return levels, nodes.where("above is null").drop("above")
+    return levels, finished.drop("above")
 
 
 def best_paths(messages: DataFrame, paths: int = 1) -> DataFrame:

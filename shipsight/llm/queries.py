@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shipsight.llm import exact_dedup, mixing, packing, quality_rules, token_files
+from shipsight.llm import exact_dedup, mixing, packing, quality_rules, similarity_join, token_files
 from shipsight.sources.storage import new_run_dir
 
 
@@ -44,3 +44,8 @@ def write_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text statistics and whether the quality rules keep it."""
     return quality_rules.judge_quality(_documents(spark, data_dir))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its component of near duplicates: four-word shingles, 85% alike."""
+    return similarity_join.near_duplicates(_documents(spark, data_dir), similarity_join.Similarity(width=4, percent=85))

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shipsight.llm.common import stored
 from shipsight.llm.word_tokens import text_slices, with_end, word_tokenizer
 from shipsight.session import ship_package
 
@@ -26,7 +27,7 @@ _LAYOUT = {
     "parquet.block.size": str(64 << 20),
     "parquet.page.size": str(256 << 10),
     "parquet.page.row.count.limit": "2000",
-    "compression": "zstd",
+    "compression": "snappy",
 }
 
 
@@ -57,11 +58,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
 
 def token_file_index(spark: SparkSession, path: str) -> DataFrame:
-    """Read token files back: per document its place in the corpus, its length and the checksum of its ids.
+    """Read token files back: per document its file, its length and the checksum of its ids.
 
-    Returns doc_id, start (ids of all documents before it), n_tokens, ids_crc32
-    (unsigned, over little-endian unsigned 32-bit ids). Offsets come from a sum
-    per file first, so no task sees more than one file's documents.
+    Returns doc_id, file, n_tokens, ids_crc32 (unsigned, over little-endian
+    unsigned 32-bit ids).
     """
     ship_package(spark)
 
@@ -82,7 +82,11 @@ def token_file_index(spark: SparkSession, path: str) -> DataFrame:
 
 
 def with_starts(documents: DataFrame) -> DataFrame:
-    """Add ``start``, the tokens of all documents before each, to what token_file_index read."""
+    """Add ``start``, the tokens of all documents before each, to what token_file_index read.
+
+    Offsets come from a sum per file first, so no task sees more than one file's documents.
+    """
+    documents = stored(documents, "token_file_index")
     in_order = Window.partitionBy(F.lit(0)).orderBy(F.col("first_id").asc_nulls_first(), "file")
     files = documents.groupBy("file").agg(F.min("doc_id").alias("first_id"), F.sum("n_tokens").alias("tokens"))
     files = files.withColumn("before", F.sum("tokens").over(in_order) - F.col("tokens")).select("file", "before")
