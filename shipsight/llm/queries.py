@@ -6,7 +6,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shipsight.llm import exact_dedup, mixing, packing, quality_rules, similarity_join, token_files
+from shipsight.llm import (
+    exact_dedup,
+    license_scan,
+    line_dedup,
+    mixing,
+    packing,
+    quality_classifier,
+    quality_rules,
+    similarity_join,
+    token_files,
+)
 from shipsight.sources.storage import new_run_dir
 
 
@@ -49,3 +59,18 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its component of near duplicates: four-word shingles, 85% alike."""
     return similarity_join.near_duplicates(_documents(spark, data_dir), similarity_join.Similarity(width=4, percent=85))
+
+
+def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score and whether the classifier keeps it."""
+    return quality_classifier.classify_quality(_documents(spark, data_dir))
+
+
+def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of lines that occurred before."""
+    return line_dedup.remove_repeated_lines(_documents(spark, data_dir))
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document states."""
+    return license_scan.scan_licenses(_documents(spark, data_dir))
