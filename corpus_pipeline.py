@@ -10,16 +10,26 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shipsight.llm import exact_dedup, mixing, packing
+from shipsight.llm import exact_dedup, mixing, packing, quality_classifier, similarity_join
 from shipsight.llm.common import stored
 from shipsight.llm.queries import word_tokenizer_file
 
 
+def drop_poor_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that the quality classifier accepts."""
+    return quality_classifier.keep_good_documents(docs)
+
+
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of equal texts stays."""
     return exact_dedup.drop_exact_duplicates(docs)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each group linked by similar five-word shingles stays."""
+    return similarity_join.drop_near_duplicates(docs)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents repeated or left out so that the sources meet their target weights."""
     return mixing.apply_mix(docs)
@@ -31,7 +41,9 @@ def pack_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 STAGES = [
+    ("quality classifier", drop_poor_text),
     ("exact duplicates", drop_exact_duplicates),
+    ("near duplicates", drop_near_duplicates),
     ("source mix", mix_sources),
     ("packing", pack_documents),
 ]
