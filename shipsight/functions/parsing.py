@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Four-digit year, one or two digit month and day.
-DATE_TEXT = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
+# Four-digit year, one or two digit month and day. \z ends the text; $ would let a line break follow.
+DATE_TEXT = r"^(\d{4})-(\d{1,2})-(\d{1,2})\z"
 # Four-digit year; one or two digit month, day and hour; two-digit minute and second.
-TIMESTAMP_TEXT = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{2}):(\d{2})$"
+TIMESTAMP_TEXT = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{2}):(\d{2})\z"
 
 
 def _part(text: Column, pattern: str, index: int) -> Column:

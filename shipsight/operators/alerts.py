@@ -65,12 +65,13 @@ def order_features(
         F.col("average_processing_time_min").cast("double").alias("processing_time_min"),
     )
     delay = delay_days()
+    finished = F.lower(F.regexp_replace("status", r"(?U)^\s+|\s+$", "")).isin("delivered", "cancelled", "returned")
     base = orders.select(
         "order_id",
         "route_id",
         "warehouse_id",
         F.when(delay.isNotNull(), F.when(delay > 0, 1.0).otherwise(0.0)).alias("label"),
-        F.col("actual_delivery_date").isNull().alias("is_open"),
+        (F.col("actual_delivery_date").isNull() & ~F.coalesce(finished, F.lit(False))).alias("is_open"),
         F.datediff("expected_delivery_date", "order_date").cast("double").alias("lead_days"),
         F.col("order_value").cast("double").alias("order_value"),
         F.month("order_date").cast("double").alias("order_month"),
@@ -103,16 +104,20 @@ class DelayModel:
         )
 
 
-def with_history(features: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Add each order's route and warehouse late share among ``labelled`` orders.
+def with_history(features: DataFrame, labelled: DataFrame, among: bool = False) -> DataFrame:
+    """Add the late share of the other ``labelled`` orders on each order's route and at its warehouse.
 
-    Both shares are aggregated to one row per route or warehouse before the
-    join, so hot routes never meet the orders row by row.
+    ``among`` says that ``features`` are the labelled orders themselves; each is
+    then left out of its own shares, which would otherwise give its label away.
     """
+    own, one = (F.col("label"), 1) if among else (F.lit(0.0), 0)
     out = features
     for key, name in (("route_id", "route_late_share"), ("warehouse_id", "warehouse_late_share")):
-        shares = labelled.where(F.col(key).isNotNull()).groupBy(key).agg(F.avg("label").alias(name))
-        out = out.join(shares, key, "left")
+        shares = labelled.where(F.col(key).isNotNull()).groupBy(key).agg(
+            F.sum("label").alias("_late"), F.count("label").alias("_orders")
+        )
+        share = F.try_divide(F.col("_late") - own, F.col("_orders") - one)
+        out = out.join(shares, key, "left").withColumn(name, share).drop("_late", "_orders")
     return out
 
 
@@ -134,7 +139,7 @@ def held_out_auc(features: DataFrame, seed: int = 7) -> float:
     """Area under the ROC curve of a model fitted on 80% of labelled orders, on the other 20%."""
     labelled = features.where(F.col("label").isNotNull())
     train, test = labelled.randomSplit([0.8, 0.2], seed=seed)
-    model = fit_delay_model(with_history(train, train)).model
+    model = fit_delay_model(with_history(train, train, among=True)).model
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
     return evaluator.evaluate(model.transform(with_history(test, train)))
 
@@ -149,5 +154,5 @@ def predictive_delay_alerts(
     """Score every open order: ``order_id, route_id, warehouse_id, late_probability, alert``."""
     features = order_features(orders, route_dim, warehouses, scans)
     delivered = features.where(F.col("label").isNotNull() & ~F.col("is_open"))
-    model = fit_delay_model(with_history(delivered, delivered), threshold)
+    model = fit_delay_model(with_history(delivered, delivered, among=True), threshold)
     return model.score(with_history(features.where(F.col("is_open")), delivered))

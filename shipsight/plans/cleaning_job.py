@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipsight.operators import cleaning
-from shipsight.sources.storage import save_snapshot, save_snapshots
+from shipsight.operators.entities import route_dimension
+from shipsight.sources.storage import save_snapshots
 
 
 @dataclass(frozen=True)
@@ -60,8 +61,19 @@ def write_clean_scans(events: DataFrame, folder: str) -> tuple[DataFrame, DataFr
 
 
 def write_clean_routes(routes: DataFrame, folder: str) -> DataFrame:
-    """Write the cleaned routes table; return it read back."""
-    return save_snapshot(cleaning.clean_routes(routes), os.path.join(folder, "routes"))
+    """Write the cleaned routes table; return it read back.
+
+    The mean traffic delay and the rows without a reading, both before filling,
+    are written beside it.
+    """
+    out = save_snapshots(
+        {
+            "routes": (lambda: cleaning.clean_routes(routes), os.path.join(folder, "routes")),
+            "mean": (lambda: cleaning.traffic_delay_mean(routes), os.path.join(folder, "traffic_delay_mean")),
+            "missing": (lambda: cleaning.missing_traffic_delay(routes), os.path.join(folder, "missing_traffic_delay")),
+        }
+    )
+    return out["routes"]
 
 
 def clean_all(raw: dict[str, DataFrame], folder: str) -> CleanedTables:
@@ -79,7 +91,7 @@ def clean_all(raw: dict[str, DataFrame], folder: str) -> CleanedTables:
                 lambda: cleaning.scan_quarantine(events),
                 os.path.join(folder, "tracking_quarantine"),
             ),
-            "routes": (lambda: cleaning.clean_routes(raw["routes"]), os.path.join(folder, "routes")),
+            "routes": (lambda: route_dimension(raw["routes"]), os.path.join(folder, "routes")),
             "warehouses": (lambda: raw["warehouses"].distinct(), os.path.join(folder, "warehouses")),
             "agents": (lambda: raw["delivery_agents"].distinct(), os.path.join(folder, "agents")),
         }
@@ -99,8 +111,7 @@ def clean_all(raw: dict[str, DataFrame], folder: str) -> CleanedTables:
 def cleaning_report(raw: dict[str, DataFrame], cleaned: CleanedTables) -> DataFrame:
     """Rows in, rows out and quarantined rows per raw table.
 
-    The routes count is of distinct route ids, the grain of the route table the
-    reports use; the other counts read the cleaned and quarantine tables.
+    The cleaned routes table has one row per route id.
     """
     spark: SparkSession = cleaned.orders.sparkSession
 
@@ -118,11 +129,10 @@ def cleaning_report(raw: dict[str, DataFrame], cleaned: CleanedTables) -> DataFr
             .select(F.lit(name).alias("table_name"), "rows_in", "rows_out", "quarantined")
         )
 
-    route_ids = cleaned.routes.where(F.col("route_id").isNotNull()).select("route_id").distinct()
     parts = [
         row("shipments", raw["shipments"], cleaned.orders, cleaned.shipment_quarantine),
         row("shipment_events", raw["shipment_events"], cleaned.scans, cleaned.scan_quarantine),
-        row("routes", raw["routes"], route_ids, None),
+        row("routes", raw["routes"], cleaned.routes, None),
         row("warehouses", raw["warehouses"], cleaned.warehouses, None),
         row("delivery_agents", raw["delivery_agents"], cleaned.agents, None),
     ]

@@ -275,7 +275,9 @@ def high_delay_routes(spark, base):
 
 
 def route_optimization_candidates(spark, base):
-    return routes.route_optimization_candidates(_orders(spark, base), _route_dim(spark, base))
+    """Write the recommendation table and return it read back."""
+    found = routes.route_optimization_candidates(_orders(spark, base), _route_dim(spark, base))
+    return write_snapshot(found, new_run_dir(spark, "route_optimization_candidates"))
 
 
 def route_efficiency_summary(spark, base):
@@ -420,11 +422,11 @@ def _stream_folders(spark: SparkSession, job: str) -> streaming.StreamFolders:
 
 
 def _shipment_feed(spark, base):
-    return streaming.feed(spark, base, SHIPMENTS, "shipments.parquet")
+    return streaming.table_feed(spark, base, "shipments", SHIPMENTS)
 
 
 def _scan_feed(spark, base):
-    return streaming.feed(spark, base, SHIPMENT_EVENTS, "shipment_events.parquet")
+    return streaming.table_feed(spark, base, "shipment_events", SHIPMENT_EVENTS)
 
 
 def shipment_upsert(spark, base):
@@ -468,11 +470,11 @@ def hourly_delay_reasons_stream(spark, base):
 
 def predictive_delay_alerts(spark, base):
     """Score open orders for a late-delivery alert; the features are checkpointed once."""
-    orders, dim = _orders(spark, base, "order_value"), _route_dim(spark, base)
+    orders, dim = _orders(spark, base, "order_value", "status"), _route_dim(spark, base)
     features = alerts.order_features(orders, dim, _warehouses(spark, base), _scans(spark, base))
     stored = features.checkpoint()
     delivered = stored.where(F.col("label").isNotNull() & ~F.col("is_open"))
-    model = alerts.fit_delay_model(alerts.with_history(delivered, delivered))
+    model = alerts.fit_delay_model(alerts.with_history(delivered, delivered, among=True))
     return model.score(alerts.with_history(stored.where(F.col("is_open")), delivered))
 
 

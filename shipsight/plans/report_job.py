@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipsight.operators import agents, alerts, delays, kpis, routes, tracking, warehouses
-from shipsight.operators.entities import route_dimension
 from shipsight.plans.cleaning_job import CleanedTables, clean_all, cleaning_report
-from shipsight.sources.storage import save_snapshot, save_snapshots
+from shipsight.sources.storage import save_snapshots
 
 
 def _reports(
@@ -37,6 +36,22 @@ def _reports(
     return {
         "order_delay": lambda: delays.order_delay(orders),
         "late_orders_by_route": lambda: delays.late_orders_by_route(orders),
+        "late_order_total": lambda: delays.late_order_total(orders),
+        "orders_by_route": lambda: delays.orders_by_route(orders),
+        "top_delayed_routes": lambda: delays.top_delayed_routes(orders),
+        "warehouse_delay_ranks": lambda: delays.warehouse_delay_ranks(orders),
+        "approx_route_delay_quantiles": lambda: delays.approx_route_delay_quantiles(orders),
+        "route_delay_by_weekday": lambda: delays.route_delay_by_weekday(orders),
+        "route_delivery_time": lambda: routes.route_delivery_time(orders),
+        "route_efficiency": lambda: routes.route_efficiency(raw_routes),
+        "high_delay_routes": lambda: routes.high_delay_routes(orders, route_dim),
+        "bottleneck_warehouses": lambda: warehouses.bottleneck_warehouses(sites),
+        "warehouse_capacity_load": lambda: warehouses.warehouse_capacity_load(orders, sites),
+        "agent_speed_extremes": lambda: agents.agent_speed_extremes(crew),
+        "agent_route_coverage": lambda: agents.agent_route_coverage(route_dim.select("route_id"), crew),
+        "last_checkpoint": lambda: tracking.last_checkpoint(scans),
+        "delay_reason_counts": lambda: tracking.delay_reason_counts(scans),
+        "on_time_overall": lambda: kpis.on_time_overall(orders),
         "late_order_share": lambda: delays.late_order_share(orders),
         "top_delayed_routes_detail": lambda: delays.top_delayed_routes_detail(orders, route_dim),
         "order_delay_rank": lambda: delays.order_delay_rank(orders, sites),
@@ -84,12 +99,11 @@ def delivery_report_job(raw: dict[str, DataFrame], folder: str) -> DataFrame:
     Returns ``report_name, rows, path`` per written table, the cleaning summary included.
     """
     cleaned: CleanedTables = clean_all(raw, os.path.join(folder, "clean"))
-    route_dim = save_snapshot(route_dimension(raw["routes"]), os.path.join(folder, "clean", "route_table"))
     scans = cleaned.scans.withColumnRenamed("reason", "delay_reason")
     order_keys = cleaned.orders.select("order_id")
     reports = _reports(
         cleaned.orders,
-        route_dim,
+        cleaned.routes,
         raw["routes"],
         cleaned.warehouses,
         cleaned.agents,

@@ -52,6 +52,13 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder, in whatever store it lies."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def save_snapshot(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to a new snapshot folder and return the rows read back from it.
 

@@ -9,6 +9,7 @@ error rather than a column of NULLs.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +46,22 @@ def check_schema(stored: T.StructType, declared: T.StructType, name: str) -> Non
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+def check_files(spark: SparkSession, files: list[str], declared: T.StructType, name: str) -> None:
+    """``check_schema`` for every file of a table.
+
+    Spark takes a table's schema from one file and reads columns that another
+    file lacks as NULLs. Only footers are read, several at a time.
+    """
+    if len(files) < 2:
+        return
+
+    def check(file: str) -> None:
+        check_schema(spark.read.parquet(file).schema, declared, f"{name}: {os.path.basename(file)}")
+
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        list(pool.map(check, files))
+
+
 def table_path(base: str, name: str) -> str:
     """Location of one table under a folder of ``<name>.parquet`` files or folders."""
     return os.path.join(base, f"{name}.parquet")
@@ -60,7 +77,9 @@ def load_table(
     """Read one feed with its declared schema, failing on a schema mismatch."""
     declared = schema if schema is not None else RAW_TABLES[name]
     if fmt == "parquet":
-        check_schema(spark.read.parquet(path).schema, declared, name)
+        stored = spark.read.parquet(path)
+        check_schema(stored.schema, declared, name)
+        check_files(spark, stored.inputFiles(), declared, name)
     df = spark.read.schema(declared).format(fmt).load(path)
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
 

@@ -28,8 +28,13 @@ from shipsight.operators.entities import SCANS_CTE, parse_order_dates
 from shipsight.operators.kpis import KPI_DASHBOARD_SQL
 from shipsight.operators.tracking import LAST_CHECKPOINT_SQL
 from shipsight.schemas import SCAN_COLUMNS, SHIPMENT_EVENTS, SHIPMENTS
+from shipsight.sources.storage import is_folder
+from shipsight.sources.tables import table_path
 from shipsight.streaming import sink
 
+#: New files that one micro-batch takes in, so that a first run over a long history comes in steps.
+FILES_PER_BATCH = 64
+
 
 @dataclass(frozen=True)
 class StreamFolders:
@@ -59,6 +64,16 @@ def feed(
     return reader.parquet(folder)
 
 
+def table_feed(
+    spark: SparkSession, base: str, name: str, schema: T.StructType, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """A streaming read of one table under ``base``: every part file of a folder, or the table's single file."""
+    path = table_path(base, name)
+    if is_folder(spark, path):
+        return feed(spark, path, schema, files_per_batch=files_per_batch)
+    return feed(spark, base, schema, os.path.basename(path), files_per_batch)
+
+
 def run(
     stream: DataFrame,
     handler: Callable[[DataFrame, int], None],
@@ -129,6 +144,7 @@ _CONTRIBUTION = T.StructType(
         T.StructField("delay_sum", T.LongType()),
         T.StructField("delay_n", T.LongType()),
         T.StructField("value_sum", T.DecimalType(28, 2)),
+        T.StructField("value_n", T.LongType()),
     ]
 )
 
@@ -147,6 +163,7 @@ def _contribution_columns(orders: DataFrame) -> DataFrame:
         F.when(delivered & delay.isNotNull(), delay).otherwise(zero).cast("bigint").alias("delay_sum"),
         F.when(delivered & delay.isNotNull(), 1).otherwise(0).cast("bigint").alias("delay_n"),
         F.when(delivered, F.col("order_value")).cast("decimal(28,2)").alias("value_sum"),
+        F.when(delivered & F.col("order_value").isNotNull(), 1).otherwise(0).cast("bigint").alias("value_n"),
     )
 
 
@@ -200,7 +217,7 @@ def refresh_kpis(shipments: DataFrame, folders: StreamFolders) -> None:
         joined = new.join(before, new["order_id"] == before["_old_id"], "left")
         delta = joined.agg(
             *[
-                F.sum(F.col(c) - F.coalesce(F.col(f"_o.{c}"), F.lit(0))).cast(f.dataType).alias(c)
+                F.sum(F.coalesce(F.col(c), F.lit(0)) - F.coalesce(F.col(f"_o.{c}"), F.lit(0))).cast(f.dataType).alias(c)
                 for c, f in zip(names, _CONTRIBUTION.fields)
             ]
         )
@@ -217,7 +234,7 @@ def read_kpis(spark: SparkSession, folders: StreamFolders) -> DataFrame:
         F.col("orders").cast("bigint").alias("total_orders"),
         percentage(F.col("on_time"), F.col("orders")).alias("on_time_pct"),
         rounded_ratio(F.col("delay_sum"), F.col("delay_n"), 2).alias("avg_delay_days"),
-        F.col("value_sum").cast("decimal(28,2)").alias("total_order_value"),
+        F.when(F.col("value_n") > 0, F.col("value_sum")).cast("decimal(28,2)").alias("total_order_value"),
     )
 
 

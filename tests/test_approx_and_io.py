@@ -49,7 +49,7 @@ def test_approx_quantiles_are_actual_delays_near_the_rank(raw):
 
 def test_delay_model_beats_chance_on_held_out_orders(spark, raw):
     features = alerts.order_features(
-        current_orders(raw.shipments, ["route_id", "warehouse_id", "order_value"]),
+        current_orders(raw.shipments, ["route_id", "warehouse_id", "order_value", "status"]),
         route_dimension(raw.routes),
         distinct_rows(raw.warehouses),
         distinct_scans(raw.shipment_events),

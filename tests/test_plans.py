@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from shipsight.operators import routes
 from shipsight.plans import jobs
 
 
@@ -46,7 +47,8 @@ def test_filters_reach_the_scan(spark, sf001):
 
 
 def test_orders_are_aggregated_before_meeting_routes(spark, sf001):
-    df = jobs.route_optimization_candidates(spark, sf001)
+    orders, dim = jobs._orders(spark, sf001), jobs._route_dim(spark, sf001)
+    df = routes.route_optimization_candidates(orders, dim)
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     join_at = optimized.index("Join LeftOuter")
     below = optimized[join_at:]
