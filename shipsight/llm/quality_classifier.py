@@ -111,9 +111,14 @@ def trigram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def fit_scorer(texts: pa.Array, good: np.ndarray, steps: int = 300) -> np.ndarray:
     """Weights of a logistic model of the probabilities ``good``; the last one is the constant."""
-    hashed, starts = trigram_buckets(texts)
-    lengths = np.diff(starts)
-    keys, counts = np.unique(np.repeat(np.arange(len(texts)), lengths) * _BUCKETS + hashed, return_counts=True)
+    lengths, found = np.zeros(len(texts), np.int64), [(np.empty(0, np.int64), np.empty(0, np.int64))]
+    for first in range(0, len(texts), 100):  # few texts at a time, since all trigrams take far more room than the counts
+        hashed, starts = trigram_buckets(texts[first : first + 100])
+        some = np.diff(starts)
+        lengths[first : first + 100] = some
+        rows = np.repeat(np.arange(first, first + len(some)), some)
+        found.append(np.unique(rows * _BUCKETS + hashed, return_counts=True))
+    keys, counts = (np.concatenate(x) for x in zip(*found))
     row, bucket = keys // _BUCKETS, keys % _BUCKETS
     value = counts / (lengths[row] + _PRIOR_LENGTH)
     weights, mean, square = np.zeros(_BUCKETS + 1), np.zeros(_BUCKETS + 1), np.zeros(_BUCKETS + 1)
