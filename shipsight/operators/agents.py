@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipsight.functions import sql_text as _q
+from shipsight.functions.measures import count_where, is_delivered, is_on_time
 from shipsight.functions.rounding import exact_mean, percentage, rounded_ratio
-from shipsight.operators.entities import AGENTS_CTE, ORDERS_CTE
+from shipsight.operators.entities import AGENTS_CTE, ASSIGNED_CTE, ORDERS_CTE, latest_versions
 from shipsight.operators.ranking import rank_within
 from shipsight.operators.stats import order_stats
 
@@ -86,6 +87,29 @@ def agent_route_late_share(agents: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def agent_on_time_observed(agents: DataFrame, orders: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Each agent's on-time percentage over the orders they delivered, beside the stored one.
+
+    The agent of an order's latest assignment delivered it. Agents who delivered
+    nothing stay, with NULL percentages; deliveries by unknown agents are left out.
+    """
+    carrier = latest_versions(assignments, version="assigned_at").select("order_id", "agent_id")
+    delivered = orders.where(is_delivered()).select("order_id", is_on_time().alias("on_time"))
+    observed = delivered.join(carrier, "order_id").where(F.col("agent_id").isNotNull()).groupBy("agent_id").agg(
+        F.count(F.lit(1)).alias("_delivered"), count_where(F.col("on_time")).alias("_on_time")
+    )
+    joined = agents.join(observed, "agent_id", "left").select(
+        "agent_id",
+        "agent_name",
+        "on_time_delivery_percentage",
+        F.coalesce("_delivered", F.lit(0)).alias("delivered_orders"),
+        F.coalesce("_on_time", F.lit(0)).alias("on_time_orders"),
+    )
+    pct = percentage(F.col("on_time_orders"), F.col("delivered_orders"))
+    gap = F.col("observed_pct").cast("decimal(5,2)") - F.col("on_time_delivery_percentage")
+    return joined.withColumn("observed_pct", pct).withColumn("pct_gap", gap.cast("double"))
+
+
 # Reference SQL (DuckDB over the raw tables) stating what each report returns.
 
 AGENT_RANK_BY_ROUTE_SQL = _q.with_ctes(
@@ -137,3 +161,16 @@ AGENT_ROUTE_LATE_SHARE_SQL = _q.with_ctes(
        {_q.pct('p.late', 'coalesce(p.n, 0)')} AS route_late_pct
 FROM ag a LEFT JOIN per_route p ON a.route_id = p.route_id""",
 )
+
+AGENT_ON_TIME_OBSERVED_SQL = _q.with_ctes(
+    ORDERS_CTE,
+    AGENTS_CTE,
+    ASSIGNED_CTE,
+    """done AS (SELECT s.agent_id, count(*) AS n, count_if(coalesce(o.delay_days <= 0, false)) AS on_time
+  FROM od o JOIN assigned s USING (order_id) WHERE lower(trim(o.status)) = 'delivered' GROUP BY s.agent_id)""",
+    f"""observed AS (SELECT ag.agent_id, agent_name, on_time_delivery_percentage, coalesce(n, 0) AS delivered_orders,
+  coalesce(on_time, 0) AS on_time_orders, {_q.pct('on_time', 'n')} AS observed_pct
+  FROM ag LEFT JOIN done ON ag.agent_id = done.agent_id)""",
+    body="""SELECT *, CAST(CAST(observed_pct AS DECIMAL(7,2)) - on_time_delivery_percentage AS DOUBLE) AS pct_gap
+FROM observed""",
+)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shipsight.functions import sql_text as _q
 from shipsight.functions.parsing import parse_date_column, parse_timestamp_column
@@ -22,22 +23,21 @@ from shipsight.schemas import SCAN_COLUMNS
 ORDER_DATES = ["order_date", "expected_delivery_date", "actual_delivery_date"]
 
 
-def latest_versions(shipments: DataFrame, key: str = "order_id", version: str = "ingested_at") -> DataFrame:
-    """One row per non-NULL key: the row with the greatest ``version``, raw columns unchanged.
+def latest_versions(rows: DataFrame, key: str = "order_id", version: str = "ingested_at") -> DataFrame:
+    """One row per non-NULL key: the row with the greatest ``version``, columns unchanged.
 
-    A ``max`` over a struct led by the version column is a single aggregation
-    with a partial step on every map task; versions that tie are identical rows,
-    and the struct comparison settles any remaining tie deterministically.
+    One aggregation with a partial step on every map task; versions that tie are
+    identical rows. Columns of fixed width are picked one by one, which Spark can
+    do in a hash table. Text needs a sort either way, and a ``max`` over a struct
+    then carries all columns at once.
     """
-    others = [c for c in shipments.columns if c not in (key, version)]
-    latest = (
-        shipments.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.max(F.struct(version, *others)).alias("_v"))
-    )
-    return latest.select(key, *[F.col(f"_v.{c}").alias(c) for c in [version, *others]]).select(
-        *shipments.columns
-    )
+    others = [c for c in rows.columns if c not in (key, version)]
+    keyed = rows.where(F.col(key).isNotNull()).groupBy(key)
+    if not any(isinstance(rows.schema[c].dataType, T.StringType) for c in others):
+        picked = [F.max_by(c, version).alias(c) for c in others]
+        return keyed.agg(F.max(version).alias(version), *picked).select(*rows.columns)
+    latest = keyed.agg(F.max(F.struct(version, *others)).alias("_v"))
+    return latest.select(key, *[F.col(f"_v.{c}").alias(c) for c in [version, *others]]).select(*rows.columns)
 
 
 def parse_order_dates(shipments: DataFrame) -> DataFrame:
@@ -52,15 +52,14 @@ def current_orders(shipments: DataFrame, columns: list[str] | None = None) -> Da
     """The orders every delivery report reads: latest version per order, dates parsed.
 
     ``columns`` limits the raw columns carried (the key, the three dates and
-    ``ingested_at`` are always kept). The latest version is picked by an
-    aggregation over a struct of the carried columns, which the optimizer cannot
-    prune afterwards, so reports that need fewer columns should name them here
-    to keep the Parquet scan narrow.
+    ``ingested_at`` are always kept). Reports that need no text column should
+    name theirs: dates are parsed first, so the latest version is then picked by
+    a hash aggregation without sorting the feed.
     """
     if columns is not None:
         keep = [c for c in shipments.columns if c in {"order_id", *ORDER_DATES, "ingested_at", *columns}]
         shipments = shipments.select(*keep)
-    return parse_order_dates(latest_versions(shipments))
+    return latest_versions(parse_order_dates(shipments))
 
 
 def parse_checkpoint_times(events: DataFrame) -> DataFrame:
@@ -126,6 +125,11 @@ ROUTE_DIM_CTE = """route_dim AS (
 
 WAREHOUSES_CTE = "wh AS (SELECT DISTINCT * FROM warehouses)"
 
+ASSIGNED_CTE = """assigned AS (
+  SELECT order_id, max_by(struct_pack(a := agent_id), assigned_at).a AS agent_id
+  FROM order_assignments GROUP BY order_id
+)"""
+
 AGENTS_CTE = "ag AS (SELECT DISTINCT * FROM delivery_agents)"
 
 SCANS_CTE = f"""scans AS (

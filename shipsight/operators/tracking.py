@@ -8,12 +8,13 @@ before the shuffle, and joins to orders happen after that reduction.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipsight.functions import sql_text as _q
+from shipsight.functions.parsing import parse_timestamp_column
 from shipsight.functions.rounding import percentage, rounded_ratio
-from shipsight.functions.text import normalize_label, reason_or_null
+from shipsight.functions.text import normalize_label, normalize_status, reason_or_null, trim_lower
 from shipsight.operators.entities import ORDERS_CTE, SCANS_CTE
 from shipsight.operators.stats import scan_stats
 
@@ -118,6 +119,84 @@ def route_checkpoint_delays(scans: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def overdue_orders(orders: DataFrame, scans: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Open orders whose promised date has passed, with where each was last seen, longest overdue first.
+
+    Today is the day on which the newest row of ``arrivals`` reached the feed. An
+    order is open without a delivery date and with a status that says neither
+    delivered nor given up; a NULL status is open.
+    """
+    today = arrivals.agg(F.max("ingested_at").cast("date").alias("_today"))
+    closed = normalize_status(F.col("status")).isin("delivered", "returned", "cancelled", "rto initiated")
+    waiting = orders.where(F.col("actual_delivery_date").isNull() & ~F.coalesce(closed, F.lit(False)))
+    late = waiting.crossJoin(F.broadcast(today)).where(F.col("expected_delivery_date") < F.col("_today"))
+    seen = last_checkpoint(scans).select(
+        "order_id", F.col("checkpoint").alias("last_checkpoint"), F.col("checkpoint_time").alias("last_scan_at")
+    )
+    return late.join(seen, "order_id", "left").select(
+        "order_id",
+        "route_id",
+        "warehouse_id",
+        "order_value",
+        "expected_delivery_date",
+        F.datediff("_today", "expected_delivery_date").alias("days_overdue"),
+        "last_checkpoint",
+        "last_scan_at",
+    ).orderBy(F.col("days_overdue").desc(), "order_id")
+
+
+def _scan_dwells(events: DataFrame) -> DataFrame:
+    """(checkpoint, dwell): seconds from every distinct scan to its order's next one, NULL for the last.
+
+    One order can hold a tenth of all scans, so scans are followed within each
+    hour of an order, and only one row per order and hour is followed further.
+    """
+    at = parse_timestamp_column(events, "checkpoint_time")
+    clock = F.hour("time") * 3600 + F.minute("time") * 60 + F.second("time")
+    timed = events.select("order_id", trim_lower(F.col("checkpoint")).alias("checkpoint"), at.alias("time"))
+    scans = (
+        timed.where(F.col("time").isNotNull())
+        .select("order_id", "checkpoint", (F.unix_date(F.to_date("time")).cast("long") * 86400 + clock).alias("at"))
+        .distinct()
+        .withColumn("hour", F.floor(F.col("at") / 3600))
+    )
+    in_hour = Window.partitionBy("order_id", "hour").orderBy("at", "checkpoint")
+    within = scans.withColumn("dwell", F.lead("at").over(in_hour) - F.col("at")).where("dwell is not null")
+    hours = scans.groupBy("order_id", "hour").agg(
+        F.min("at").alias("first"), F.max(F.struct("at", "checkpoint")).alias("last")
+    )
+    next_hour = F.lead("first").over(Window.partitionBy("order_id").orderBy("hour"))
+    across = hours.select(F.col("last.checkpoint").alias("checkpoint"), (next_hour - F.col("last.at")).alias("dwell"))
+    return within.select("checkpoint", "dwell").unionByName(across)
+
+
+def checkpoint_dwell_times(events: DataFrame) -> DataFrame:
+    """Per checkpoint, how long parcels wait there before their next scan, longest first.
+
+    Gives the scans, those followed by another, their mean wait and the smallest
+    wait that 90% of them do not exceed, in minutes. The quantile is exact: it is
+    read from counts per distinct wait.
+    """
+    waits = _scan_dwells(events).groupBy("checkpoint", "dwell").agg(F.count(F.lit(1)).alias("n"))
+    known = F.when(F.col("dwell").isNotNull(), F.col("n")).otherwise(0)
+    here = Window.partitionBy("checkpoint")
+    reached = F.sum(known).over(here.orderBy(F.col("dwell").asc_nulls_last()))
+    ranked = waits.withColumn("enough", reached * 10 >= F.sum(known).over(here) * 9)
+    per_checkpoint = ranked.groupBy("checkpoint").agg(
+        F.sum("n").alias("scans"),
+        F.sum(known).alias("dwells"),
+        F.sum(F.col("dwell") * F.col("n")).alias("_seconds"),
+        F.min(F.when(F.col("enough"), F.col("dwell"))).alias("_p90"),
+    )
+    return per_checkpoint.select(
+        "checkpoint",
+        "scans",
+        "dwells",
+        rounded_ratio(F.col("_seconds"), F.col("dwells") * 60, 2).alias("mean_dwell_min"),
+        rounded_ratio(F.col("_p90"), F.lit(60), 2).alias("p90_dwell_min"),
+    ).orderBy(F.col("p90_dwell_min").desc_nulls_last(), "checkpoint")
+
+
 # Reference SQL (DuckDB over the raw tables) stating what each report returns.
 
 _LAST = """last_scan AS (
@@ -173,3 +252,29 @@ ROUTE_CHECKPOINT_DELAYS_SQL = _q.with_ctes(
        {_q.mean('s.delay_minutes', 2)} AS avg_delay_minutes
 FROM scans s JOIN od o ON s.order_id = o.order_id GROUP BY o.route_id""",
 )
+
+OVERDUE_ORDERS_SQL = _q.with_ctes(
+    SCANS_CTE,
+    _LAST,
+    ORDERS_CTE,
+    "today AS (SELECT CAST(max(ingested_at) AS DATE) AS d FROM shipments)",
+    body="""SELECT o.order_id, o.route_id, o.warehouse_id, o.order_value, o.expected_delivery_date,
+       CAST(date_diff('day', o.expected_delivery_date, d) AS INTEGER) AS days_overdue,
+       l.checkpoint AS last_checkpoint, l.checkpoint_time AS last_scan_at
+FROM od o CROSS JOIN today LEFT JOIN last_scan l ON l.order_id = o.order_id
+WHERE o.actual_delivery_date IS NULL AND o.expected_delivery_date < d
+  AND coalesce(lower(trim(o.status)), '') NOT IN ('delivered', 'returned', 'cancelled', 'rto initiated')
+ORDER BY days_overdue DESC""",
+)
+
+CHECKPOINT_DWELL_TIMES_SQL = _q.with_ctes(
+    f"""timed AS (SELECT DISTINCT order_id, lower(trim(checkpoint)) AS checkpoint,
+  {_q.parse_timestamp('checkpoint_time')} AS t FROM shipment_events)""",
+    """waits AS (SELECT checkpoint, date_diff('second', t, lead(t) OVER (PARTITION BY order_id ORDER BY t, checkpoint)) AS s
+  FROM timed WHERE t IS NOT NULL)""",
+    """ranked AS (SELECT *, count(s) OVER (PARTITION BY checkpoint) AS n,
+  row_number() OVER (PARTITION BY checkpoint ORDER BY s NULLS LAST) AS place FROM waits)""",
+    body=f"""SELECT checkpoint, count(*) AS scans, count(s) AS dwells, {_q.ratio('sum(s)', '60 * count(s)', 2)} AS mean_dwell_min,
+       {_q.ratio('min(s) FILTER (WHERE 10 * place >= 9 * n)', '60', 2)} AS p90_dwell_min
+FROM ranked GROUP BY checkpoint ORDER BY p90_dwell_min DESC NULLS LAST""",
+)

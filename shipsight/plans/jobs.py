@@ -18,7 +18,10 @@ from shipsight.operators import (
     agents,
     cleaning,
     delays,
+    drivers,
+    forecast,
     kpis,
+    pathways,
     quality,
     routes,
     tracking,
@@ -37,7 +40,7 @@ from shipsight.plans import cleaning_job, report_job
 from shipsight.schemas import SHIPMENT_EVENTS, SHIPMENTS
 from shipsight.session import ship_package
 from shipsight.streaming import jobs as streaming
-from shipsight.sources.storage import new_run_dir, save_snapshot as write_snapshot
+from shipsight.sources.storage import new_run_dir, save_snapshot as write_snapshot, shared_dir
 from shipsight.sources.tables import RawTables, table_row_counts
 
 
@@ -377,6 +380,41 @@ def route_checkpoint_delays(spark, base):
     return tracking.route_checkpoint_delays(_scans(spark, base), _orders(spark, base))
 
 
+# Causes and planning
+
+
+def agent_on_time_observed(spark, base):
+    assignments = _raw(spark, base).order_assignments
+    return agents.agent_on_time_observed(_agents(spark, base), _orders(spark, base, "status"), assignments)
+
+
+def late_delivery_drivers(spark, base):
+    raw = _raw(spark, base)
+    return drivers.late_delivery_drivers(
+        _orders(spark, base), raw.order_assignments, raw.routes, _warehouses(spark, base), _agents(spark, base),
+        raw.shipment_events,
+    )
+
+
+def overdue_orders(spark, base):
+    orders = _orders(spark, base, "order_value", "status")
+    return tracking.overdue_orders(orders, _scans(spark, base), _raw(spark, base).shipments)
+
+
+def checkpoint_dwell_times(spark, base):
+    return tracking.checkpoint_dwell_times(_raw(spark, base).shipment_events)
+
+
+def alternative_pathways(spark, base):
+    shared_dir(spark)
+    return pathways.alternative_pathways(_raw(spark, base).routes)
+
+
+def warehouse_order_forecast(spark, base):
+    shared_dir(spark)
+    return forecast.warehouse_order_forecast(_orders(spark, base), _warehouses(spark, base))
+
+
 # KPIs
 
 
@@ -479,4 +517,6 @@ def predictive_delay_alerts(spark, base):
 
 
 def delivery_report_job(spark, base):
-    return report_job.delivery_report_job(_raw(spark, base).all(), new_run_dir(spark, "delivery_report_job"))
+    raw = _raw(spark, base)
+    feeds = {**raw.all(), "order_assignments": raw.order_assignments}
+    return report_job.delivery_report_job(feeds, new_run_dir(spark, "delivery_report_job"))

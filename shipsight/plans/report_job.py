@@ -16,7 +16,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipsight.operators import agents, alerts, delays, kpis, routes, tracking, warehouses
+from shipsight.operators import (
+    agents,
+    alerts,
+    delays,
+    drivers,
+    forecast,
+    kpis,
+    pathways,
+    routes,
+    tracking,
+    warehouses,
+)
 from shipsight.plans.cleaning_job import CleanedTables, clean_all, cleaning_report
 from shipsight.sources.storage import save_snapshots
 
@@ -29,6 +40,8 @@ def _reports(
     crew: DataFrame,
     scans: DataFrame,
     shipments: DataFrame,
+    assignments: DataFrame,
+    arrivals: DataFrame,
 ) -> dict[str, Callable[[], DataFrame]]:
     def dashboard() -> DataFrame:
         return kpis.kpi_dashboard(orders, sites, route_dim, crew)
@@ -87,6 +100,14 @@ def _reports(
             routes.high_delay_routes(orders, route_dim),
             agents.underperforming_agents(crew),
         ),
+        "agent_on_time_observed": lambda: agents.agent_on_time_observed(crew, orders, assignments),
+        "late_delivery_drivers": lambda: drivers.late_delivery_drivers(
+            orders, assignments, raw_routes, sites, crew, scans
+        ),
+        "overdue_orders": lambda: tracking.overdue_orders(orders, scans, arrivals),
+        "checkpoint_dwell_times": lambda: tracking.checkpoint_dwell_times(scans),
+        "alternative_pathways": lambda: pathways.alternative_pathways(raw_routes),
+        "warehouse_order_forecast": lambda: forecast.warehouse_order_forecast(orders, sites),
         "predictive_delay_alerts": lambda: alerts.predictive_delay_alerts(
             orders, route_dim, sites, scans
         ),
@@ -109,6 +130,8 @@ def delivery_report_job(raw: dict[str, DataFrame], folder: str) -> DataFrame:
         cleaned.agents,
         scans,
         order_keys,
+        raw["order_assignments"],
+        raw["shipments"],
     )
     reports["cleaning_summary"] = lambda: cleaning_report(raw, cleaned)
     paths = {name: os.path.join(folder, "reports", name) for name in reports}

@@ -1,4 +1,4 @@
-"""Declared schemas of the five raw logistics feeds.
+"""Declared schemas of the raw logistics feeds.
 
 Every feed is read with these schemas and never with inference, so a file whose
 columns drift from the declaration fails loudly instead of turning into NULLs.
@@ -64,6 +64,15 @@ DELIVERY_AGENTS = T.StructType(
     ]
 )
 
+ORDER_ASSIGNMENTS = T.StructType(
+    [
+        T.StructField("order_id", T.LongType()),
+        T.StructField("agent_id", T.LongType()),
+        T.StructField("assigned_at", T.TimestampNTZType()),
+    ]
+)
+
+# The five feeds that the cleaning job turns into cleaned tables.
 RAW_TABLES: dict[str, T.StructType] = {
     "shipments": SHIPMENTS,
     "shipment_events": SHIPMENT_EVENTS,
@@ -72,6 +81,9 @@ RAW_TABLES: dict[str, T.StructType] = {
     "delivery_agents": DELIVERY_AGENTS,
 }
 
+# Every table that can be read by name.
+TABLE_SCHEMAS = {**RAW_TABLES, "order_assignments": ORDER_ASSIGNMENTS}
+
 # Columns of a scan once repeats are collapsed: the arrival time is not part of it.
 SCAN_COLUMNS = ["order_id", "checkpoint", "checkpoint_time", "delay_minutes", "delay_reason"]
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shipsight.schemas import RAW_TABLES
+from shipsight.schemas import RAW_TABLES, TABLE_SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -75,7 +75,7 @@ def load_table(
     fmt: str = "parquet",
 ) -> DataFrame:
     """Read one feed with its declared schema, failing on a schema mismatch."""
-    declared = schema if schema is not None else RAW_TABLES[name]
+    declared = schema if schema is not None else TABLE_SCHEMAS[name]
     if fmt == "parquet":
         stored = spark.read.parquet(path)
         check_schema(stored.schema, declared, name)
@@ -86,7 +86,7 @@ def load_table(
 
 @dataclass(frozen=True)
 class RawTables:
-    """The five raw feeds of one data set, read lazily with declared schemas."""
+    """The raw feeds of one data set, read lazily with declared schemas."""
 
     spark: SparkSession
     base: str
@@ -114,7 +114,12 @@ class RawTables:
     def delivery_agents(self) -> DataFrame:
         return self.table("delivery_agents")
 
+    @property
+    def order_assignments(self) -> DataFrame:
+        return self.table("order_assignments")
+
     def all(self) -> dict[str, DataFrame]:
+        """The five feeds that the cleaning job reads."""
         return {name: self.table(name) for name in RAW_TABLES}
 
 

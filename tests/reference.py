@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["shipments", "shipment_events", "routes", "warehouses", "delivery_agents"]
+TABLES = ["shipments", "shipment_events", "routes", "warehouses", "delivery_agents", "order_assignments"]
 
 
 def duckdb_result(sql: str, base: str) -> tuple[list[str], list[tuple]]:
