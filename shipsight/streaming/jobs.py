@@ -96,6 +96,12 @@ def run(
         raise query.exception()
 
 
+def upsert(updates: DataFrame, table: sink.KeyedTable, folders: StreamFolders) -> None:
+    """Merge a stream of updated rows into a keyed table, and compact the table once all are in."""
+    run(updates, table.write_batch, folders, output_mode="update")
+    table.compact(updates.sparkSession)
+
+
 # Keyed upsert of order versions: the latest ingested_at wins.
 
 _VERSION_COLUMNS = [f.name for f in SHIPMENTS.fields if f.name not in ("order_id", "ingested_at")]
@@ -112,27 +118,18 @@ def latest_version_updates(shipments: DataFrame) -> DataFrame:
     )
 
 
+def _orders_table(folders: StreamFolders) -> sink.KeyedTable:
+    return sink.KeyedTable(folders.table("orders"), SHIPMENTS, ("order_id",), ("ingested_at",))
+
+
 def upsert_shipments(shipments: DataFrame, folders: StreamFolders) -> None:
     """Merge order versions into the keyed ``orders`` table, batch by batch."""
-    table = folders.table("orders")
-    run(
-        latest_version_updates(shipments),
-        lambda batch, batch_id: sink.write_batch(batch, table, batch_id),
-        folders,
-        output_mode="update",
-        name=None,
-    )
+    upsert(latest_version_updates(shipments), _orders_table(folders), folders)
 
 
 def read_upserted_orders(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """The keyed orders table: per order id, the latest version written by any batch."""
-    rows = sink.read_table(spark, folders.table("orders"), SHIPMENTS)
-    latest = rows.groupBy("order_id").agg(
-        F.max(F.struct("ingested_at", *_VERSION_COLUMNS)).alias("_v")
-    )
-    return latest.select(
-        "order_id", *[F.col(f"_v.{c}").alias(c) for c in ["ingested_at", *_VERSION_COLUMNS]]
-    ).select(*SHIPMENTS.fieldNames())
+    """The keyed orders table: per order id, its latest version."""
+    return _orders_table(folders).read(spark)
 
 
 # Dashboard order indicators kept current: each order contributes its latest version.
@@ -167,63 +164,42 @@ def _contribution_columns(orders: DataFrame) -> DataFrame:
     )
 
 
-def latest_contributions(shipments: DataFrame) -> DataFrame:
-    """Streaming aggregation: per order, the indicator contribution of its latest version so far.
+def indicator_changes(shipments: DataFrame) -> DataFrame:
+    """Streaming aggregation: per order a batch touches, the change in its contribution.
 
-    Spark keeps the latest version per order in its state store; in update
-    mode each batch emits the orders whose latest version it changed.
+    The state store keeps the few versions of each order, each with the time of
+    the batch that brought it. The latest of all versions less the latest from
+    earlier batches is the change, so no stored table is read. A replayed batch
+    has its first run's time. A job must not restart on a clock that runs behind
+    its last batch.
     """
+    names = _CONTRIBUTION.fieldNames()
     versions = _contribution_columns(parse_order_dates(shipments.where(F.col("order_id").isNotNull())))
-    latest = versions.groupBy("order_id").agg(
-        F.max(F.struct("ingested_at", *_CONTRIBUTION.fieldNames())).alias("_c")
-    )
-    return latest.select(
-        "order_id", *[F.col(f"_c.{c}").alias(c) for c in ["ingested_at", *_CONTRIBUTION.fieldNames()]]
+    seen = versions.withColumn("batch_time", F.current_timestamp())
+    known = seen.groupBy("order_id").agg(F.collect_set(F.struct("ingested_at", *names, "batch_time")).alias("all"))
+    now = F.array_max(F.transform("all", lambda v: v["batch_time"]))
+    dated = known.withColumn("now", now)
+    latest = dated.select(
+        F.array_max("all").alias("new"),
+        F.array_max(F.filter("all", lambda v: v["batch_time"] < F.col("now"))).alias("old"),
     )
 
+    def change(field: T.StructField):
+        value = F.coalesce(F.col(f"new.{field.name}"), F.lit(0)) - F.coalesce(F.col(f"old.{field.name}"), F.lit(0))
+        return value.cast(field.dataType).alias(field.name)
 
-_CONTRIBUTION_ROW = T.StructType(
-    [T.StructField("order_id", T.LongType()), T.StructField("ingested_at", T.TimestampNTZType()), *_CONTRIBUTION.fields]
-)
+    return latest.select(*[change(f) for f in _CONTRIBUTION.fields])
 
 
 def refresh_kpis(shipments: DataFrame, folders: StreamFolders) -> None:
-    """Keep the delivered-order indicators current, one row of changes per batch.
-
-    A batch first records the new contributions of the orders it touched, then
-    computes the change from the stored table alone: its own rows minus the
-    latest row an earlier batch recorded for the same orders (a semi-join on
-    the touched keys). A replayed batch finds its rows already recorded and
-    computes the same change. Both tables are written exactly once per batch id.
-    """
-    contributions, changes = folders.table("contributions"), folders.table("kpi_changes")
-    names = _CONTRIBUTION.fieldNames()
+    """Keep the delivered-order indicators current: each batch appends one row of changes."""
+    table = folders.table("kpi_changes")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        sink.write_batch(batch, contributions, batch_id)
-
-        def stored():
-            return sink.read_table(spark, contributions, _CONTRIBUTION_ROW)
-
-        new = stored().where(F.col("batch_id") == batch_id)
-        before = (
-            stored()
-            .where(F.col("batch_id") < batch_id)
-            .join(new.select(F.col("order_id").alias("_k")), F.col("order_id") == F.col("_k"), "left_semi")
-            .groupBy(F.col("order_id").alias("_old_id"))
-            .agg(F.max(F.struct("ingested_at", *names)).alias("_o"))
-        )
-        joined = new.join(before, new["order_id"] == before["_old_id"], "left")
-        delta = joined.agg(
-            *[
-                F.sum(F.coalesce(F.col(c), F.lit(0)) - F.coalesce(F.col(f"_o.{c}"), F.lit(0))).cast(f.dataType).alias(c)
-                for c, f in zip(names, _CONTRIBUTION.fields)
-            ]
-        )
-        sink.write_batch(delta, changes, batch_id)
+        total = batch.agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in _CONTRIBUTION.fields])
+        sink.write_batch(total, table, batch_id)
 
-    run(latest_contributions(shipments), handle, folders, output_mode="update")
+    run(indicator_changes(shipments), handle, folders, output_mode="update")
 
 
 def read_kpis(spark: SparkSession, folders: StreamFolders) -> DataFrame:
@@ -251,36 +227,36 @@ ALERT = T.StructType(
 )
 
 
-def first_late_versions(shipments: DataFrame) -> DataFrame:
-    """Streaming aggregation: per order, its earliest late version so far (update mode)."""
+def new_late_orders(shipments: DataFrame) -> DataFrame:
+    """Streaming aggregation: the orders that a batch shows late for the first time.
+
+    The state store keeps each late order's first late version with the time of
+    the batch that brought it. An order that an earlier batch found late has an
+    older time than the batch that touches it again, and is left out.
+    """
     late = parse_order_dates(shipments.where(F.col("order_id").isNotNull())).select(
         "order_id",
         "route_id",
         "warehouse_id",
         delay_days().alias("delay_days"),
         F.col("ingested_at").alias("alerted_at"),
+        F.current_timestamp().alias("batch_time"),
     ).where(F.col("delay_days") > 0)
     first = late.groupBy("order_id").agg(
-        F.min(F.struct("alerted_at", "route_id", "warehouse_id", "delay_days")).alias("_f")
+        F.min(F.struct("batch_time", "alerted_at", "route_id", "warehouse_id", "delay_days")).alias("_f"),
+        F.max("batch_time").alias("_now"),
     )
-    return first.select("order_id", *[F.col(f"_f.{c}").alias(c) for c in ALERT.fieldNames()[1:]])
+    fresh = first.where(F.col("_f.batch_time") == F.col("_now"))
+    return fresh.select("order_id", *[F.col(f"_f.{c}").alias(c) for c in ALERT.fieldNames()[1:]])
 
 
 def alert_late_deliveries(shipments: DataFrame, folders: StreamFolders) -> None:
     """Append an alert the first time an order shows up late; it never alerts again.
 
-    The feed arrives in ``ingested_at`` order, so an order's first emitted late
-    version is its earliest; later emissions of an already alerted order are
-    removed by an anti-join against the alerts of earlier batches.
+    The feed arrives in ``ingested_at`` order, so that version is its earliest late one.
     """
     table = folders.table("alerts")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = sink.read_table(batch.sparkSession, table, ALERT).where(F.col("batch_id") < batch_id)
-        fresh = batch.join(earlier.select("order_id"), "order_id", "left_anti")
-        sink.write_batch(fresh.select(*ALERT.fieldNames()), table, batch_id)
-
-    run(first_late_versions(shipments), handle, folders, output_mode="update")
+    run(new_late_orders(shipments), lambda b, i: sink.write_batch(b, table, i), folders, output_mode="update")
 
 
 def read_alerts(spark: SparkSession, folders: StreamFolders) -> DataFrame:
@@ -358,18 +334,19 @@ def latest_scan_updates(events: DataFrame) -> DataFrame:
     )
 
 
+def _last_checkpoint_table(folders: StreamFolders) -> sink.KeyedTable:
+    return sink.KeyedTable(
+        folders.table("last_checkpoint"), LAST_SCAN, ("order_id",), ("checkpoint_time", "checkpoint")
+    )
+
+
 def track_last_checkpoint(events: DataFrame, folders: StreamFolders) -> None:
-    table = folders.table("last_checkpoint")
-    run(latest_scan_updates(events), lambda b, i: sink.write_batch(b, table, i), folders, "update")
+    """Keep the latest scan of every order; late scans never move one back."""
+    upsert(latest_scan_updates(events), _last_checkpoint_table(folders), folders)
 
 
 def read_last_checkpoint(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """The keyed table: per order, the greatest scan any batch wrote (late scans never move it back)."""
-    rows = sink.read_table(spark, folders.table("last_checkpoint"), LAST_SCAN)
-    best = rows.groupBy("order_id").agg(F.max(F.struct("checkpoint_time", "checkpoint")).alias("_b"))
-    return best.select(
-        "order_id", F.col("_b.checkpoint").alias("checkpoint"), F.col("_b.checkpoint_time").alias("checkpoint_time")
-    )
+    return _last_checkpoint_table(folders).read(spark)
 
 
 # Hourly counts of delayed scans per reason, by event time, with 30 days of lateness.
@@ -429,23 +406,18 @@ def hourly_reason_updates(events: DataFrame, lateness: str = "30 days") -> DataF
     )
 
 
+def _hourly_table(folders: StreamFolders) -> sink.KeyedTable:
+    return sink.KeyedTable(folders.table("hourly_reasons"), HOURLY, ("window_start", "delay_reason"), ("batch_id",))
+
+
 def count_hourly_reasons(events: DataFrame, folders: StreamFolders) -> None:
-    table = folders.table("hourly_reasons")
-    run(hourly_reason_updates(events), lambda b, i: sink.write_batch(b, table, i), folders, "update")
+    """Keep the count of every hour and reason; the last batch that changed one has its final row."""
+    upsert(hourly_reason_updates(events), _hourly_table(folders), folders)
 
 
 def read_hourly_reasons(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """Per (window, reason) the row of the latest batch that updated it: its final count."""
-    rows = sink.read_table(spark, folders.table("hourly_reasons"), HOURLY)
-    latest = rows.groupBy("window_start", "delay_reason").agg(
-        F.max(F.struct("batch_id", "delayed_scans", "minutes")).alias("_l")
-    )
-    return latest.select(
-        "window_start",
-        "delay_reason",
-        F.col("_l.delayed_scans").alias("delayed_scans"),
-        F.col("_l.minutes").alias("minutes"),
-    )
+    return _hourly_table(folders).read(spark)
+
 
 
 # Reference SQL (DuckDB over the raw tables) for each stream's final table.

@@ -11,11 +11,15 @@ ever overwritten or deleted, so a restart can never lose committed rows.
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Folders of merged rows are named by the last batch that they cover.
+_BASE = "base_upto="
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -45,25 +49,72 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     tagged.write.mode("errorifexists").parquet(f"{batch_dir}/attempt={uuid.uuid4().hex}")
 
 
-def committed_paths(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
-    """``(batch_id, path)`` of the first completed attempt of every committed batch."""
+def committed_paths(
+    spark: SparkSession, table_dir: str, after: int = -1, prefix: str = "batch_id="
+) -> list[tuple[int, str]]:
+    """``(batch_id, path)`` of the first completed attempt of every committed batch later than ``after``."""
     fs, hpath = _fs(spark, table_dir)
     if not fs.exists(hpath):
         return []
     out = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch_id="):
+        if status.isDirectory() and name.startswith(prefix) and int(name[len(prefix) :]) > after:
             attempts = _completed_attempts(spark, status.getPath().toString())
             if attempts:
-                out.append((int(name.split("=", 1)[1]), attempts[0]))
+                out.append((int(name[len(prefix) :]), attempts[0]))
     return sorted(out)
 
 
-def read_table(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    """All committed rows, with the ``batch_id`` that wrote them, in one scan."""
+def _read(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
     full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-    paths = [path for _, path in committed_paths(spark, table_dir)]
     if not paths:
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(*paths)
+
+
+def read_table(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
+    """All committed rows, with the ``batch_id`` that wrote them, in one scan."""
+    return _read(spark, [path for _, path in committed_paths(spark, table_dir)], schema)
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one row per ``keys``: of all rows written, the greatest by ``newest``.
+
+    Batches are appended as they come. ``compact`` merges them into a new base that
+    holds each key once, so readers take the last base and the few batches after
+    it. Earlier bases and batches stay on disk; a retention job may remove those
+    that a newer base covers.
+    """
+
+    folder: str
+    schema: T.StructType
+    keys: tuple[str, ...]
+    newest: tuple[str, ...]
+
+    def write_batch(self, df: DataFrame, batch_id: int) -> None:
+        write_batch(df, self.folder, batch_id)
+
+    def _state(self, spark: SparkSession) -> tuple[int, DataFrame, int]:
+        """The last batch that a base covers, the table's rows, and the last batch of all."""
+        bases = committed_paths(spark, self.folder, prefix=_BASE)
+        covered, base = bases[-1] if bases else (-1, None)
+        later = committed_paths(spark, self.folder, after=covered)
+        rows = _read(spark, ([base] if base else []) + [path for _, path in later], self.schema)
+        if not later:
+            return covered, rows, covered
+        others = [c for c in rows.columns if c not in self.keys and c not in self.newest]
+        kept = rows.groupBy(*self.keys).agg(F.max(F.struct(*self.newest, *others)).alias("_row"))
+        merged = kept.select(*[c if c in self.keys else F.col(f"_row.{c}").alias(c) for c in rows.columns])
+        return covered, merged, later[-1][0]
+
+    def compact(self, spark: SparkSession) -> None:
+        """Write a base that covers all committed batches, unless there is one."""
+        covered, rows, last = self._state(spark)
+        if last > covered:
+            rows.write.mode("errorifexists").parquet(f"{self.folder}/{_BASE}{last}/attempt={uuid.uuid4().hex}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._state(spark)[1].drop("batch_id")
+

@@ -145,3 +145,22 @@ def test_hourly_reasons_equal_batch_counts(spark, sf001, scan_feed, scratch):
         "reason",
     ).agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("delay_minutes").cast("bigint")).alias("m"))
     assert bag_difference(got.collect(), want.collect()) == []
+
+
+def test_stored_table_holds_each_key_once_after_a_run(spark, sf001, shipment_feed, scratch):
+    got, folders = _run_with_restart(
+        spark, shipment_feed, scratch, SHIPMENTS, streaming.upsert_shipments, streaming.read_upserted_orders
+    )
+    read = got.inputFiles()
+    assert read and all("/base_upto=3/" in file for file in read)
+    stored = spark.read.parquet(*read)
+    assert stored.count() == stored.select("order_id").distinct().count()
+
+
+def test_indicator_streams_write_changes_only(spark, shipment_feed, scratch):
+    _, folders = _run_with_restart(
+        spark, shipment_feed, scratch, SHIPMENTS, streaming.refresh_kpis, streaming.read_kpis
+    )
+    stored = [d for d in os.listdir(folders.root) if not d.startswith("_")]
+    assert stored == ["kpi_changes"]
+    assert spark.read.parquet(*[p for _, p in sink.committed_paths(spark, folders.table("kpi_changes"))]).count() == 4
