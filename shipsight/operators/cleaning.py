@@ -20,6 +20,7 @@ from shipsight.functions.parsing import date_from_text, timestamp_from_text, unp
 from shipsight.functions.rounding import exact_mean, rounded_ratio
 from shipsight.functions.text import normalize_label, normalize_status
 from shipsight.operators.entities import ORDER_DATES, ORDERS_CTE, latest_versions, parse_order_dates
+from shipsight.schemas import SCAN_COLUMNS
 
 
 def key_uniqueness(df: DataFrame, key: str = "order_id") -> DataFrame:
@@ -220,13 +221,17 @@ def quarantined_shipments(shipments: DataFrame) -> DataFrame:
 
 
 def clean_orders(shipments: DataFrame) -> DataFrame:
-    """The cleaned orders table: latest version per order, typed, with delay fields.
+    """The cleaned orders table: latest version per order, typed, with delay fields."""
+    return typed_orders(latest_versions(shipments))
+
+
+def typed_orders(latest: DataFrame) -> DataFrame:
+    """Type the latest raw versions of orders and add their delay fields.
 
     Status is trimmed and lower-cased; ``bad_dates`` counts the date texts that
     were present but unparseable (those orders are kept, with NULL dates).
     """
-    latest = latest_versions(shipments).withColumn("bad_dates", bad_date_count())
-    parsed = parse_order_dates(latest)
+    parsed = parse_order_dates(latest.withColumn("bad_dates", bad_date_count()))
     return parsed.select(
         "order_id",
         "route_id",
@@ -241,20 +246,21 @@ def clean_orders(shipments: DataFrame) -> DataFrame:
     )
 
 
-def shipment_quarantine(shipments: DataFrame) -> DataFrame:
-    """Rows kept out of (or flagged in) the cleaned orders: NULL keys, and latest versions with bad dates."""
+def shipment_quarantine(shipments: DataFrame, latest: DataFrame) -> DataFrame:
+    """Rows kept out of (or flagged in) the cleaned orders: NULL keys, and ``latest`` versions with bad dates."""
     null_keys = shipments.where(F.col("order_id").isNull()).withColumn("problem", F.lit("null_key"))
-    latest = latest_versions(shipments)
     bad = latest.where(bad_date_count() > 0).withColumn("problem", F.lit("bad_date"))
     return null_keys.unionByName(bad)
 
 
 def clean_scans(events: DataFrame) -> DataFrame:
     """The cleaned tracking table: distinct scans, times parsed, reasons normalised."""
-    distinct = events.select(
-        "order_id", "checkpoint", "checkpoint_time", "delay_minutes", "delay_reason"
-    ).distinct()
-    return typed_scans(distinct)
+    return typed_scans(raw_scans(events))
+
+
+def raw_scans(events: DataFrame) -> DataFrame:
+    """The distinct scans as given, their arrival time left out."""
+    return events.select(*SCAN_COLUMNS).distinct()
 
 
 def typed_scans(scans: DataFrame) -> DataFrame:
@@ -268,13 +274,10 @@ def typed_scans(scans: DataFrame) -> DataFrame:
     )
 
 
-def scan_quarantine(events: DataFrame) -> DataFrame:
-    """Distinct scans whose time text is present but unparseable."""
-    distinct = events.select(
-        "order_id", "checkpoint", "checkpoint_time", "delay_minutes", "delay_reason"
-    ).distinct()
+def scan_quarantine(scans: DataFrame) -> DataFrame:
+    """Those of the distinct raw scans whose time text is present but unparseable."""
     time = F.col("checkpoint_time")
-    return distinct.where(unparseable(time, timestamp_from_text(time))).withColumn(
+    return scans.where(unparseable(time, timestamp_from_text(time))).withColumn(
         "problem", F.lit("bad_time")
     )
 

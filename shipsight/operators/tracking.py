@@ -43,12 +43,18 @@ def with_reason(scans: DataFrame) -> DataFrame:
 
 
 def delay_reason_counts(scans: DataFrame) -> DataFrame:
-    """Scans per normalised delay reason, most frequent first."""
+    """Scans per normalised delay reason, most frequent first.
+
+    Scans are counted by their raw text first, so that only distinct spellings are
+    normalised. The filter tests an aggregate, which keeps it above the counts.
+    """
+    spellings = scans.groupBy("delay_reason").agg(F.count(F.lit(1)).alias("n"))
     counted = (
-        with_reason(scans)
-        .where(F.col("reason").isNotNull())
-        .groupBy(F.col("reason").alias("delay_reason"))
-        .agg(F.count(F.lit(1)).alias("delay_count"))
+        with_reason(spellings)
+        .groupBy("reason")
+        .agg(F.max("reason").alias("delay_reason"), F.sum("n").alias("delay_count"))
+        .where(F.col("delay_reason").isNotNull())
+        .drop("reason")
     )
     return counted.orderBy(F.col("delay_count").desc(), F.col("delay_reason"))
 

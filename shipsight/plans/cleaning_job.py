@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipsight.operators import cleaning
-from shipsight.operators.entities import route_dimension
-from shipsight.sources.storage import save_snapshots
+from shipsight.operators.entities import latest_versions, route_dimension
+from shipsight.sources.storage import save_snapshot, save_snapshots
 
 
 @dataclass(frozen=True)
@@ -32,32 +32,38 @@ class CleanedTables:
     scan_quarantine: DataFrame
 
 
+def _order_tables(shipments: DataFrame, latest: DataFrame, folder: str) -> dict:
+    return {
+        "orders": (lambda: cleaning.typed_orders(latest), os.path.join(folder, "orders")),
+        "orders_quarantine": (
+            lambda: cleaning.shipment_quarantine(shipments, latest),
+            os.path.join(folder, "orders_quarantine"),
+        ),
+    }
+
+
+def _scan_tables(scans: DataFrame, folder: str) -> dict:
+    return {
+        "tracking": (lambda: cleaning.typed_scans(scans), os.path.join(folder, "tracking")),
+        "tracking_quarantine": (lambda: cleaning.scan_quarantine(scans), os.path.join(folder, "tracking_quarantine")),
+    }
+
+
 def write_clean_orders(shipments: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Write the cleaned orders and their quarantine (concurrently); return both read back."""
-    out = save_snapshots(
-        {
-            "orders": (lambda: cleaning.clean_orders(shipments), os.path.join(folder, "orders")),
-            "quarantine": (
-                lambda: cleaning.shipment_quarantine(shipments),
-                os.path.join(folder, "orders_quarantine"),
-            ),
-        }
-    )
-    return out["orders"], out["quarantine"]
+    """Write the cleaned orders and their quarantine; return both read back.
+
+    The latest versions are stored first, so the feed is de-duplicated once.
+    """
+    latest = save_snapshot(latest_versions(shipments), os.path.join(folder, "latest_versions"))
+    out = save_snapshots(_order_tables(shipments, latest, folder))
+    return out["orders"], out["orders_quarantine"]
 
 
 def write_clean_scans(events: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Write the cleaned tracking table and its quarantine (concurrently); return both read back."""
-    out = save_snapshots(
-        {
-            "scans": (lambda: cleaning.clean_scans(events), os.path.join(folder, "tracking")),
-            "quarantine": (
-                lambda: cleaning.scan_quarantine(events),
-                os.path.join(folder, "tracking_quarantine"),
-            ),
-        }
-    )
-    return out["scans"], out["quarantine"]
+    """Write the cleaned tracking table and its quarantine, both from distinct scans stored once; return both read back."""
+    scans = save_snapshot(cleaning.raw_scans(events), os.path.join(folder, "distinct_scans"))
+    out = save_snapshots(_scan_tables(scans, folder))
+    return out["tracking"], out["tracking_quarantine"]
 
 
 def write_clean_routes(routes: DataFrame, folder: str) -> DataFrame:
@@ -77,25 +83,24 @@ def write_clean_routes(routes: DataFrame, folder: str) -> DataFrame:
 
 
 def clean_all(raw: dict[str, DataFrame], folder: str) -> CleanedTables:
-    """Clean all five feeds into sub-folders of ``folder``, the independent writes concurrently."""
+    """Clean all five feeds into sub-folders of ``folder``, the independent writes concurrently.
+
+    The two large feeds are de-duplicated once; their cleaned and quarantine
+    tables both start from the stored rows.
+    """
     shipments, events = raw["shipments"], raw["shipment_events"]
     out = save_snapshots(
         {
-            "orders": (lambda: cleaning.clean_orders(shipments), os.path.join(folder, "orders")),
-            "orders_quarantine": (
-                lambda: cleaning.shipment_quarantine(shipments),
-                os.path.join(folder, "orders_quarantine"),
-            ),
-            "tracking": (lambda: cleaning.clean_scans(events), os.path.join(folder, "tracking")),
-            "tracking_quarantine": (
-                lambda: cleaning.scan_quarantine(events),
-                os.path.join(folder, "tracking_quarantine"),
-            ),
+            "latest_versions": (lambda: latest_versions(shipments), os.path.join(folder, "latest_versions")),
+            "distinct_scans": (lambda: cleaning.raw_scans(events), os.path.join(folder, "distinct_scans")),
             "routes": (lambda: route_dimension(raw["routes"]), os.path.join(folder, "routes")),
             "warehouses": (lambda: raw["warehouses"].distinct(), os.path.join(folder, "warehouses")),
             "agents": (lambda: raw["delivery_agents"].distinct(), os.path.join(folder, "agents")),
         }
     )
+    out |= save_snapshots(
+        _order_tables(shipments, out["latest_versions"], folder) | _scan_tables(out["distinct_scans"], folder)
+    )
     return CleanedTables(
         folder,
         out["orders"],

@@ -60,3 +60,9 @@ def test_ranking_window_sees_counts_not_orders(spark, sf001):
     # The only window runs over per-(warehouse, delay) counts, which sit above an aggregate.
     window_at = plan.index("Window [")
     assert "HashAggregate" in plan[window_at:]
+
+
+def test_only_distinct_reasons_are_normalised(spark, sf001):
+    plan = _plan(jobs.delay_reason_counts(spark, sf001))
+    assert plan.count("ArrowEvalPython") == 1
+    assert plan.index("ArrowEvalPython") < plan.index("HashAggregate(keys=[delay_reason")
