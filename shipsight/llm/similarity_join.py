@@ -102,7 +102,7 @@ def part_keys(shingles: np.ndarray, common: np.ndarray, rule: Similarity) -> np.
         edges = np.searchsorted(
             (shingles >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1, dtype=np.uint64)
         )
-        parity = np.concatenate([[0], np.bitwise_xor.accumulate(shingles)]).astype(np.uint64)
+        parity = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(shingles)])
         parity = parity[edges[1:]] ^ parity[edges[:-1]]
         best = np.lexsort((parity, -(rare[edges[1:]] - rare[edges[:-1]])))[: differ + 1]
         keys.append(_mixed(_mixed(parity[best] + np.uint64(top)) + best.astype(np.uint64)))

@@ -90,6 +90,20 @@ def test_near_duplicates(docs, rows):
     assert found == {i: (len(s), home[i]) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize(("width", "percent"), [(5, 80), (4, 85)])
+def test_similar_sets_share_a_key(width, percent):
+    rule = similarity_join.Similarity(width=width, percent=percent)
+    rnd = np.random.default_rng(7)
+    common = rnd.random(1 << 16) < 0.1
+    apart = 0
+    for size in [*range(12, 90)] * 10:
+        changed = (100 - percent) * size // (100 + percent)  # the most that may be replaced
+        shingles = rnd.integers(0, 1 << 64, size + changed, np.uint64)
+        a, b = np.sort(shingles[:size]), np.sort(shingles[changed:])
+        apart += not set(similarity_join.part_keys(a, common, rule)) & set(similarity_join.part_keys(b, common, rule))
+    assert apart == 0
+
+
 def test_mix_meets_its_targets(docs, rows):
     found = mixing.mix_sources(docs, block_tokens=8).collect()
     assert len(found) == len(rows)
