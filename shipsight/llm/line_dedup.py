@@ -28,16 +28,20 @@ def _repeated(positions: DataFrame) -> DataFrame:
     return found.select("doc_id", "row", "pos", "name", later.alias("later"))
 
 
-def repeated_runs(lines: DataFrame) -> DataFrame:
+def repeated_runs(lines: DataFrame, many_documents: int = 10) -> DataFrame:
     """Maximal runs of lines that occurred before.
 
     ``lines`` has doc_id, row (one per document), pos (from 0 without gaps), line_no,
-    name, words. Returns row, first_line, last_line, lines, words, and
+    name, words, has_letters. Returns row, first_line, last_line, lines, words,
     longest_copy: a lower bound, by powers of two, on the lines copied verbatim
-    from one place.
+    from one place, and common_lines: line_no and words of those lines with
+    letters that at least ``many_documents`` documents hold.
     """
     level = stored(_repeated(lines), "line_runs")
-    copied = level.where("later").select("row", "pos", F.lit(1).alias("depth"))
+    common = level.groupBy("name").agg(F.count_distinct("row").alias("documents")).where(F.col("documents") >= many_documents)
+    copied = join_groups(level.where("later"), common, "name", "row").select(
+        "row", "pos", F.lit(1).alias("depth"), F.col("documents").isNotNull().alias("common")
+    )
     depth = 1
     while True:
         ahead = level.select("row", (F.col("pos") - depth).alias("pos"), F.col("name").alias("next"))
@@ -46,25 +50,30 @@ def repeated_runs(lines: DataFrame) -> DataFrame:
         if level.isEmpty():
             break
         depth *= 2
-        copied = copied.union(level.where("later").select("row", "pos", F.lit(depth)))
-    deepest = copied.groupBy("row", "pos").agg(F.max("depth").alias("depth"))
+        copied = copied.union(level.where("later").select("row", "pos", F.lit(depth), F.lit(False)))
+    deepest = copied.groupBy("row", "pos").agg(F.max("depth").alias("depth"), F.max("common").alias("common"))
     in_order = Window.partitionBy("row").orderBy("pos")
     before = F.lag(F.struct("pos", "depth")).over(in_order)
     # A line continues the run of the line before it when both were copied together.
     starts = F.when((before["pos"] == F.col("pos") - 1) & (before["depth"] > 1), 0).otherwise(1)
     runs = deepest.withColumn("starts", starts).withColumn("run", F.sum("starts").over(in_order))
-    return runs.join(lines.select("row", "pos", "line_no", "words"), ["row", "pos"]).groupBy("row", "run").agg(
+    return runs.join(lines.select("row", "pos", "line_no", "words", "has_letters"), ["row", "pos"]).groupBy("row", "run").agg(
         F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"),
         F.count("*").alias("lines"), F.sum("words").alias("words"), F.max("depth").alias("longest_copy"),
+        F.collect_list(F.when(F.col("common") & F.col("has_letters"), F.struct("line_no", "words"))).alias("common_lines"),
     )
 
 
-def remove_repeated_lines(docs: DataFrame, least_words: int = 20) -> DataFrame:
-    """Delete runs of lines that occurred before and hold at least ``least_words`` words.
+def remove_repeated_lines(docs: DataFrame, least_words: int = 20, many_documents: int = 10) -> DataFrame:
+    """Delete runs of lines that occurred before, if they are long or their lines common.
+
+    A run of at least ``least_words`` words goes as a whole. Of a shorter one go the
+    lines that at least ``many_documents`` documents hold, unless they have no
+    letters: brackets and rules are structure.
 
     Returns one row per input row: doc_id, text (without the deleted lines),
     removed_lines, removed_words, longest_copy. Lines are equal when their
-    characters are; lines without a word are never compared and go with a run that
+    characters are; lines without a word are never compared and go with a long run that
     encloses them. The first copy is that in the smallest doc_id (NULL first), then
     the highest place in the text. NULL text stays NULL. Rows that share a doc_id
     are separate documents. An empty table gives an empty result; other columns are
@@ -75,11 +84,20 @@ def remove_repeated_lines(docs: DataFrame, least_words: int = 20) -> DataFrame:
     numbered = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("line_no"), line.alias("line")))
     solid = F.filter(numbered, lambda x: x["line"].rlike(WORD))
     lines = docs.select("doc_id", "row", F.posexplode(solid).alias("pos", "at")).select(
-        "doc_id", "row", "pos", "at.line_no", F.xxhash64("at.line").alias("name"), count_words(F.col("at.line")).alias("words")
+        "doc_id", "row", "pos", "at.line_no", F.xxhash64("at.line").alias("name"), count_words(F.col("at.line")).alias("words"),
+        F.col("at.line").rlike(r"\p{L}").alias("has_letters"),
+    )
+    long = F.col("words") >= least_words
+    single = F.transform("common_lines", lambda x: F.struct(x["line_no"].alias("first_line"), x["line_no"].alias("last_line")))
+    common_words = F.aggregate("common_lines", F.lit(0).cast("long"), lambda total, x: total + x["words"])
+    runs = repeated_runs(stored(lines, "corpus_lines"), many_documents).where(long | (F.size("common_lines") > 0)).select(
+        "row", "longest_copy",
+        F.when(long, F.array(F.struct("first_line", "last_line"))).otherwise(single).alias("parts"),
+        F.when(long, F.col("lines")).otherwise(F.size("common_lines")).alias("lines"),
+        F.when(long, F.col("words")).otherwise(common_words).alias("words"),
     )
-    runs = repeated_runs(stored(lines, "corpus_lines")).where(F.col("words") >= least_words)
     removed = runs.groupBy("row").agg(
-        F.collect_list(F.struct("first_line", "last_line")).alias("runs"), F.sum("lines").alias("removed_lines"),
+        F.flatten(F.collect_list("parts")).alias("runs"), F.sum("lines").alias("removed_lines"),
         F.sum("words").alias("removed_words"), F.max("longest_copy").alias("longest_copy"),
     )
     left = F.filter(

@@ -190,6 +190,14 @@ def test_repeated_runs_of_lines_are_removed_once(spark):
     assert found == {1: texts[0][1], 2: "second\n", 3: "first\nshort", 4: None, 5: ""}
 
 
+def test_short_lines_of_many_documents_are_removed(spark):
+    texts = [(i, f"text {i}\nShare this page\n}}\nseen {i // 2} twice") for i in range(12)]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    for r in found:
+        assert r.text == (texts[r.doc_id][1] if r.doc_id == 0 else texts[r.doc_id][1].replace("Share this page\n", ""))
+        assert (r.removed_lines, r.removed_words) == ((0, 0) if r.doc_id == 0 else (1, 3))
+
+
 def test_licenses(spark):
     bsd = ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]
     texts = [
