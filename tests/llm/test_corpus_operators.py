@@ -209,6 +209,30 @@ def test_licenses(spark):
     assert found == {1: ["MIT"], 2: [], 3: [], 4: ["BSD-3-Clause"], 5: []}
 
 
+def _licenses(spark, texts):
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.licenses for r in license_scan.scan_licenses(table).orderBy("doc_id").collect()]
+
+
+def test_license_statements(spark):
+    expected = {
+        "Copyright 2020 Someone. All rights reserved.": ["LicenseRef-proprietary"],
+        "All rights reserved.\nReleased under the MIT License.": ["MIT"],
+        "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0-only"],
+        "Distributed under the terms of the GNU GPL v2 or later.": ["GPL-2.0-or-later"],
+        "Licensed under the GNU Lesser General Public License, version 2.1.": ["LGPL-2.1-only"],
+        "Licensed under AGPLv3.": ["AGPL-3.0-only"], "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "Released under CC0 1.0.": ["CC0-1.0"], "Available under the ISC license.": ["ISC"],
+        "This project is licensed under the MIT License - see the LICENSE file for details.": ["MIT"],
+        "Licensed under the Mozilla Public License 2.0.": ["MPL-2.0"],
+        "Licensed under either the Apache License, Version 2.0 or the MIT license.": ["Apache-2.0", "MIT"],
+        "// SPDX-License-Identifier: (GPL-2.0+ WITH Classpath-exception-2.0 OR MIT) */": ["GPL-2.0-or-later", "MIT"],
+        "We walked under the bridge.": [],
+    }
+    assert _licenses(spark, expected) == list(expected.values())
+
+
 def test_classifier_agrees_with_held_out_labels(spark, sf01):
     labels = spark.read.parquet(f"{sf01}/labels.parquet")
     judged = quality_classifier.classify_quality(spark.read.parquet(f"{sf01}/documents.parquet")).join(labels, "doc_id")
