@@ -38,7 +38,7 @@ for _code, _words in {"GPL": "general", "LGPL": "lesser general", "AGPL": "affer
 SENTENCES = {
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions",
     "mit-notice": "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
-    "gpl-3-header": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
     "all-rights-reserved": "all rights reserved",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
@@ -49,7 +49,7 @@ SENTENCES = {
 #: SPDX identifier and the sentences, in order, that establish the licence.
 RULES = [
     ("MIT", ["mit-grant", "mit-notice"]),
-    ("GPL-3.0-or-later", ["gpl-3-header"]),
+    ("ISC", ["isc-grant"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
 ]
@@ -57,9 +57,10 @@ RULES = [
 #: The licence of texts that reserve all rights and state no other.
 PROPRIETARY = "LicenseRef-proprietary"
 
-_STATEMENT = r"\b(?:released|licensed|distributed|available|published|provided|licenses this \w+ to you) under (.*)"
+_STATEMENT = r"\b(?:(?:released|licensed|distributed|available|published|provided|modify it|licenses this \w+ to you) under|code form is subject to) (.*)"
 #: Rewrites that leave only what names the licence; what explains it is cut off first.
 _PLAIN = [
+    (r" as published by the free software foundation(?: either)?", ""),
     (r" (?:see|the license you may|found in|which|a copy of) .*", ""),
     (r"\bor (?:at your option )?(?:any )?(?:later|newer)\b", "later"),
     (r"(?:\b|(?<=gpl))v(?=\d)", " "),
@@ -69,10 +70,12 @@ _PLAIN = [
 ]
 _TAG = r"SPDX-License-Identifier:[ \t]*((?:\(*[A-Za-z0-9][\w.+-]*\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+(?=[(\w]))?)+)"
 
-#: A line break before a small letter only wraps a sentence.
-_WRAP = r"\n[ \t]*(?=[a-z(\"])"
-#: A sentence ends at a mark before a blank, or at the end of a line. "; you" goes on within a licence header.
-_END = r"[.:!?]+[\"')]*\s+|;\s+(?!you may)|\n"
+#: Comment marks before a line's text.
+_COMMENT = r"(?m)^[ \t]*(?:(?:/\*+|\*+/?|//+|#+|--+|;+|%+|<!--)[ \t]*)+"
+#: A line break before a small letter, or a later word of a licence's name, only wraps a sentence.
+_WRAP = r"[ \t]*\n[ \t]*(?=[a-z(\"]|(?:License|Public|General|Foundation|Software)\b(?!:))"
+#: A sentence ends at a mark before a blank, or at the end of a line. "v. 2.0", "; you may" and "; either" go on within a licence header.
+_END = r"(?<!\bv)[.:!?]+[\"')]*\s+|;\s++(?!you may|either )|\n"
 
 
 def _normalised(sentence: Column) -> Column:
@@ -102,7 +105,7 @@ def sentence_identifiers(text: Column, sentences: Mapping[str, str]) -> Column:
     known = F.create_map(*[F.lit(x) for name, words in sentences.items() for x in (words, name)])
     text = F.coalesce(text, F.lit(""))
     # List marks such as "3." or "(b)" may stand before a sentence.
-    pieces = F.split(F.regexp_replace(text, _WRAP, " "), _END)
+    pieces = F.split(F.regexp_replace(F.regexp_replace(text, _COMMENT, ""), _WRAP, " "), _END)
     longest = max(map(len, sentences.values())) * 2
     likely = F.filter(pieces, lambda s: F.length(s).between(min(16, *map(len, sentences.values())), longest))
     found = F.transform(

@@ -233,6 +233,56 @@ def test_license_statements(spark):
     assert _licenses(spark, expected) == list(expected.values())
 
 
+GNU_HEADER = """This {thing} is free software{colon} you can redistribute it and/or modify
+it under the terms of the GNU {name} as published by
+the Free Software Foundation{mark} either version {version} of the License, or
+(at your option) any later version."""
+HEADERS = {
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at""",
+    "GPL-2.0-or-later": GNU_HEADER.format(thing="program", colon=";", name="General Public License", mark=";", version="2"),
+    "GPL-3.0-or-later": GNU_HEADER.format(thing="program", colon=":", name="General Public License", mark=",", version="3"),
+    "LGPL-2.1-or-later": GNU_HEADER.format(thing="library", colon=";", name="Lesser General Public\nLicense", mark=";", version="2.1"),
+    "AGPL-3.0-or-later": GNU_HEADER.format(thing="program", colon=":", name="Affero General Public License", mark=",", version="3"),
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""",
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.""",
+    "BSD-2-Clause": (BSD := """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""),
+    "BSD-3-Clause": BSD + """
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.""",
+}
+
+
+@pytest.mark.parametrize("mark", ["", "# ", " * ", "// "])
+def test_license_headers(spark, mark):
+    texts = ["\n".join(mark + line for line in f"Copyright 2020 Someone\n\n{text}".split("\n")) for text in HEADERS.values()]
+    assert _licenses(spark, texts) == [[name] for name in HEADERS]
+
+
 def test_classifier_agrees_with_held_out_labels(spark, sf01):
     labels = spark.read.parquet(f"{sf01}/labels.parquet")
     judged = quality_classifier.classify_quality(spark.read.parquet(f"{sf01}/documents.parquet")).join(labels, "doc_id")
