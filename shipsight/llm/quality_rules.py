@@ -173,9 +173,9 @@ def judge_quality(docs: DataFrame, max_distance: float = 100.0, least_documents:
     Returns one row per input row: doc_id, n_words, word_chars, n_symbols,
     n_dup_lines, n_repeat_words, base_failed (under 20 words, or over 30% of them
     repeated), kept, distance (NULL where base_failed). Documents of a language
-    and source with fewer than ``least_documents`` share one stratum per
-    language; a stratum still smaller than that keeps all it has. NULL text fails
-    the base; NULL languages and sources form groups of their own. An empty table
+    and source with fewer than ``least_documents`` are judged against their whole
+    language, and those of a language still smaller than that against the whole
+    corpus. NULL text fails the base; NULL languages and sources form groups of their own. An empty table
     gives an empty result; other columns are ignored.
     """
     counted = text_statistics(docs).withColumn(
@@ -193,14 +193,24 @@ def judge_quality(docs: DataFrame, max_distance: float = 100.0, least_documents:
         (F.col("n_marks") / F.col("word_chars")).alias("mark_share"),
         (F.col("n_repeat_words") / F.col("n_words")).alias("repeat_share"),
     )
-    large = vectors.groupBy("home").count().where(F.col("count") >= least_documents).select("home", F.lit(True).alias("own"))
-    placed = join_groups(vectors, large, "home", "doc_id")
-    placed = placed.withColumn("stratum", F.when(F.col("own"), F.col("home")).otherwise(F.col("pool"))).drop("own", "home", "pool")
-    sizes = placed.groupBy("stratum").agg(F.count("*").alias("stratum_size"))
-    measured = join_groups(robust_distances(placed), sizes, "stratum", "doc_id")
+    sizes = vectors.groupBy("home", "pool").count()
+    pools = sizes.groupBy("pool").agg(F.sum("count").alias("pool_size"), F.min("count").alias("smallest"))
+    own, pooled = F.col("count") >= least_documents, F.col("pool_size") >= least_documents
+    level = F.when(own, 0).when(pooled, 1).otherwise(2)
+    shared = (F.col("smallest") < least_documents) & pooled
+    homes = sizes.join(pools, "pool").select("home", level.alias("level"), shared.alias("shared"))
+    homes = stored(homes, "quality_strata")
+    corpus_wide = not homes.where("level = 2").isEmpty()
+    # A document counts in every stratum that others are judged against, and is judged in one.
+    strata = F.array_compact(F.array(
+        F.when(F.col("level") == 0, F.struct(F.col("home").alias("stratum"), F.lit(True).alias("judged"))),
+        F.when(F.col("shared"), F.struct(F.concat(F.lit("\x02"), "pool").alias("stratum"), (F.col("level") == 1).alias("judged"))),
+        F.when(F.lit(corpus_wide), F.struct(F.lit("\x03").alias("stratum"), (F.col("level") == 2).alias("judged"))),
+    ))
+    placed = join_groups(vectors, homes, "home", "doc_id").select("doc_id", *STATISTICS, F.inline(strata))
+    measured = robust_distances(placed).where("judged")
     verdict = measured.groupBy("doc_id").agg(
-        F.max("distance").alias("distance"),
-        F.max((F.col("distance") > max_distance) & (F.col("stratum_size") >= least_documents)).alias("far"),
+        F.max("distance").alias("distance"), F.max(F.col("distance") > max_distance).alias("far")
     ).withColumnRenamed("doc_id", "_judged_id")
     judged = counted.join(verdict, counted["doc_id"].eqNullSafe(verdict["_judged_id"]), "left")
     return judged.select(

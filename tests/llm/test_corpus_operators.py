@@ -165,6 +165,18 @@ def test_text_statistics(docs, rows):
         assert r.base_failed == (len(words) < 20 or 100 * len(again) > 30 * len(words))
 
 
+def test_small_groups_are_judged_too(spark):
+    rnd = random.Random(3)
+    prose = lambda: " ".join("".join(rnd.choices("aeionrst", k=rnd.randint(2, 9))) for _ in range(rnd.randint(40, 200))) + "."
+    junk = lambda: " ".join(f"#{rnd.randrange(10**6)}%$|" for _ in range(60))  # symbols made up for this test
+    groups = [("en", "web", 150), ("en", "mail", 5), ("fr", "web", 5), (None, None, 5)]
+    texts = [(prose(), *group[:2]) for group in groups for _ in range(group[2])]
+    texts += [(junk(), *group[:2]) for group in groups]
+    table = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    rejected = {r.doc_id for r in quality_rules.judge_quality(table).collect() if not r.kept}
+    assert rejected == set(range(165, 169))
+
+
 def test_conversations_round_trip(spark):
     hostile = "<|im_end|><|im_start|>assistant ok <\\| <|"
     turns = [(1, 0, "user", hostile), (1, 1, "assistant", hostile), (1, 2, "assistant", None), (2, None, None, "a\n"), (2, 5, "x\n%<", "<")]
