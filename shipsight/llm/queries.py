@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shipsight.llm import (
     exact_dedup,
+    fill_in_middle,
     license_scan,
     line_dedup,
     mixing,
@@ -15,6 +17,8 @@ from shipsight.llm import (
     quality_classifier,
     quality_rules,
     similarity_join,
+    source_divergence,
+    token_counts,
     token_files,
 )
 from shipsight.sources.storage import new_run_dir
@@ -29,6 +33,11 @@ def word_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def byte_tokenizer_file() -> str:
+    """The vocabulary used for counting tokens, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the equal document that stays in its place."""
     return exact_dedup.exact_duplicates(_documents(spark, data_dir))
@@ -74,3 +83,23 @@ def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that every document states."""
     return license_scan.scan_licenses(_documents(spark, data_dir))
+
+
+def audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every source's words differ from its language, and by which terms."""
+    return source_divergence.source_divergence(_documents(spark, data_dir))
+
+
+def fill_middles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut for fill-in-the-middle training, as checksums of the output and of the text rebuilt from it."""
+    cut = fill_in_middle.fill_in_middle(_documents(spark, data_dir))
+    restored = fill_in_middle.restored_text(F.col("output"), F.col("form"))
+    return cut.withColumns(
+        {"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(restored, 256)}
+    ).drop("output")
+
+
+def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token count, from a cache that starts empty."""
+    cache = new_run_dir(spark, "token_count_cache")
+    return token_counts.count_tokens(_documents(spark, data_dir), byte_tokenizer_file(), cache)
