@@ -25,7 +25,9 @@ from shipsight.llm.word_tokens import split_words, text_slices
 from shipsight.session import ship_package
 
 #: A task merges its counts when it holds this many, and writes them out if as many remain.
-_HELD = 400_000
+_HELD = 2_000_000
+#: Up to so many digests, some 30 MB, are sent to every executor to pick their text; beyond it both sides are shuffled.
+_BROADCAST_DIGESTS = 1_000_000
 #: Kept terms that are compared between all sources in one task.
 _TERMS_PER_TASK = 2000
 _TERM = ["digest", "split"]
@@ -91,16 +93,13 @@ def _merged(tables: list[pa.Table]) -> pa.Table:
     return sums.select(["group", "term", "n_sum", "docs_sum"]).rename_columns(["group", "term", "n", "docs"])
 
 
-def count_terms(docs: DataFrame, digest_bits: int = 64) -> DataFrame:
-    """Occurrences and documents of each term, as every task counted them: lang, source, digest, term, n, docs."""
+def count_terms(docs: DataFrame) -> DataFrame:
+    """Occurrences and documents of each term, as every task counted them: lang, source, term, n, docs."""
 
-    def with_digests(counts: pa.Table, groups: dict[tuple[str, str], int]) -> Iterator[pa.RecordBatch]:
+    def rows(counts: pa.Table, groups: dict[tuple[str, str], int]) -> Iterator[pa.RecordBatch]:
         langs, sources = (pa.array(part, pa.string()) for part in zip(*groups))
-        terms = counts["term"].combine_chunks()
-        digests = pd.util.hash_array(terms.to_numpy(zero_copy_only=False), categorize=False) >> np.uint64(64 - digest_bits)
-        columns = [langs.take(counts["group"].combine_chunks()), sources.take(counts["group"].combine_chunks())]
-        columns += [pa.array(digests.view(np.int64)), terms, counts["n"].combine_chunks(), counts["docs"].combine_chunks()]
-        yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "digest", "term", "n", "docs"])
+        named = {"lang": langs.take(counts["group"]), "source": sources.take(counts["group"])}
+        yield from pa.table(named | {c: counts[c] for c in ("term", "n", "docs")}).to_batches(max_chunksize=100_000)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups: dict[tuple[str, str], int] = {}
@@ -110,29 +109,39 @@ def count_terms(docs: DataFrame, digest_bits: int = 64) -> DataFrame:
             if sum(map(len, held)) > _HELD:
                 held = [_merged(held)]
                 if len(held[0]) > _HELD // 2:
-                    yield from with_digests(held.pop(), groups)
+                    yield from rows(held.pop(), groups)
         if held:
-            yield from with_digests(_merged(held), groups)
+            yield from rows(_merged(held), groups)
 
-    return docs.mapInArrow(count, "lang string, source string, digest long, term string, n long, docs long")
+    return docs.mapInArrow(count, "lang string, source string, term string, n long, docs long")
 
 
-def _split_shared_digests(partial: DataFrame, least_documents: int) -> tuple[DataFrame, DataFrame]:
-    """Counts per term and source, and the terms' text.
+def _frequent(counts: DataFrame, term: list[str], least_documents: int) -> DataFrame:
+    """Counts per source of the terms that enough documents of the language have, with the language's count."""
+    merged = counts.repartition("lang", *term).groupBy("lang", "source", *term)
+    merged = merged.agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    everywhere = Window.partitionBy("lang", *term)
+    merged = merged.withColumns({"lang_n": F.sum("n").over(everywhere), "docs": F.sum("docs").over(everywhere)})
+    return merged.where(F.col("docs") >= least_documents).drop("docs")
+
+
+def _kept_terms(partial: DataFrame, least_documents: int) -> tuple[DataFrame, DataFrame]:
+    """Counts of the frequent terms per source, and the terms' text.
 
     A term is named by ``digest`` and ``split``; ``split`` is empty unless the digest
-    stands for several terms. Text is looked up for frequent digests alone: a digest
-    has at least as many documents as any of its terms.
+    stands for several terms. A digest has at least as many documents as any of its
+    terms, so text is looked up for frequent digests alone.
     """
-    sums = [F.sum("n").alias("n"), F.sum("docs").alias("docs")]
-    counts = stored(partial.groupBy("lang", "source", "digest").agg(*sums), "digest_counts")
-    frequent = counts.groupBy("lang", "digest").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least_documents)
-    texts = partial.select("digest", "term").join(frequent.select("digest").distinct(), "digest", "left_semi")
-    texts = stored(texts.groupBy("digest").agg(F.min("term").alias("low"), F.max("term").alias("high")), "term_texts")
+    counts = stored(_frequent(partial.drop("term"), ["digest"], least_documents), "frequent_digests")
+    digests = stored(counts.select("digest").distinct(), "kept_digests")
+    wanted = F.broadcast(digests) if digests.count() <= _BROADCAST_DIGESTS else digests
+    texts = partial.select("digest", "term").join(wanted, "digest", "left_semi").groupBy("digest")
+    texts = stored(texts.agg(F.min("term").alias("low"), F.max("term").alias("high")), "term_texts")
     shared = texts.where("low < high").select("digest")
-    split = partial.join(shared, "digest").groupBy("lang", "source", "digest", F.col("term").alias("split")).agg(*sums)
+    split = partial.join(shared, "digest").withColumnRenamed("term", "split")
     own = counts.join(shared, "digest", "left_anti").withColumn("split", F.lit(""))
-    return own.unionByName(split), texts.where("low = high").select("digest", F.col("low").alias("term"))
+    kept = own.unionByName(_frequent(split, _TERM, least_documents))
+    return kept, texts.where("low = high").select("digest", F.col("low").alias("term"))
 
 
 def _frequency(n: Column, total: Column, terms: Column, audit: Audit) -> Column:
@@ -181,13 +190,12 @@ def source_divergence(docs: DataFrame, audit: Audit = Audit()) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     docs = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("text", "lang", "source")])
-    partial = stored(count_terms(docs, audit.digest_bits), "task_term_counts")
-    counts, texts = _split_shared_digests(partial, audit.least_documents)
-    kept = counts.groupBy("lang", *_TERM).agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs"))
-    kept = kept.where(F.col("docs") >= audit.least_documents).drop("docs")
-    counts = stored(counts.drop("docs").join(kept, ["lang", *_TERM]), "kept_term_counts")
+    partial = stored(count_terms(docs), "task_term_counts")
+    partial = partial.withColumn("digest", F.shiftrightunsigned(F.xxhash64("term"), 64 - audit.digest_bits))
+    counts, texts = _kept_terms(partial, audit.least_documents)
+    counts = stored(counts, "kept_term_counts")
 
-    per_term = counts.groupBy("lang", *_TERM).agg(F.sum("n").alias("n"))
+    per_term = counts.groupBy("lang", *_TERM).agg(F.first("lang_n").alias("n"))
     langs = per_term.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n").alias("lang_total"))
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     sources = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
