@@ -4,9 +4,10 @@ Two sets with a given similarity differ in at most d elements, where d follows
 from their sizes. Elements are dealt into more than d parts by their hash, and the
 hashes in each part are XORed: an element in both sets leaves no difference, so
 similar sets agree in the parity of at least one part (pigeonhole), and only sets
-that do are compared. A 256-bit parity sketch, whose Hamming distance is at most
-the number of differing elements, then rules out most of them, and the shingle
-sets themselves decide. No similar pair is missed.
+that do are compared. Bit sketches of the parities, whose Hamming distance is at most
+the number of differing elements, then rule out most of them: first 256 bits, then, for
+larger sets, as many bits as the set has elements. The shingle sets themselves decide
+about the few pairs left. No similar pair is missed.
 """
 
 from __future__ import annotations
@@ -120,25 +121,44 @@ def _set_id(shingles: np.ndarray) -> int | None:
     return int(_mixed(shingles + np.uint64(len(shingles))).sum(dtype=np.uint64).view(np.int64)) if len(shingles) else None
 
 
+def _parities(shingles: np.ndarray, bits: int) -> np.ndarray:
+    """Whether an odd number of shingles falls on each of so many bits, in 64-bit words."""
+    found = np.bincount(((shingles >> np.uint64(20)) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(found.astype(np.uint8)).view(np.int64)
+
+
+def _sketches(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
+    """A set's short sketch, and for sets too large for it one of at least a bit per shingle."""
+    size = len(shingles)
+    return _parities(shingles, 64 * len(_SKETCH)), _parities(shingles, 1 << size.bit_length()) if size > 256 else None
+
+
 def _document_sets(docs: DataFrame, rule: Similarity) -> tuple[DataFrame, np.ndarray]:
-    """Per document the name and size of its shingle set; which shingle buckets are common in the corpus."""
+    """Per document its shingle set's name, size and sketches; which shingle buckets are common in the corpus."""
+    names = ["doc_id", "text_hash", "set", "n_shingles", *_SKETCH, "fine", "bucket"]
+    types = [*[pa.int64()] * (4 + len(_SKETCH)), pa.list_(pa.int64()), pa.int32()]
 
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(_COUNTERS, np.int64)
-        names = ["doc_id", "set", "n_shingles", "bucket"]
         for batch in text_slices(batches, "text"):
-            ids, sizes = [], []
+            ids, sizes, short, fine = [], [], [], []
             for shingles in _sets(batch["text"], rule.width):
                 ids.append(_set_id(shingles))
                 sizes.append(len(shingles))
+                sketch, larger = _sketches(shingles)
+                short.append(sketch)
+                fine.append(larger)
                 np.add.at(counts, (shingles & np.uint64(_COUNTERS - 1)).astype(np.int64), 1)
-            columns = [batch["doc_id"], pa.array(ids, pa.int64()), pa.array(sizes, pa.int64())]
-            yield pa.RecordBatch.from_arrays([*columns, pa.nulls(len(ids), pa.int32())], names)
+            columns = [batch["doc_id"], batch["text_hash"], ids, sizes, *np.stack(short, axis=1), fine, [None] * len(ids)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
         used = np.flatnonzero(counts)
-        nothing = pa.nulls(len(used), pa.int64())
-        yield pa.RecordBatch.from_arrays([nothing, nothing, pa.array(counts[used]), pa.array(used, pa.int32())], names)
+        columns = [pa.nulls(len(used), t) for t in types]
+        columns[names.index("n_shingles")], columns[-1] = pa.array(counts[used]), pa.array(used, pa.int32())
+        yield pa.RecordBatch.from_arrays(columns, names)
 
-    rows = stored(docs.mapInArrow(name, "doc_id long, set long, n_shingles long, bucket int"), "shingle_sets")
+    texts = docs.withColumn("text_hash", F.xxhash64("text"))
+    schema = ", ".join(f"{n} {'array<long>' if n == 'fine' else 'int' if n == 'bucket' else 'long'}" for n in names)
+    rows = stored(texts.mapInArrow(describe, schema), "shingle_sets")
     totals = rows.where("bucket is not null").groupBy("bucket").agg(F.sum("n_shingles")).collect()  # _COUNTERS rows at most
     counts = np.zeros(_COUNTERS, np.int64)
     for bucket, total in totals:
@@ -169,26 +189,22 @@ def _shared_keys(docs: DataFrame, common: np.ndarray, rule: Similarity) -> DataF
     return ranged.where("low < high").select("key", "set").distinct()
 
 
-def _wanted_sets(docs: DataFrame, names: DataFrame, rule: Similarity) -> DataFrame:
-    """Shingles and sketch of the sets that share a key, each from one of its documents."""
+def _shingles(docs: DataFrame, holders: DataFrame, rule: Similarity) -> DataFrame:
+    """The shingles of some sets, each from a document that has it: the row's doc_id and text hash name it."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             found = list(_sets(batch["text"], rule.width))
-            sketches = np.zeros((4, len(found)), np.uint64)
-            for i, shingles in enumerate(found):
-                bits = np.bincount(((shingles >> np.uint64(20)) & np.uint64(255)).astype(np.int64), minlength=256) & 1
-                sketches[:, i] = np.packbits(bits.astype(np.uint8)).view(np.uint64)
             ends = np.cumsum([0, *map(len, found)])
             values = np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64)
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
-            yield pa.RecordBatch.from_arrays(
-                [batch["set"], lists, *[pa.array(s.view(np.int64)) for s in sketches]], ["set", "shingles", *_SKETCH]
-            )
+            yield pa.RecordBatch.from_arrays([batch["set"], lists], ["set", "shingles"])
 
-    texts = docs.join(names.withColumnRenamed("doc_id", "_named"), F.col("doc_id") == F.col("_named"))
-    schema = "set long, shingles array<long>, " + ", ".join(f"{s} long" for s in _SKETCH)
-    return texts.select("set", "text").mapInArrow(read, schema).dropDuplicates(["set"])
+    holders = holders.select("set", F.col("holder.doc_id").alias("held_by"), F.col("holder.text_hash").alias("held_hash"))
+    texts = docs.withColumn("text_hash", F.xxhash64("text")).join(
+        holders, F.col("doc_id").eqNullSafe(F.col("held_by")) & (F.col("text_hash") == F.col("held_hash"))
+    )
+    return texts.select("set", "text").mapInArrow(read, "set long, shingles array<long>").dropDuplicates(["set"])
 
 
 def _may_be_similar(rule: Similarity) -> Column:
@@ -204,12 +220,33 @@ def _side(table: DataFrame, side: str) -> DataFrame:
     return table.select(*[F.col(c).alias(c if c == "key" else side if c == "set" else f"{side}_{c}") for c in table.columns])
 
 
-def _links(pairs: DataFrame, shingles: DataFrame, rule: Similarity) -> DataFrame:
-    """The pairs (a, b) whose shingle sets are similar."""
-    both = pairs.join(_side(shingles, "a"), "a").join(_side(shingles, "b"), "b")
+def _halved(sketch: Column) -> Column:
+    """A sketch of half as many bits, from the sketch alone."""
+    half = (F.size(sketch) / 2).cast("int")
+    return F.zip_with(F.slice(sketch, 1, half), F.slice(sketch, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+
+
+def _apart(a: Column, b: Column) -> Column:
+    """Hamming distance of two larger sketches; similar sets have as many bits, or one has twice as many."""
+    a, b = F.when(F.size(a) > F.size(b), _halved(a)).otherwise(a), F.when(F.size(b) > F.size(a), _halved(b)).otherwise(b)
+    different = F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(different, F.lit(0), lambda total, n: total + n)
+
+
+def _links(pairs: DataFrame, docs: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
+    """The pairs (a, b) whose shingle sets are similar. Shingles are read only for pairs that all sketches allow."""
+    fine = sets.select("set", "size", "fine")
+    sketched = pairs.join(_side(fine, "a"), "a").join(_side(fine, "b"), "b")
+    allowed = (100 - rule.percent) * (F.col("a_size") + F.col("b_size"))
+    near = F.coalesce((100 + rule.percent) * _apart(F.col("a_fine"), F.col("b_fine")) <= allowed, F.lit(True))
+    likely = stored(sketched.where(near).select("a", "b"), "likely_pairs")
+
+    named = likely.select(F.col("a").alias("set")).union(likely.select("b")).distinct()
+    shingles = stored(_shingles(docs, sets.join(named, "set", "left_semi"), rule), "candidate_shingles")
+    both = likely.join(_side(shingles, "a"), "a").join(_side(shingles, "b"), "b")
     shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
     union = F.size("a_shingles") + F.size("b_shingles") - shared
-    return both.where(100 * shared >= rule.percent * union).select("a", "b")
+    return stored(both.where(100 * shared >= rule.percent * union).select("a", "b"), "similar_pairs")
 
 
 def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
@@ -218,8 +255,9 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
     Returns one row per input row: doc_id, n_shingles (distinct shingles),
     component_id (smallest doc_id reachable by links, itself included). Equal sets
     are linked. NULL or blank text has no shingles and no links. A NULL doc_id
-    takes the component of the documents it equals. An empty table gives an empty
-    result; other columns are ignored.
+    takes the component of the documents it is linked with. Rows that share a doc_id
+    are compared by their own texts. An empty table gives an empty result; other
+    columns are ignored.
 
     Large groups are not expanded into pairs. Sets that share a key are first
     compared with one of them, the text with most copies. Only those left outside
@@ -229,37 +267,43 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     documents, common = _document_sets(docs, rule)
     sets = documents.where("set is not null").groupBy("set").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("size")
+        F.min("doc_id").alias("doc_id"),
+        F.count("*").alias("copies"),
+        F.first("n_shingles").alias("size"),
+        F.min(F.struct("doc_id", "text_hash")).alias("holder"),
+        *[F.first(s).alias(s) for s in [*_SKETCH, "fine"]],
     )
     sets = stored(sets, "distinct_sets")
+    documents = documents.select("doc_id", "set", "n_shingles")
+    sketches = sets.select("set", "size", *_SKETCH)
     members = stored(_shared_keys(docs, common, rule), "shared_keys")
-    named = sets.join(members.select("set").distinct(), "set", "left_semi").select("set", "doc_id")
-    shingles = stored(_wanted_sets(docs, named, rule), "candidate_shingles")
-    sketches = stored(shingles.drop("shingles").join(sets.select("set", "size", "copies"), "set"), "candidate_sketches")
-    shingles = shingles.select("set", "shingles")
 
-    placed = members.join(sketches, "set")
-    centre = placed.groupBy("key").agg(F.max(F.struct("copies", "set")).getField("set").alias("set"))
-    pairs = _side(members, "b").join(_side(centre, "a"), "key").where("a <> b").select("a", "b").distinct()
-    pairs = pairs.join(_side(sketches, "a"), "a").join(_side(sketches, "b"), "b").where(_may_be_similar(rule))
-    links = stored(_links(pairs.select("a", "b"), shingles, rule), "similar_pairs")
+    centre = members.join(sets.select("set", "copies"), "set").groupBy("key").agg(
+        F.max(F.struct("copies", "set")).getField("set").alias("centre"), F.count("*").alias("members")
+    )
+    centre = stored(centre, "key_centres")
+    pairs = members.join(centre, "key").where("set <> centre").select(F.col("centre").alias("a"), F.col("set").alias("b"))
+    pairs = pairs.distinct().join(_side(sketches, "a"), "a").join(_side(sketches, "b"), "b").where(_may_be_similar(rule))
+    links = _links(pairs.select("a", "b"), docs, sets, rule)
 
+    # A key of two sets is settled; the others may link sets that aren't similar to the centre.
     groups = connected_components(links).withColumnRenamed("node", "set")
-    placed = placed.join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))
-    placed = stored(placed.drop("copies"), "placed_keys")
-    main = centre.join(placed.select("key", "set", "component"), ["key", "set"]).select("key", F.col("component").alias("main"))
-    outside = placed.join(main, "key").where("component <> main")
-    rest = _side(outside, "a").join(_side(placed, "b"), "key").where(
+    open_keys = members.join(centre.where("members > 2").select("key", "centre"), "key")
+    placed = open_keys.join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))
+    main = placed.where("set = centre").select("key", F.col("component").alias("main"))
+    placed = placed.where("set <> centre").drop("centre").join(main, "key").join(sketches, "set")
+    placed = stored(placed, "placed_keys")
+    rest = _side(placed.where("component <> main"), "a").join(_side(placed, "b"), "key").where(
         (F.col("a_component") != F.col("b_component"))
         & ((F.col("b_component") == F.col("a_main")) | (F.col("a") < F.col("b")))
         & _may_be_similar(rule)
     )
-    more = _links(rest.select("a", "b").distinct(), shingles, rule)
+    more = _links(rest.select("a", "b").distinct(), docs, sets, rule)
     linked = connected_components(links.union(more)).withColumnRenamed("node", "set")
 
     homes = sets.where("copies > 1").select("set").union(linked.select("set")).distinct()
-    homes = homes.join(sets, "set").join(linked, "set", "left").withColumn("component", F.coalesce("component", "set"))
-    homes = stored(homes.select("set", "component", "doc_id"), "set_components")
+    homes = homes.join(sets.select("set", "doc_id"), "set").join(linked, "set", "left")
+    homes = stored(homes.select("set", F.coalesce("component", "set").alias("component"), "doc_id"), "set_components")
     least = homes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     homes = join_groups(homes, least, "component", "set").select("set", "component_id")
     return join_groups(documents, homes, "set", "doc_id").select(
