@@ -137,7 +137,8 @@ def _kept_terms(partial: DataFrame, least_documents: int) -> tuple[DataFrame, Da
     wanted = F.broadcast(digests) if digests.count() <= _BROADCAST_DIGESTS else digests
     texts = partial.select("digest", "term").join(wanted, "digest", "left_semi").groupBy("digest")
     texts = stored(texts.agg(F.min("term").alias("low"), F.max("term").alias("high")), "term_texts")
-    shared = texts.where("low < high").select("digest")
+    # Among n distinct terms about n * n / 2**65 share a 64-bit digest, so this side stays tiny.
+    shared = F.broadcast(texts.where("low < high").select("digest"))
     split = partial.join(shared, "digest").withColumnRenamed("term", "split")
     own = counts.join(shared, "digest", "left_anti").withColumn("split", F.lit(""))
     kept = own.unionByName(_frequent(split, _TERM, least_documents))
