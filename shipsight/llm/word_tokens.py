@@ -26,7 +26,10 @@ REMEMBERED = 400_000
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that the texts in each piece take about SLICE_BYTES, one row at least."""
+    """Cut record batches so that the texts in each piece take about SLICE_BYTES, one row at least.
+
+    After each batch the worker gives memory it no longer uses back, since it lives on after its task.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
         if not len(sizes):
@@ -35,6 +38,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.R
         edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
         for start, end in zip(edges, edges[1:]):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
