@@ -260,8 +260,8 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
     columns are ignored.
 
     Large groups are not expanded into pairs. Sets that share a key are first
-    compared with one of them, the text with most copies. Only those left outside
-    its component are then compared with the others.
+    compared with one of them, the text with most copies, then with the one that has
+    most links. Only those left outside its component are compared with the others.
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
@@ -278,18 +278,36 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
     sketches = sets.select("set", "size", *_SKETCH)
     members = stored(_shared_keys(docs, common, rule), "shared_keys")
 
-    centre = members.join(sets.select("set", "copies"), "set").groupBy("key").agg(
-        F.max(F.struct("copies", "set")).getField("set").alias("centre"), F.count("*").alias("members")
-    )
-    centre = stored(centre, "key_centres")
-    pairs = members.join(centre, "key").where("set <> centre").select(F.col("centre").alias("a"), F.col("set").alias("b"))
-    pairs = pairs.distinct().join(_side(sketches, "a"), "a").join(_side(sketches, "b"), "b").where(_may_be_similar(rule))
-    links = _links(pairs.select("a", "b"), docs, sets, rule)
-
-    # A key of two sets is settled; the others may link sets that aren't similar to the centre.
-    groups = connected_components(links).withColumnRenamed("node", "set")
-    open_keys = members.join(centre.where("members > 2").select("key", "centre"), "key")
-    placed = open_keys.join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))
+    def centred(members: DataFrame, weights: DataFrame) -> DataFrame:
+        """Each key's heaviest set, and how many sets have the key."""
+        weighed = members.join(weights, "set", "left")
+        found = weighed.groupBy("key").agg(F.max(F.struct("weight", "set")).getField("set").alias("centre"), F.count("*").alias("members"))
+        return stored(found, "key_centres")
+
+    def located(members: DataFrame, links: DataFrame) -> DataFrame:
+        """The members' components."""
+        groups = connected_components(links).withColumnRenamed("node", "set")
+        return members.join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))
+
+    def linked_to_centre(members: DataFrame, centre: DataFrame) -> DataFrame:
+        pairs = members.join(centre, "key").where("set <> centre").select(F.col("centre").alias("a"), F.col("set").alias("b"))
+        pairs = pairs.distinct().join(_side(sketches, "a"), "a").join(_side(sketches, "b"), "b").where(_may_be_similar(rule))
+        return _links(pairs.select("a", "b"), docs, sets, rule)
+
+    centre = centred(members, sets.select("set", F.col("copies").alias("weight")))
+    links = linked_to_centre(members, centre)
+
+    # A key of two sets is settled. Elsewhere the set with most links so far, often the original of its copies, is next.
+    members = members.join(centre.where("members > 2").select("key"), "key")
+    placed = stored(located(members, links), "placed_keys")
+    degrees = links.select(F.col("a").alias("set")).union(links.select("b")).groupBy("set").agg(F.count("*").alias("weight"))
+    centre = centred(placed.select("key", "set"), degrees).drop("members")
+    main = placed.join(centre.withColumnRenamed("centre", "set"), ["key", "set"]).select("key", F.col("component").alias("main"))
+    outside = placed.join(main, "key").where("component <> main")
+    links = stored(links.union(linked_to_centre(outside.select("key", "set"), centre)), "similar_pairs")
+
+    # What is still outside the centre's component is compared with all others of the key.
+    placed = located(members, links).join(centre, "key")
     main = placed.where("set = centre").select("key", F.col("component").alias("main"))
     placed = placed.where("set <> centre").drop("centre").join(main, "key").join(sketches, "set")
     placed = stored(placed, "placed_keys")
