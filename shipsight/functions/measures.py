@@ -41,6 +41,12 @@ def is_delivered() -> Column:
     return normalize_status(F.col("status")) == F.lit("delivered")
 
 
+def is_closed() -> Column:
+    """The status says that the order is finished or on its way back; a NULL status says neither."""
+    closed = normalize_status(F.col("status")).isin("delivered", "returned", "cancelled", "rto initiated")
+    return F.coalesce(closed, F.lit(False))
+
+
 def flag(predicate: Column) -> Column:
     """1 where the predicate holds, else 0 (NULL gives 0)."""
     return F.when(predicate, 1).otherwise(0)

@@ -22,7 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipsight.functions.measures import delay_days
+from shipsight.functions.measures import delay_days, is_closed
 from shipsight.operators.stats import scan_stats
 
 FEATURES = [
@@ -65,13 +65,12 @@ def order_features(
         F.col("average_processing_time_min").cast("double").alias("processing_time_min"),
     )
     delay = delay_days()
-    finished = F.lower(F.regexp_replace("status", r"(?U)^\s+|\s+$", "")).isin("delivered", "cancelled", "returned")
     base = orders.select(
         "order_id",
         "route_id",
         "warehouse_id",
         F.when(delay.isNotNull(), F.when(delay > 0, 1.0).otherwise(0.0)).alias("label"),
-        (F.col("actual_delivery_date").isNull() & ~F.coalesce(finished, F.lit(False))).alias("is_open"),
+        (F.col("actual_delivery_date").isNull() & ~is_closed()).alias("is_open"),
         F.datediff("expected_delivery_date", "order_date").cast("double").alias("lead_days"),
         F.col("order_value").cast("double").alias("order_value"),
         F.month("order_date").cast("double").alias("order_month"),

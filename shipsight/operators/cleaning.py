@@ -413,7 +413,7 @@ SELECT 'shipments' AS table_name, (SELECT count(*) FROM shipments) AS rows_in,
 UNION ALL SELECT 'shipment_events', (SELECT count(*) FROM shipment_events), (SELECT count(*) FROM scans),
        (SELECT count(*) FROM scans WHERE checkpoint_time IS NOT NULL AND {_q.parse_timestamp('checkpoint_time')} IS NULL)
 UNION ALL SELECT 'routes', (SELECT count(*) FROM routes),
-       (SELECT count(DISTINCT route_id) FROM routes), 0
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM routes)), 0
 UNION ALL SELECT 'warehouses', (SELECT count(*) FROM warehouses), (SELECT count(*) FROM (SELECT DISTINCT * FROM warehouses)), 0
 UNION ALL SELECT 'delivery_agents', (SELECT count(*) FROM delivery_agents),
        (SELECT count(*) FROM (SELECT DISTINCT * FROM delivery_agents)), 0"""

@@ -14,7 +14,9 @@ from shipsight.functions.measures import count_where, delay_days, flag, is_late
 from shipsight.functions.rounding import exact_mean, percentage, rounded_ratio
 from shipsight.operators.entities import ORDERS_CTE, ROUTE_DIM_CTE, WAREHOUSES_CTE
 from shipsight.operators.ranking import rank_within
-from shipsight.operators.stats import order_stat_columns, order_stats
+from shipsight.operators.stats import STAT_COLUMNS, order_stat_columns, order_stats
+
+_LEVELS = {"region": "by_region", "warehouse_id": "by_warehouse", "month": "by_month"}
 
 
 def order_delay(orders: DataFrame) -> DataFrame:
@@ -155,6 +157,29 @@ def monthly_delay_trend(orders: DataFrame) -> DataFrame:
     ).orderBy(F.col("month").asc_nulls_first())
 
 
+def delay_subtotals(orders: DataFrame, route_dim: DataFrame) -> DataFrame:
+    """Delay at eight levels at once: by every combination of region, warehouse and month of the order date.
+
+    ``by_region``, ``by_warehouse`` and ``by_month`` say by what a row's level groups,
+    which tells a subtotal from orders that lack the value. Orders are summed per
+    route, warehouse and month before they meet the routes and are summed up.
+    """
+    stats = orders.withColumn("month", F.trunc("order_date", "month")).groupBy("route_id", "warehouse_id", "month")
+    regions = route_dim.select("route_id", F.col("start_location").alias("region"))
+    placed = stats.agg(*order_stat_columns()).join(regions, "route_id", "left")
+    levels = placed.cube("region", "warehouse_id", "month").agg(
+        *[(1 - F.grouping(c)).cast("int").alias(name) for c, name in _LEVELS.items()], *[F.sum(c).alias(c) for c in STAT_COLUMNS]
+    )
+    return levels.select(
+        *_LEVELS.values(),
+        *_LEVELS,
+        F.col("orders").alias("total_orders"),
+        F.col("late").alias("delayed_orders"),
+        rounded_ratio(F.col("delay_sum"), F.col("delay_n"), 2).alias("avg_delay_days"),
+        percentage(F.col("late"), F.col("orders")).alias("delayed_pct"),
+    )
+
+
 def route_delay_by_weekday(orders: DataFrame) -> DataFrame:
     """Per route and ISO weekday of the order date (1 = Monday .. 7 = Sunday): delay and late share.
 
@@ -289,3 +314,14 @@ ROUTE_DELAY_BY_WEEKDAY_SQL = _q.with_ctes(
        {_q.pct(_late, 'count(*)')} AS delayed_pct
 FROM od GROUP BY 1, 2""",
 )
+
+DELAY_SUBTOTALS_SQL = _q.with_ctes(
+    ORDERS_CTE,
+    ROUTE_DIM_CTE,
+    """placed AS (SELECT r.start_location AS region, warehouse_id, CAST(date_trunc('month', order_date) AS DATE) AS month, delay_days
+  FROM od LEFT JOIN route_dim r ON r.route_id = od.route_id)""",
+    body=f"""SELECT CAST(1 - grouping(region) AS INTEGER) AS by_region, CAST(1 - grouping(warehouse_id) AS INTEGER) AS by_warehouse,
+       CAST(1 - grouping(month) AS INTEGER) AS by_month, region, warehouse_id, month, count(*) AS total_orders,
+       {_q.late()} AS delayed_orders, {_q.mean('delay_days', 2)} AS avg_delay_days, {_q.pct(_q.late(), 'count(*)')} AS delayed_pct
+FROM placed GROUP BY CUBE (region, warehouse_id, month)""",
+)

@@ -8,13 +8,15 @@ before the shuffle, and joins to orders happen after that reduction.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipsight.functions import sql_text as _q
+from shipsight.functions.measures import is_closed
 from shipsight.functions.parsing import parse_timestamp_column
 from shipsight.functions.rounding import percentage, rounded_ratio
-from shipsight.functions.text import normalize_label, normalize_status, reason_or_null, trim_lower
+from shipsight.functions.text import normalize_label, reason_or_null, trim_lower
+from shipsight.operators.asof import latest_before
 from shipsight.operators.entities import ORDERS_CTE, SCANS_CTE
 from shipsight.operators.stats import scan_stats
 
@@ -133,8 +135,7 @@ def overdue_orders(orders: DataFrame, scans: DataFrame, arrivals: DataFrame) ->
     delivered nor given up; a NULL status is open.
     """
     today = arrivals.agg(F.max("ingested_at").cast("date").alias("_today"))
-    closed = normalize_status(F.col("status")).isin("delivered", "returned", "cancelled", "rto initiated")
-    waiting = orders.where(F.col("actual_delivery_date").isNull() & ~F.coalesce(closed, F.lit(False)))
+    waiting = orders.where(F.col("actual_delivery_date").isNull() & ~is_closed())
     late = waiting.crossJoin(F.broadcast(today)).where(F.col("expected_delivery_date") < F.col("_today"))
     seen = last_checkpoint(scans).select(
         "order_id", F.col("checkpoint").alias("last_checkpoint"), F.col("checkpoint_time").alias("last_scan_at")
@@ -151,11 +152,12 @@ def overdue_orders(orders: DataFrame, scans: DataFrame, arrivals: DataFrame) ->
     ).orderBy(F.col("days_overdue").desc(), "order_id")
 
 
-def _scan_dwells(events: DataFrame) -> DataFrame:
-    """(checkpoint, dwell): seconds from every distinct scan to its order's next one, NULL for the last.
+def followed_scans(events: DataFrame) -> DataFrame:
+    """(order_id, checkpoint, at, next_at): every distinct scan with the time of its order's next one, NULL for the last.
 
-    One order can hold a tenth of all scans, so scans are followed within each
-    hour of an order, and only one row per order and hour is followed further.
+    Times are seconds since 1970. One order can hold a tenth of all scans, so scans
+    are followed within each hour of an order, and only one row per order and hour
+    is followed further.
     """
     at = parse_timestamp_column(events, "checkpoint_time")
     clock = F.hour("time") * 3600 + F.minute("time") * 60 + F.second("time")
@@ -167,13 +169,13 @@ def _scan_dwells(events: DataFrame) -> DataFrame:
         .withColumn("hour", F.floor(F.col("at") / 3600))
     )
     in_hour = Window.partitionBy("order_id", "hour").orderBy("at", "checkpoint")
-    within = scans.withColumn("dwell", F.lead("at").over(in_hour) - F.col("at")).where("dwell is not null")
+    within = scans.withColumn("next_at", F.lead("at").over(in_hour)).where("next_at is not null")
     hours = scans.groupBy("order_id", "hour").agg(
         F.min("at").alias("first"), F.max(F.struct("at", "checkpoint")).alias("last")
     )
     next_hour = F.lead("first").over(Window.partitionBy("order_id").orderBy("hour"))
-    across = hours.select(F.col("last.checkpoint").alias("checkpoint"), (next_hour - F.col("last.at")).alias("dwell"))
-    return within.select("checkpoint", "dwell").unionByName(across)
+    across = hours.select("order_id", "last.checkpoint", "last.at", next_hour.alias("next_at"))
+    return within.select(*across.columns).unionByName(across)
 
 
 def checkpoint_dwell_times(events: DataFrame) -> DataFrame:
@@ -183,7 +185,8 @@ def checkpoint_dwell_times(events: DataFrame) -> DataFrame:
     wait that 90% of them do not exceed, in minutes. The quantile is exact: it is
     read from counts per distinct wait.
     """
-    waits = _scan_dwells(events).groupBy("checkpoint", "dwell").agg(F.count(F.lit(1)).alias("n"))
+    dwells = followed_scans(events).select("checkpoint", (F.col("next_at") - F.col("at")).alias("dwell"))
+    waits = dwells.groupBy("checkpoint", "dwell").agg(F.count(F.lit(1)).alias("n"))
     known = F.when(F.col("dwell").isNotNull(), F.col("n")).otherwise(0)
     here = Window.partitionBy("checkpoint")
     reached = F.sum(known).over(here.orderBy(F.col("dwell").asc_nulls_last()))
@@ -203,6 +206,57 @@ def checkpoint_dwell_times(events: DataFrame) -> DataFrame:
     ).orderBy(F.col("p90_dwell_min").desc_nulls_last(), "checkpoint")
 
 
+def parcels_on_hand(events: DataFrame, orders: DataFrame) -> DataFrame:
+    """Parcels at each checkpoint, for every hour in which one arrived or left.
+
+    A parcel lies at a checkpoint from its scan there to its next scan. After the last
+    one it stays until the day of its delivery is over, or for good without one; if
+    that day has passed, it leaves at once. Stages that start with "delivered" hold none.
+    Arrivals and departures are counted per hour before they are added up, so a
+    checkpoint brings one row an hour to the running total.
+    """
+    delivered = F.unix_date("actual_delivery_date").cast("long")
+    gone = orders.where(delivered.isNotNull()).select("order_id", ((delivered + 1) * 86400).alias("day_over"))
+    scans = followed_scans(events)
+    last = scans.where("next_at is null").join(gone, "order_id", "left")
+    last = last.withColumn("next_at", F.when(F.col("day_over").isNotNull(), F.greatest("day_over", "at"))).drop("day_over")
+    stays = scans.where("next_at is not null").unionByName(last).where(~F.startswith("checkpoint", F.lit("delivered")))
+
+    def moves(time: str, arrivals: int) -> Column:
+        hour = F.floor(F.col(time) / 3600).alias("hour")
+        return F.struct(hour, F.lit(arrivals).alias("arrivals"), F.lit(1 - arrivals).alias("departures"))
+
+    counted = stays.select("checkpoint", F.inline(F.array(moves("at", 1), moves("next_at", 0)))).where("hour is not null")
+    counted = counted.groupBy("checkpoint", "hour").agg(*[F.sum(c).alias(c) for c in ("arrivals", "departures")])
+    so_far = Window.partitionBy("checkpoint").orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return counted.select(
+        "checkpoint",
+        F.timestamp_add("HOUR", F.col("hour"), epoch).alias("hour_start"),
+        "arrivals",
+        "departures",
+        F.sum(F.col("arrivals") - F.col("departures")).over(so_far).alias("on_hand"),
+    )
+
+
+def agent_scan_delays(scans: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Scans and their delays per agent who held the order when it was scanned.
+
+    Scans of an order that nobody had taken over yet, or that went to an unnamed agent,
+    have a row with a NULL agent_id. Scans without a time are left out.
+    """
+    timed = scans.where("checkpoint_time is not null").select(
+        "order_id", F.col("checkpoint_time").alias("time"), F.greatest("delay_minutes", F.lit(0)).cast("long").alias("minutes")
+    )
+    held = latest_before(timed, assignments.withColumnRenamed("assigned_at", "time"), "order_id", "time", "agent_id")
+    counted = held.groupBy("agent_id").agg(
+        F.count("*").alias("scans"),
+        F.count_if(F.col("minutes") > 0).alias("delayed_scans"),
+        F.sum("minutes").alias("delay_minutes"),
+    )
+    return counted.withColumn("delayed_pct", percentage(F.col("delayed_scans"), F.col("scans")))
+
+
 # Reference SQL (DuckDB over the raw tables) stating what each report returns.
 
 _LAST = """last_scan AS (
@@ -284,3 +338,28 @@ CHECKPOINT_DWELL_TIMES_SQL = _q.with_ctes(
        {_q.ratio('min(s) FILTER (WHERE 10 * place >= 9 * n)', '60', 2)} AS p90_dwell_min
 FROM ranked GROUP BY checkpoint ORDER BY p90_dwell_min DESC NULLS LAST""",
 )
+
+PARCELS_ON_HAND_SQL = _q.with_ctes(
+    ORDERS_CTE,
+    f"""timed AS (SELECT DISTINCT order_id, lower(trim(checkpoint)) AS checkpoint,
+  {_q.parse_timestamp('checkpoint_time')} AS t FROM shipment_events)""",
+    """followed AS (SELECT *, lead(t) OVER (PARTITION BY order_id ORDER BY t, checkpoint) AS next_t FROM timed WHERE t IS NOT NULL)""",
+    """stays AS (SELECT f.checkpoint, t, CASE WHEN next_t IS NOT NULL THEN next_t
+    WHEN actual_delivery_date IS NOT NULL THEN greatest(t, CAST(actual_delivery_date + 1 AS TIMESTAMP)) END AS gone
+  FROM followed f LEFT JOIN orders o ON o.order_id = f.order_id WHERE NOT starts_with(f.checkpoint, 'delivered'))""",
+    """moves AS (SELECT checkpoint, date_trunc('hour', t) AS hour_start, 1 AS a, 0 AS d FROM stays UNION ALL
+  SELECT checkpoint, date_trunc('hour', gone), 0, 1 FROM stays WHERE gone IS NOT NULL)""",
+    body="""SELECT checkpoint, hour_start, CAST(sum(a) AS BIGINT) AS arrivals, CAST(sum(d) AS BIGINT) AS departures,
+       CAST(sum(sum(a) - sum(d)) OVER (PARTITION BY checkpoint ORDER BY hour_start) AS BIGINT) AS on_hand
+FROM moves GROUP BY checkpoint, hour_start""",
+)
+
+AGENT_SCAN_DELAYS_SQL = _q.with_ctes(
+    SCANS_CTE,
+    "handovers AS (SELECT DISTINCT order_id, agent_id, assigned_at FROM order_assignments)",
+    body=f"""SELECT agent_id, count(*) AS scans, count_if(coalesce(delay_minutes > 0, false)) AS delayed_scans,
+       CAST(coalesce(sum(delay_minutes) FILTER (WHERE delay_minutes > 0), 0) AS BIGINT) AS delay_minutes,
+       {_q.pct('count_if(coalesce(delay_minutes > 0, false))', 'count(*)')} AS delayed_pct
+FROM (SELECT * FROM scans WHERE checkpoint_time IS NOT NULL) s
+ASOF LEFT JOIN handovers h ON s.order_id = h.order_id AND s.checkpoint_time >= h.assigned_at GROUP BY agent_id""",
+)

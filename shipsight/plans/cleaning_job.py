@@ -20,12 +20,16 @@ from shipsight.sources.storage import save_snapshot, save_snapshots
 
 @dataclass(frozen=True)
 class CleanedTables:
-    """Cleaned tables read back from ``folder`` (one sub-folder each)."""
+    """Cleaned tables read back from ``folder`` (one sub-folder each).
+
+    ``routes`` keeps each distinct survey reading; ``route_table`` has one row per route, for reports.
+    """
 
     folder: str
     orders: DataFrame
     scans: DataFrame
     routes: DataFrame
+    route_table: DataFrame
     warehouses: DataFrame
     agents: DataFrame
     shipment_quarantine: DataFrame
@@ -93,7 +97,8 @@ def clean_all(raw: dict[str, DataFrame], folder: str) -> CleanedTables:
         {
             "latest_versions": (lambda: latest_versions(shipments), os.path.join(folder, "latest_versions")),
             "distinct_scans": (lambda: cleaning.raw_scans(events), os.path.join(folder, "distinct_scans")),
-            "routes": (lambda: route_dimension(raw["routes"]), os.path.join(folder, "routes")),
+            "routes": (lambda: cleaning.clean_routes(raw["routes"]), os.path.join(folder, "routes")),
+            "route_table": (lambda: route_dimension(raw["routes"]), os.path.join(folder, "route_table")),
             "warehouses": (lambda: raw["warehouses"].distinct(), os.path.join(folder, "warehouses")),
             "agents": (lambda: raw["delivery_agents"].distinct(), os.path.join(folder, "agents")),
         }
@@ -106,6 +111,7 @@ def clean_all(raw: dict[str, DataFrame], folder: str) -> CleanedTables:
         out["orders"],
         out["tracking"],
         out["routes"],
+        out["route_table"],
         out["warehouses"],
         out["agents"],
         out["orders_quarantine"],
@@ -114,10 +120,7 @@ def clean_all(raw: dict[str, DataFrame], folder: str) -> CleanedTables:
 
 
 def cleaning_report(raw: dict[str, DataFrame], cleaned: CleanedTables) -> DataFrame:
-    """Rows in, rows out and quarantined rows per raw table.
-
-    The cleaned routes table has one row per route id.
-    """
+    """Rows in, rows out and quarantined rows per raw table."""
     spark: SparkSession = cleaned.orders.sparkSession
 
     def count(df: DataFrame, alias: str) -> DataFrame:

@@ -16,14 +16,19 @@ from pyspark.sql import functions as F
 
 from shipsight.operators import (
     agents,
+    change_points,
     cleaning,
+    delay_summaries,
     delays,
     drivers,
     forecast,
+    history,
     kpis,
     pathways,
+    promises,
     quality,
     routes,
+    survival,
     tracking,
     warehouses,
 )
@@ -39,7 +44,8 @@ from shipsight.operators import alerts
 from shipsight.plans import cleaning_job, report_job
 from shipsight.schemas import SHIPMENT_EVENTS, SHIPMENTS
 from shipsight.session import ship_package
-from shipsight.streaming import jobs as streaming
+from shipsight.streaming import jobs as streaming, stuck
+from shipsight.streaming.replay import replay
 from shipsight.sources.storage import new_run_dir, save_snapshot as write_snapshot, shared_dir
 from shipsight.sources.tables import RawTables, table_row_counts
 
@@ -242,6 +248,14 @@ def route_delay_by_weekday(spark, base):
     return delays.route_delay_by_weekday(_orders(spark, base))
 
 
+def delay_subtotals(spark, base):
+    return delays.delay_subtotals(_orders(spark, base), _route_dim(spark, base))
+
+
+def route_delay_changes(spark, base):
+    return change_points.route_delay_changes(_orders(spark, base))
+
+
 def approx_route_delay_quantiles(spark, base):
     return delays.approx_route_delay_quantiles(_orders(spark, base))
 
@@ -405,6 +419,43 @@ def checkpoint_dwell_times(spark, base):
     return tracking.checkpoint_dwell_times(_raw(spark, base).shipment_events)
 
 
+def parcels_on_hand(spark, base):
+    return tracking.parcels_on_hand(_raw(spark, base).shipment_events, _orders(spark, base))
+
+
+def agent_scan_delays(spark, base):
+    return tracking.agent_scan_delays(_scans(spark, base), _raw(spark, base).order_assignments)
+
+
+def rolling_scan_delay_quantiles(spark, base):
+    """Write the daily summaries and read the quantiles of every 28 days from them."""
+    summaries = delay_summaries.daily_delay_summaries(_scans(spark, base))
+    return delay_summaries.rolling_scan_delay_quantiles(write_snapshot(summaries, new_run_dir(spark, "delay_summaries")))
+
+
+def order_history(spark, base):
+    """Write the history table and return it read back."""
+    raw, folder = _raw(spark, base), new_run_dir(spark, "order_history")
+    history.write_order_history(history.order_history(raw.shipments, raw.order_assignments, raw.shipment_events), folder)
+    return history.read_order_history(spark, folder)
+
+
+def open_order_delivery_odds(spark, base):
+    return survival.open_order_delivery_odds(_orders(spark, base, "status"))
+
+
+def delivery_promise_days(spark, base):
+    return promises.delivery_promise_days(_orders(spark, base, "status"))
+
+
+def on_time_target_plan(spark, base):
+    return promises.on_time_target_plan(_orders(spark, base, "status"))
+
+
+def on_time_revisions(spark, base):
+    return promises.on_time_revisions(_raw(spark, base).shipments)
+
+
 def alternative_pathways(spark, base):
     shared_dir(spark)
     return pathways.alternative_pathways(_raw(spark, base).routes)
@@ -450,8 +501,9 @@ def kpi_targets(spark, base):
     )
 
 
-# Streaming jobs: the feed is read as a stream from the data folder, processed to
-# the end of what is available, and the resulting table read back.
+# Streaming jobs: the feed is read as a stream, processed to the end of what is
+# available, and the resulting table read back. Jobs that depend on what was known
+# when replay the stored feed in arrival order; the others take its files as they are.
 
 
 def _stream_folders(spark: SparkSession, job: str) -> streaming.StreamFolders:
@@ -481,7 +533,8 @@ def incremental_kpi_refresh(spark, base):
 
 def late_delivery_alerts_stream(spark, base):
     folders = _stream_folders(spark, "late_delivery_alerts_stream")
-    streaming.alert_late_deliveries(_shipment_feed(spark, base), folders)
+    feeds = {"shipments": _raw(spark, base).shipments}
+    replay(feeds, folders.table("arrivals"), lambda new: streaming.alert_late_deliveries(new["shipments"], folders))
     return streaming.read_alerts(spark, folders)
 
 
@@ -499,10 +552,22 @@ def live_last_checkpoint(spark, base):
 
 def hourly_delay_reasons_stream(spark, base):
     folders = _stream_folders(spark, "hourly_delay_reasons_stream")
-    streaming.count_hourly_reasons(_scan_feed(spark, base), folders)
+    feeds = {"scans": _raw(spark, base).shipment_events}
+    replay(feeds, folders.table("arrivals"), lambda new: streaming.count_hourly_reasons(new["scans"], folders))
     return streaming.read_hourly_reasons(spark, folders)
 
 
+def stuck_parcel_alerts_stream(spark, base):
+    folders = _stream_folders(spark, "stuck_parcel_alerts_stream")
+    raw = _raw(spark, base)
+    feeds = {
+        "shipments": raw.shipments.select("order_id", "status", "ingested_at"),
+        "scans": raw.shipment_events.select("order_id", "checkpoint", "ingested_at"),
+    }
+    replay(feeds, folders.table("arrivals"), lambda new: stuck.alert_stuck_parcels(new["shipments"], new["scans"], folders))
+    return stuck.read_stuck_alerts(spark, folders)
+
+
 # End-to-end jobs
 
 

@@ -124,7 +124,7 @@ def delivery_report_job(raw: dict[str, DataFrame], folder: str) -> DataFrame:
     order_keys = cleaned.orders.select("order_id")
     reports = _reports(
         cleaned.orders,
-        cleaned.routes,
+        cleaned.route_table,
         raw["routes"],
         cleaned.warehouses,
         cleaned.agents,
