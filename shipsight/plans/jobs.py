@@ -24,6 +24,7 @@ from shipsight.operators import (
     forecast,
     history,
     kpis,
+    paths,
     pathways,
     promises,
     quality,
@@ -456,6 +457,11 @@ def on_time_revisions(spark, base):
     return promises.on_time_revisions(_raw(spark, base).shipments)
 
 
+def checkpoint_path_departures(spark, base):
+    shared_dir(spark)
+    return paths.checkpoint_path_departures(_raw(spark, base).shipment_events)
+
+
 def alternative_pathways(spark, base):
     shared_dir(spark)
     return pathways.alternative_pathways(_raw(spark, base).routes)
