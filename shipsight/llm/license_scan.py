@@ -40,6 +40,25 @@ SENTENCES = {
     "mit-notice": "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
     "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
     "all-rights-reserved": "all rights reserved",
+    "mit-title": "mit license",
+    "mit-full-title": "the mit license",
+    "mit-named-title": "the mit license mit",
+    "isc-title": "isc license",
+    "bsd-2-title": "bsd 2 clause license",
+    "bsd-3-title": "bsd 3 clause license",
+    "mpl-2-title": "mozilla public license version 2 0",
+    "cc0-title": "cc0 1 0 universal",
+    "cc-by-4-title": "attribution 4 0 international",
+    "cc-by-sa-4-title": "attribution sharealike 4 0 international",
+    "apache-title": "apache license",
+    "apache-2-date": "version 2 0 january 2004",
+    "gpl-title": "gnu general public license",
+    "lgpl-title": "gnu lesser general public license",
+    "agpl-title": "gnu affero general public license",
+    "gpl-2-date": "version 2 june 1991",
+    "lgpl-2.1-date": "version 2 1 february 1999",
+    "gpl-3-date": "version 3 29 june 2007",
+    "agpl-3-date": "version 3 19 november 2007",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
@@ -48,6 +67,22 @@ SENTENCES = {
 
 #: SPDX identifier and the sentences, in order, that establish the licence.
 RULES = [
+    ("MIT", ["mit-title"]),
+    ("MIT", ["mit-full-title"]),
+    ("MIT", ["mit-named-title"]),
+    ("ISC", ["isc-title"]),
+    ("BSD-2-Clause", ["bsd-2-title"]),
+    ("BSD-3-Clause", ["bsd-3-title"]),
+    ("MPL-2.0", ["mpl-2-title"]),
+    ("CC0-1.0", ["cc0-title"]),
+    ("CC-BY-4.0", ["cc-by-4-title"]),
+    ("CC-BY-SA-4.0", ["cc-by-sa-4-title"]),
+    ("Apache-2.0", ["apache-title", "apache-2-date"]),
+    ("GPL-2.0-only", ["gpl-title", "gpl-2-date"]),
+    ("GPL-3.0-only", ["gpl-title", "gpl-3-date"]),
+    ("LGPL-2.1-only", ["lgpl-title", "lgpl-2.1-date"]),
+    ("LGPL-3.0-only", ["lgpl-title", "gpl-3-date"]),
+    ("AGPL-3.0-only", ["agpl-title", "agpl-3-date"]),
     ("MIT", ["mit-grant", "mit-notice"]),
     ("ISC", ["isc-grant"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
@@ -68,10 +103,12 @@ _PLAIN = [
     (r"\b(share|non|no) (?=alike|commercial|derivatives)", "$1"),
     (r" +", " "),
 ]
-_TAG = r"SPDX-License-Identifier:[ \t]*((?:\(*[A-Za-z0-9][\w.+-]*\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+(?=[(\w]))?)+)"
+_TAG = r"SPDX-License-Identifier:[ \t]*((?:\(*[A-Za-z0-9][\w.+-]*\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+(?=[(\w]))?)++)"
+#: A field such as "License: MIT" or license = "Apache-2.0".
+_FIELD = r"""(?im)^[ \t"']*licen[cs]e["']?[ \t]*[:=][ \t]*["']?([^"'\n;,]{2,80})"""
 
 #: Comment marks before a line's text.
-_COMMENT = r"(?m)^[ \t]*(?:(?:/\*+|\*+/?|//+|#+|--+|;+|%+|<!--)[ \t]*)+"
+_COMMENT = r"(?m)^[ \t]*(?:(?:/\*+|\*+/?|//+|#+|--+|;+|%+|<!--)[ \t]*)++"
 #: A line break before a small letter, or a later word of a licence's name, only wraps a sentence.
 _WRAP = r"[ \t]*\n[ \t]*(?=[a-z(\"]|(?:License|Public|General|Foundation|Software)\b(?!:))"
 #: A sentence ends at a mark before a blank, or at the end of a line. "v. 2.0", "; you may" and "; either" go on within a licence header.
@@ -82,9 +119,9 @@ def _normalised(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
 
 
-def _named(statement: Column) -> Column:
-    """Identifiers "names:..." of the licences that a normalised statement names."""
-    plain = F.regexp_extract(statement, _STATEMENT, 1)
+def _named(words: Column) -> Column:
+    """Identifiers "names:..." of the licences that normalised words name."""
+    plain = words
     for pattern, new in _PLAIN:
         plain = F.regexp_replace(plain, pattern, new)
     names = F.create_map(*[F.lit(x) for name, code in NAMES.items() for x in (name, f"names:{code}")])
@@ -101,18 +138,18 @@ def _tagged(text: Column) -> Column:
 
 
 def sentence_identifiers(text: Column, sentences: Mapping[str, str]) -> Column:
-    """Identifiers of the known sentences and named licences in a text, in order, then those of its tags."""
+    """Identifiers of the known sentences and named licences in a text, in order, then those of its tags and fields."""
     known = F.create_map(*[F.lit(x) for name, words in sentences.items() for x in (words, name)])
     text = F.coalesce(text, F.lit(""))
     # List marks such as "3." or "(b)" may stand before a sentence.
     pieces = F.split(F.regexp_replace(F.regexp_replace(text, _COMMENT, ""), _WRAP, " "), _END)
-    longest = max(map(len, sentences.values())) * 2
-    likely = F.filter(pieces, lambda s: F.length(s).between(min(16, *map(len, sentences.values())), longest))
+    likely = F.filter(pieces, lambda s: F.length(s) >= min(16, *map(len, sentences.values())))
     found = F.transform(
         F.transform(likely, _normalised),
-        lambda s: F.when(s.rlike(_STATEMENT), _named(s)).otherwise(F.array(F.try_element_at(known, s))),
+        lambda s: F.when(s.rlike(_STATEMENT), _named(F.regexp_extract(s, _STATEMENT, 1))).otherwise(F.array(F.try_element_at(known, s))),
     )
-    return F.concat(F.array_compact(F.flatten(found)), _tagged(text))
+    fields = F.transform(F.regexp_extract_all(text, F.lit(_FIELD), F.lit(1)), lambda value: _named(_normalised(value)))
+    return F.concat(F.array_compact(F.flatten(found)), _tagged(text), F.array_compact(F.flatten(fields)))
 
 
 def scan_licenses(
