@@ -9,7 +9,6 @@ error rather than a column of NULLs.
 from __future__ import annotations
 
 import os
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,20 +45,37 @@ def check_schema(stored: T.StructType, declared: T.StructType, name: str) -> Non
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+#: Files whose columns were found right in this process; a table that is loaded again only has its new files checked.
+_CHECKED: set[tuple[str, str]] = set()
+
+
+def _stored_columns(spark: SparkSession, files: list[str]) -> dict[str, str]:
+    """One file for each schema that the Parquet footers hold; footers are read many at a time."""
+    jvm = spark.sparkContext._jvm
+    path, address = jvm.org.apache.hadoop.fs.Path, jvm.java.net.URI  # looked up once: every name is a call to the JVM
+    settings = jvm.org.apache.hadoop.conf.Configuration(spark.sparkContext._jsc.hadoopConfiguration())
+    settings.setInt("parquet.metadata.read.parallelism", 64)
+    store = path(address(files[0])).getFileSystem(settings)
+    found = jvm.java.util.ArrayList()
+    for file in files:
+        found.add(store.getFileStatus(path(address(file))))
+    footers = jvm.org.apache.parquet.hadoop.ParquetFileReader.readAllFootersInParallel(settings, found, True)
+    return {f.getParquetMetadata().getFileMetaData().getSchema().toString(): f.getFile().toString() for f in footers}
+
+
 def check_files(spark: SparkSession, files: list[str], declared: T.StructType, name: str) -> None:
     """``check_schema`` for every file of a table.
 
     Spark takes a table's schema from one file and reads columns that another
-    file lacks as NULLs. Only footers are read, several at a time.
+    file lacks as NULLs. Of files with the same schema in their footers one is compared
+    with the declaration.
     """
-    if len(files) < 2:
+    new = [file for file in files if (name, file) not in _CHECKED]
+    if len(files) < 2 or not new:
         return
-
-    def check(file: str) -> None:
+    for file in _stored_columns(spark, new).values():
         check_schema(spark.read.parquet(file).schema, declared, f"{name}: {os.path.basename(file)}")
-
-    with ThreadPoolExecutor(max_workers=16) as pool:
-        list(pool.map(check, files))
+    _CHECKED.update((name, file) for file in new)
 
 
 def table_path(base: str, name: str) -> str:
