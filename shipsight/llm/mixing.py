@@ -142,9 +142,10 @@ def apply_mix(docs: DataFrame, **options) -> DataFrame:
     columns stay.
     """
     copies = F.when(F.col("size") == 0, F.lit(1)).otherwise(F.round(F.col("taken") / F.col("size"))).cast("int")
-    chosen = mix_sources(docs, **options).groupBy("doc_id").agg(F.max(copies).alias("_copies")).where("_copies > 0")
-    chosen = chosen.withColumnRenamed("doc_id", "_mixed_id")
-    columns = [docs[c] for c in docs.columns]
-    return docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["_mixed_id"])).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))
-    ).select(*columns)
+    name = "_copies"
+    while name in docs.columns:
+        name += "_"
+    chosen = mix_sources(docs, **options).groupBy(F.col("doc_id").alias("_mixed_id")).agg(F.max(copies).alias(name))
+    chosen = chosen.where(F.col(name) > 0)
+    repeated = docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["_mixed_id"]))
+    return repeated.select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), F.col(name))).alias(name)).drop(name)

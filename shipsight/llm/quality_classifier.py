@@ -139,7 +139,7 @@ def classify_quality(docs: DataFrame, training_documents: int = 4000, least_scor
     Returns one row per input row: doc_id, weak_score (from the votes alone),
     score (mean of that and the trained scorer's probability), kept. The votes are counted over all
     documents; the scorer learns from about ``training_documents`` of them, drawn
-    by a hash of their ids. NULL text counts as empty; texts of under three bytes
+    by a hash of their ids, or of the text where there is none. NULL text counts as empty; texts of under three bytes
     get the corpus-wide score. Rows that share a doc_id are judged by their own
     texts. An empty table gives an empty result; other columns are ignored.
     """
@@ -166,7 +166,8 @@ def classify_quality(docs: DataFrame, training_documents: int = 4000, least_scor
         codes = heuristic_votes(texts) @ 3 ** np.arange(_HEURISTICS)
         yield pa.RecordBatch.from_arrays([pa.array([fit_scorer(texts, believed[codes])])], ["weights"])
 
-    drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(total)) < training_documents).orderBy("doc_id", "text")
+    draw = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    drawn = docs.where(F.pmod(draw, F.lit(total)) < training_documents).orderBy("doc_id", "text")
     weights = np.array(drawn.coalesce(1).mapInArrow(train, "weights array<double>").first()[0])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
