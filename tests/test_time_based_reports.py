@@ -13,7 +13,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shipsight.operators import change_points, delay_summaries, delays, history, survival, tracking
+from reference import bag_difference, duckdb_result
+from shipsight.operators import change_points, delay_summaries, delays, history, paths, survival, tracking
 from shipsight.operators.asof import latest_before
 from shipsight.operators.entities import current_orders, distinct_scans, route_dimension
 from shipsight.plans import cleaning_job
@@ -198,3 +199,16 @@ def test_every_distinct_reading_of_a_route_is_kept(spark, scratch):
     report = {r.table_name: tuple(r)[1:] for r in cleaning_job.cleaning_report(raw, cleaned).collect()}
     assert report["routes"] == (3, 2, 0) and report["shipments"] == (0, 0, 0)
     assert cleaned.route_table.count() == 1
+
+
+def test_long_paths_are_followed_in_rounds(spark, sf001, monkeypatch):
+    monkeypatch.setattr(paths, "_STAGES_PER_ROUND", 2)
+    found = paths.checkpoint_path_departures(RawTables(spark, sf001).shipment_events).collect()
+    assert found and not bag_difference(found, duckdb_result(paths.CHECKPOINT_PATH_DEPARTURES_SQL, sf001)[1])
+
+
+def test_first_rare_stage_is_reported(spark):
+    usual = [scan(i, place, f"2024-01-0{day} 08:00:00") for i in range(60) for day, place in enumerate(["Hub - A", "HUB - B", "Gate - C"], 1)]
+    lost = [scan(99, "Hub - A", "2024-01-01 08:00:00"), scan(99, "Yard", "2024-01-02 08:00:00"), scan(99, "Pier", "2024-01-02 08:00:00")]
+    found = paths.checkpoint_path_departures(spark.createDataFrame(usual + lost, SHIPMENT_EVENTS)).collect()
+    assert [tuple(r) for r in found] == [(99, 2, "hub", "pier", 1.64, "gate")]
