@@ -2,113 +2,176 @@
 
 Every line becomes an identifier, and a document a sequence of them. Positions
 are named by the line that starts there, then by the next 2, 4, 8, ... lines: a name
-of twice the length joins two names. Positions with equal names at some length
-form an interval of the corpus's suffix array whose common prefix is at least that
-long, so only positions that still share a name go on to the next round. The
-intervals show where a run of lines repeats; the first copy stays and later ones
-are deleted.
+of twice the length joins two names. Positions with equal names form an interval of
+the corpus's suffix array whose common prefix is at least that long, so only
+positions that still share a name go on to the next round.
+
+A run counts as repeated from a number of words on. Whether a common prefix
+reaches it is decided exactly: the shortest spans of lines with that many words are
+named by two names that overlap, and a span is a copy when the same span starts
+anywhere before it. All copied spans together cover just the lines of all maximal
+repeated runs that are long enough, so doubling ends at the length of a span.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shipsight.llm.common import WORD, count_words, join_groups, stored
+from shipsight.llm.common import count_words, join_groups, let, stored
+
+
+def _digest(*parts: Column) -> Column:
+    """128 bits that stand for a line or for joined names."""
+    return F.unhex(F.md5(F.concat(*parts)))
 
 
-def _repeated(positions: DataFrame) -> DataFrame:
-    """Positions whose name occurs elsewhere, with ``later`` where an earlier position has it too."""
+def _repeated(starts: DataFrame) -> DataFrame:
+    """Rows whose name occurs elsewhere, with ``later`` where it also starts at an earlier position."""
     place = F.struct("doc_id", "row", "pos")
-    groups = (
-        positions.groupBy("name").agg(F.count("*").alias("copies"), F.min(place).alias("first")).where("copies > 1")
-    )
-    found = join_groups(positions, groups, "name", "row").where("copies is not null")
+    groups = starts.groupBy("name").agg(F.count("*").alias("copies"), F.min(place).alias("first")).where("copies > 1")
+    found = join_groups(starts, groups, "name", "row").where("copies is not null")
     later = (F.col("first.row") != F.col("row")) | (F.col("first.pos") != F.col("pos"))
-    return found.select("doc_id", "row", "pos", "name", later.alias("later"))
+    return found.select(*starts.columns, later.alias("later"))
+
 
+def _reach(words: Column, least_words: int) -> Column:
+    """How many of these lines it takes to have ``least_words`` words, and their words."""
+    none = F.struct(F.lit(0).alias("lines"), F.lit(0).cast("long").alias("words"))
+    return F.aggregate(
+        words, none,
+        lambda sum, w: F.when(sum["words"] >= least_words, sum).otherwise(
+            F.struct((sum["lines"] + 1).alias("lines"), (sum["words"] + w).alias("words"))
+        ),
+    )
 
-def repeated_runs(lines: DataFrame, many_documents: int = 10) -> DataFrame:
-    """Maximal runs of lines that occurred before.
+
+def _spans(lines: Column, least_words: int) -> Column:
+    """``lines``, each with the shortest spans of ``least_words`` words that start or end there.
+
+    A span has no line to spare at one of its ends. Single lines are left out.
+    """
+
+    def span(first: Column, count: Column) -> Column:
+        return F.struct(
+            first.cast("int").alias("pos"), count.cast("int").alias("length"),
+            F.get(lines, first)["line_no"].alias("first_line"), F.get(lines, first + count - 1)["line_no"].alias("last_line"),
+        )
+
+    def around(words: Column, i: Column) -> Column:
+        before = F.reverse(F.slice(words, F.greatest(i + 2 - least_words, F.lit(1)), F.least(i + 1, F.lit(least_words))))
+        ahead = let(
+            _reach(F.slice(words, i + 1, F.lit(least_words)), least_words),
+            lambda r: F.when(r["words"] >= least_words, span(i, r["lines"])),
+        )
+        # A span that needs its last line is already listed where it starts.
+        behind = let(
+            _reach(before, least_words),
+            lambda r: F.when(r["words"] - F.get(words, i) >= least_words, span(i + 1 - r["lines"], r["lines"])),
+        )
+        return F.array_compact(F.array(ahead, behind))
+
+    return let(
+        F.transform(lines, lambda x: x["words"]),
+        lambda words: F.transform(
+            lines, lambda x, i: x.withField("spans", F.when(x["words"] < least_words, around(words, i)))
+        ),
+    )
+
+
+def copied_spans(lines: DataFrame, least_words: int, many_documents: int) -> DataFrame:
+    """Spans of lines that occurred before: row, pos, end, first_line, last_line.
 
     ``lines`` has doc_id, row (one per document), pos (from 0 without gaps), line_no,
-    name, words, has_letters. Returns row, first_line, last_line, lines, words,
-    longest_copy: a lower bound, by powers of two, on the lines copied verbatim
-    from one place, and common_lines: line_no and words of those lines with
-    letters that at least ``many_documents`` documents hold.
+    name, words, has_letters and spans. Spans of at least ``least_words`` words are
+    copies when they start anywhere earlier; single shorter lines with letters
+    when at least ``many_documents`` documents hold them.
     """
-    level = stored(_repeated(lines), "line_runs")
+    level = stored(_repeated(lines.drop("spans")), "line_runs")
     common = level.groupBy("name").agg(F.count_distinct("row").alias("documents")).where(F.col("documents") >= many_documents)
-    copied = join_groups(level.where("later"), common, "name", "row").select(
-        "row", "pos", F.lit(1).alias("depth"), F.col("documents").isNotNull().alias("common")
+    single = join_groups(level.where("later"), common, "name", "row").where(
+        (F.col("words") >= least_words) | (F.col("documents").isNotNull() & F.col("has_letters"))
     )
-    depth = 1
-    while True:
-        ahead = level.select("row", (F.col("pos") - depth).alias("pos"), F.col("name").alias("next"))
-        longer = level.join(ahead, ["row", "pos"]).withColumn("name", F.xxhash64("name", "next"))
-        level = stored(_repeated(longer), "line_runs")
+    found = [single.select("row", "pos", F.col("pos").alias("end"), F.col("line_no").alias("first_line"), F.col("line_no").alias("last_line"))]
+    spans = stored(lines.select("doc_id", "row", F.inline("spans")), "line_spans")
+    level, depth = level.select("doc_id", "row", "pos", "name"), 2
+    while depth <= least_words:
+        ahead = level.select("row", (F.col("pos") - depth // 2).alias("pos"), F.col("name").alias("next"))
+        longer = level.join(ahead, ["row", "pos"]).select("doc_id", "row", "pos", _digest("name", "next").alias("name"))
+        level = stored(_repeated(longer).drop("later"), "line_runs")
         if level.isEmpty():
             break
+        due = spans.where(F.col("length").between(depth, 2 * depth - 1)).withColumn("tail", F.col("pos") + F.col("length") - depth)
+        heads = level.select("row", "pos", "name")
+        tails = level.select("row", F.col("pos").alias("tail"), F.col("name").alias("next"))
+        named = due.join(heads, ["row", "pos"]).join(tails, ["row", "tail"]).select(
+            "doc_id", "row", "pos", (F.col("pos") + F.col("length") - 1).alias("end"), "first_line", "last_line",
+            _digest("name", "next", F.col("length").cast("string").cast("binary")).alias("name"),
+        )
+        found.append(_repeated(named).where("later").select("row", "pos", "end", "first_line", "last_line"))
         depth *= 2
-        copied = copied.union(level.where("later").select("row", "pos", F.lit(depth), F.lit(False)))
-    deepest = copied.groupBy("row", "pos").agg(F.max("depth").alias("depth"), F.max("common").alias("common"))
-    in_order = Window.partitionBy("row").orderBy("pos")
-    before = F.lag(F.struct("pos", "depth")).over(in_order)
-    # A line continues the run of the line before it when both were copied together.
-    starts = F.when((before["pos"] == F.col("pos") - 1) & (before["depth"] > 1), 0).otherwise(1)
-    runs = deepest.withColumn("starts", starts).withColumn("run", F.sum("starts").over(in_order))
-    return runs.join(lines.select("row", "pos", "line_no", "words", "has_letters"), ["row", "pos"]).groupBy("row", "run").agg(
-        F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"),
-        F.count("*").alias("lines"), F.sum("words").alias("words"), F.max("depth").alias("longest_copy"),
-        F.collect_list(F.when(F.col("common") & F.col("has_letters"), F.struct("line_no", "words"))).alias("common_lines"),
+    return reduce(DataFrame.union, found)
+
+
+def _joined(spans: DataFrame) -> DataFrame:
+    """Spans of a document that overlap or touch as one run each: row, runs in their order."""
+    in_order = Window.partitionBy("row").orderBy("pos", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce(F.col("pos") > reached + 1, F.lit(True)).cast("int")
+    runs = spans.withColumn("starts", starts).withColumn("run", F.sum("starts").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = runs.groupBy("row", "run").agg(F.min("first_line").alias("first_line"), F.max("last_line").alias("last_line"))
+    return runs.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("first_line", "last_line"))).alias("runs"))
+
+
+def _without(lines: Column, runs: Column) -> Column:
+    """``lines`` without the given runs, which are in order and apart."""
+    head = F.slice(lines, F.lit(1), runs[0]["first_line"])
+    after = F.transform(
+        runs,
+        lambda r, i: F.slice(
+            lines, r["last_line"] + 2, F.coalesce(F.get(runs, i + 1)["first_line"], F.size(lines)) - r["last_line"] - 1
+        ),
     )
+    return F.concat(head, F.flatten(after))
 
 
 def remove_repeated_lines(docs: DataFrame, least_words: int = 20, many_documents: int = 10) -> DataFrame:
     """Delete runs of lines that occurred before, if they are long or their lines common.
 
-    A run of at least ``least_words`` words goes as a whole. Of a shorter one go the
-    lines that at least ``many_documents`` documents hold, unless they have no
-    letters: brackets and rules are structure.
+    A run goes when it has at least ``least_words`` words and the same lines follow
+    each other at one earlier place. Of shorter ones go the lines that at least
+    ``many_documents`` documents hold, unless they have no letters: brackets and
+    rules are structure.
 
     Returns one row per input row: doc_id, text (without the deleted lines),
-    removed_lines, removed_words, longest_copy. Lines are equal when their
-    characters are; lines without a word are never compared and go with a long run that
-    encloses them. The first copy is that in the smallest doc_id (NULL first), then
-    the highest place in the text. NULL text stays NULL. Rows that share a doc_id
-    are separate documents. An empty table gives an empty result; other columns are
-    ignored.
+    removed_lines, removed_words. Lines are equal when their characters are; lines
+    without a word are never compared and go when the lines around them do. The
+    first copy is that in the smallest doc_id (NULL first), then the highest place
+    in the text. NULL text stays NULL. Rows that share a doc_id are separate
+    documents. An empty table gives an empty result; other columns are ignored.
     """
     docs = docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id())
     docs = stored(docs, "line_documents")
-    numbered = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("line_no"), line.alias("line")))
-    solid = F.filter(numbered, lambda x: x["line"].rlike(WORD))
-    lines = docs.select("doc_id", "row", F.posexplode(solid).alias("pos", "at")).select(
-        "doc_id", "row", "pos", "at.line_no", F.xxhash64("at.line").alias("name"), count_words(F.col("at.line")).alias("words"),
-        F.col("at.line").rlike(r"\p{L}").alias("has_letters"),
-    )
-    long = F.col("words") >= least_words
-    single = F.transform("common_lines", lambda x: F.struct(x["line_no"].alias("first_line"), x["line_no"].alias("last_line")))
-    common_words = F.aggregate("common_lines", F.lit(0).cast("long"), lambda total, x: total + x["words"])
-    runs = repeated_runs(stored(lines, "corpus_lines"), many_documents).where(long | (F.size("common_lines") > 0)).select(
-        "row", "longest_copy",
-        F.when(long, F.array(F.struct("first_line", "last_line"))).otherwise(single).alias("parts"),
-        F.when(long, F.col("lines")).otherwise(F.size("common_lines")).alias("lines"),
-        F.when(long, F.col("words")).otherwise(common_words).alias("words"),
+    numbered = F.transform(
+        F.split("text", "\n"),
+        lambda line, i: F.struct(i.alias("line_no"), line.alias("line"), count_words(line).alias("words")),
     )
-    removed = runs.groupBy("row").agg(
-        F.flatten(F.collect_list("parts")).alias("runs"), F.sum("lines").alias("removed_lines"),
-        F.sum("words").alias("removed_words"), F.max("longest_copy").alias("longest_copy"),
+    solid = let(F.filter(numbered, lambda x: x["words"] > 0), lambda lines: _spans(lines, least_words))
+    lines = docs.select("doc_id", "row", F.posexplode(solid).alias("pos", "at")).select(
+        "doc_id", "row", "pos", "at.line_no", _digest("at.line").alias("name"), "at.words",
+        F.col("at.line").rlike(r"\p{L}").alias("has_letters"), "at.spans",
     )
-    left = F.filter(
-        F.split("text", "\n"),
-        lambda _, i: ~F.exists("runs", lambda r: (r["first_line"] <= i) & (i <= r["last_line"])),
+    runs = _joined(copied_spans(stored(lines, "corpus_lines"), least_words, many_documents))
+    left = let(F.split("text", "\n"), lambda all_lines: _without(all_lines, F.col("runs")))
+    kept = docs.join(runs, "row", "left").select(
+        "doc_id", "text", "runs", F.when(F.col("runs").isNotNull(), F.array_join(left, "\n")).alias("left")
     )
-    none = F.lit(0).cast("long")
-    return docs.join(removed, "row", "left").select(
+    removed_lines = F.aggregate("runs", F.lit(0), lambda total, r: total + r["last_line"] - r["first_line"] + 1)
+    return kept.select(
         "doc_id",
-        F.when(F.col("runs").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text"),
-        F.coalesce("removed_lines", none).alias("removed_lines"),
-        F.coalesce("removed_words", none).alias("removed_words"),
-        F.coalesce("longest_copy", F.lit(0)).alias("longest_copy"),
+        F.coalesce("left", "text").alias("text"),
+        F.coalesce(removed_lines, F.lit(0)).cast("long").alias("removed_lines"),
+        F.when(F.col("runs").isNull(), 0).otherwise(count_words(F.col("text")) - count_words(F.col("left"))).cast("long").alias("removed_words"),
     )

@@ -8,12 +8,10 @@ whose Mahalanobis distance from it is too large are rejected.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipsight.llm.common import WORD, join_groups, keep_documents, stored
+from shipsight.llm.common import WORD, join_groups, keep_documents, let, stored
 
 #: Transformed statistics and the least spread each is taken to have. A stratum
 #: whose documents (nearly) all share a value would otherwise reject any other value.
@@ -30,11 +28,6 @@ _SYMBOLS = "[#*$%&|<>]"
 _WINDOW = 8
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once, however often the body names it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _covered(positions: Column) -> Column:
     """Words covered by windows that start at these ascending positions."""
     steps = F.transform(
@@ -48,7 +41,7 @@ def repeated_words(words: Column) -> Column:
 
     def repeats(windows: Column) -> Column:
         ordered = F.array_sort(F.transform(windows, lambda w, i: F.struct(w.alias("w"), i.alias("i"))))
-        twice = _let(
+        twice = let(
             ordered,
             lambda s: F.filter(
                 s,
@@ -58,7 +51,7 @@ def repeated_words(words: Column) -> Column:
         )
         starts = F.array_sort(F.transform(twice, lambda x: x["i"]))
         return F.when(F.size(F.array_distinct(windows)) == F.size(windows), F.lit(0)).otherwise(
-            _let(starts, _covered)
+            let(starts, _covered)
         )
 
     def in_windows(hashes: Column) -> Column:
@@ -66,9 +59,9 @@ def repeated_words(words: Column) -> Column:
         windows = F.transform(
             F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(_WINDOW)])
         )
-        return F.when(last > 0, _let(windows, repeats)).otherwise(F.lit(0))
+        return F.when(last > 0, let(windows, repeats)).otherwise(F.lit(0))
 
-    return _let(F.transform(words, lambda w: F.xxhash64(w)), in_windows).cast("long")
+    return let(F.transform(words, lambda w: F.xxhash64(w)), in_windows).cast("long")
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -76,7 +69,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
-    counts = _let(
+    counts = let(
         words,
         lambda w: F.struct(
             F.size(w).cast("long").alias("n_words"),
@@ -89,7 +82,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         counts.alias("counts"),
         F.regexp_count(text, F.lit(_SYMBOLS)).cast("long").alias("n_symbols"),
         F.regexp_count(text, F.lit(_MARKS)).cast("long").alias("n_marks"),
-        _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+        let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
     ).select("*", "counts.*").drop("counts")
 
 

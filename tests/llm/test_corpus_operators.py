@@ -202,6 +202,54 @@ def test_repeated_runs_of_lines_are_removed_once(spark):
     assert found == {1: texts[0][1], 2: "second\n", 3: "first\nshort", 4: None, 5: ""}
 
 
+def _without_copied_runs(texts, least_words):
+    """Compare every position with every earlier one, and delete all common runs with enough words."""
+    solid = [(i, n, line) for i, text in enumerate(texts) for n, line in enumerate(text.split("\n")) if WORD.search(line)]
+    gone = set()
+    for at in range(len(solid)):
+        for earlier in range(at):
+            length = 0
+            while (
+                at + length < len(solid)
+                and solid[at + length][0] == solid[at][0]
+                and solid[earlier + length][0] == solid[earlier][0]
+                and solid[at + length][2] == solid[earlier + length][2]
+            ):
+                length += 1
+            run = solid[at:at + length]
+            if sum(len(WORD.findall(line)) for _, _, line in run) >= least_words:
+                gone |= set(run)
+    for (i, first, a), (j, last, b) in zip(solid, solid[1:]):
+        if i == j and {(i, first, a), (j, last, b)} <= gone:
+            gone |= {(i, n, "") for n in range(first + 1, last)}
+    gone = {(i, n) for i, n, _ in gone}
+    return ["\n".join(x for n, x in enumerate(text.split("\n")) if (i, n) not in gone) for i, text in enumerate(texts)]
+
+
+@pytest.mark.parametrize(("seed", "least_words"), [(1, 5), (2, 8), (3, 20), (4, 1)])
+def test_deleted_runs_are_all_maximal_repeated_runs(spark, seed, least_words):
+    rnd = random.Random(seed)
+    alphabet = [" ".join([letter] * rnd.choice([1, 1, 2, 3, 6, 21])) for letter in "abcdefg"] + ["", " "]
+    passages = [rnd.choices(alphabet, k=rnd.randint(2, 30)) for _ in range(4)]
+    texts = []
+    for _ in range(25):
+        lines = rnd.choices(alphabet, k=rnd.randint(0, 6))
+        passage = rnd.choice(passages)
+        start = rnd.randrange(len(passage))
+        lines += passage[start:start + rnd.randint(1, 30)] + rnd.choices(alphabet, k=rnd.randint(0, 6))
+        texts.append("\n".join(lines))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = line_dedup.remove_repeated_lines(docs, least_words=least_words, many_documents=1000).collect()
+    assert [r.text for r in sorted(found)] == _without_copied_runs(texts, least_words)
+
+
+def test_short_copies_from_two_places_are_not_one_run(spark):
+    a, b, c = ("a " * 6).strip(), ("b " * 6).strip(), ("c " * 6).strip()
+    texts = [(1, f"{a}\n{b}\nx"), (2, f"{b}\n{c}\ny"), (3, f"{a}\n{b}\n{c}")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs, least_words=18).collect()} == dict(texts)
+
+
 def test_short_lines_of_many_documents_are_removed(spark):
     texts = [(i, f"text {i}\nShare this page\n}}\nseen {i // 2} twice") for i in range(12)]
     found = line_dedup.remove_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()
