@@ -3,7 +3,9 @@
 Each text gets a vector of transformed statistics. Per stratum, the
 minimum-covariance-determinant estimate finds the centre and spread of the
 tightest part of the documents, which junk cannot pull towards itself, and texts
-whose Mahalanobis distance from it is too large are rejected.
+whose Mahalanobis distance from it is too large are rejected. A stratum's estimate is
+blended with its language's, and that with the whole corpus's, as if some documents
+came from there: the fewer documents a stratum has, the less it decides by itself.
 """
 
 from __future__ import annotations
@@ -96,9 +98,9 @@ def _factor(row: int, column: int) -> str:
 
 def _spread_factors(groups: DataFrame) -> DataFrame:
     """Cholesky factor of each stratum's covariance, one column per entry of the lower triangle."""
-    for i, name in enumerate(STATISTICS):
+    for i in range(len(STATISTICS)):
         for j in range(i + 1):
-            left = F.col(f"cov_{i}_{j}") + (F.lit(STATISTICS[name] ** 2) if i == j else F.lit(0.0))
+            left = F.col(f"cov_{i}_{j}")
             for k in range(j):
                 left = left - F.col(_factor(i, k)) * F.col(_factor(j, k))
             entry = F.sqrt(left) if i == j else left / F.col(_factor(j, j))
@@ -107,19 +109,19 @@ def _spread_factors(groups: DataFrame) -> DataFrame:
 
 
 def _estimate(rows: DataFrame) -> DataFrame:
+    """Means and covariances of each stratum, with the least spread added."""
     names = list(STATISTICS)
     means = [F.avg(n).alias(_mean(n)) for n in names]
     spread = [
-        F.covar_pop(names[i], names[j]).alias(f"cov_{i}_{j}") for i in range(len(names)) for j in range(i + 1)
+        (F.covar_pop(names[i], names[j]) + F.lit(STATISTICS[names[i]] ** 2 if i == j else 0.0)).alias(f"cov_{i}_{j}")
+        for i in range(len(names)) for j in range(i + 1)
     ]
-    factors = [_factor(i, j) for i in range(len(names)) for j in range(i + 1)]
-    estimated = _spread_factors(rows.groupBy("stratum").agg(*means, *spread))
-    return estimated.select("stratum", *map(_mean, names), *factors)
+    return rows.groupBy("stratum").agg(*means, *spread)
 
 
 def _with_distance(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """Squared Mahalanobis distance of each row from its stratum's centre."""
-    near = join_groups(rows, groups, "stratum", "doc_id")
+    near = join_groups(rows, _spread_factors(groups), "stratum", "doc_id")
     for i, name in enumerate(STATISTICS):
         left = F.col(name) - F.col(_mean(name))
         for k in range(i):
@@ -135,13 +137,13 @@ def _tightest(rows: DataFrame, share: float) -> DataFrame:
     return join_groups(rows, limits, "stratum", "doc_id").where("distance <= limit").drop("limit", "distance")
 
 
-def robust_distances(rows: DataFrame, share: float = 0.75, steps: int = 3) -> DataFrame:
-    """Add ``distance`` by the minimum-covariance-determinant estimate of each ``stratum``.
+def robust_estimates(rows: DataFrame, share: float = 0.75, steps: int = 3) -> DataFrame:
+    """Minimum-covariance-determinant estimate of each ``stratum``, with its number of documents.
 
     Starts from the rows nearest to the medians, then repeats: estimate centre
     and covariance from the tightest ``share`` of rows, and pick that share anew.
-    Each step lowers the determinant. Distances are scaled so that their median
-    is that of a normal distribution.
+    Each step lowers the determinant. Covariances are scaled so that the median
+    distance is that of a normal distribution.
     """
     names = list(STATISTICS)
     medians = rows.groupBy("stratum").agg(*[F.percentile_approx(n, 0.5, 10_000).alias(f"mid_{n}") for n in names])
@@ -153,21 +155,32 @@ def robust_distances(rows: DataFrame, share: float = 0.75, steps: int = 3) -> Da
         groups = stored(_estimate(subset), "quality_estimates")
         measured = _with_distance(rows, groups)
         subset = _tightest(measured, share)
-    middle = measured.groupBy("stratum").agg(F.percentile_approx("distance", 0.5, 10_000).alias("middle"))
+    middle = measured.groupBy("stratum").agg(
+        F.percentile_approx("distance", 0.5, 10_000).alias("middle"), F.count("*").alias("documents")
+    )
     expected = len(names) * (1 - 2 / (9 * len(names))) ** 3  # median of a chi-squared variable
-    scaled = join_groups(measured, middle, "stratum", "doc_id")
     factor = F.greatest(F.col("middle") / F.lit(expected), F.lit(1e-9))
-    return scaled.withColumn("distance", F.col("distance") / factor).drop("middle")
+    scaled = [(F.col(c) * factor).alias(c) if c.startswith("cov_") else c for c in groups.columns]
+    return groups.join(middle, "stratum").select(*scaled, "documents")
+
+
+def _blended(groups: DataFrame, wider: DataFrame, prior_documents: int) -> DataFrame:
+    """``groups``, each as if ``prior_documents`` more documents followed the estimate of the stratum it lies ``within``."""
+    estimates = [c for c in wider.columns if c.startswith(("mean_", "cov_"))]
+    around = wider.select(F.col("stratum").alias("within"), *[F.col(c).alias(f"wider_{c}") for c in estimates])
+    own = F.col("documents") / (F.col("documents") + prior_documents)
+    mixed = [(own * F.col(c) + (1 - own) * F.col(f"wider_{c}")).alias(c) for c in estimates]
+    return groups.join(around, "within").select("stratum", *mixed)
 
 
-def judge_quality(docs: DataFrame, max_distance: float = 100.0, least_documents: int = 100) -> DataFrame:
+def judge_quality(docs: DataFrame, max_distance: float = 100.0, prior_documents: int = 100) -> DataFrame:
     """Count each text's statistics and say whether the document is kept.
 
     Returns one row per input row: doc_id, n_words, word_chars, n_symbols,
     n_dup_lines, n_repeat_words, base_failed (under 20 words, or over 30% of them
-    repeated), kept, distance (NULL where base_failed). Documents of a language
-    and source with fewer than ``least_documents`` are judged against their whole
-    language, and those of a language still smaller than that against the whole
+    repeated), kept, distance (NULL where base_failed). Documents are judged against
+    their language and source, whose estimate counts ``prior_documents`` more documents
+    like those of the whole language, and a language's as many like those of the whole
     corpus. NULL text fails the base; NULL languages and sources form groups of their own. An empty table
     gives an empty result; other columns are ignored.
     """
@@ -176,32 +189,24 @@ def judge_quality(docs: DataFrame, max_distance: float = 100.0, least_documents:
     )
     counted = stored(counted, "text_statistics")
     good = counted.where("not base_failed")
-    home = F.concat_ws("\x00", F.coalesce("lang", F.lit("\x01")), F.coalesce("source", F.lit("\x01")))
-    pool = F.coalesce("lang", F.lit("\x01"))
+    language = F.concat(F.lit("\x02"), F.coalesce("lang", F.lit("\x01")))
+    home = F.concat_ws("\x00", language, F.coalesce("source", F.lit("\x01")))
+    corpus = F.lit("\x03")
     vectors = good.select(
-        "doc_id", home.alias("home"), pool.alias("pool"),
+        "doc_id", home.alias("stratum"), language.alias("language"),
         F.log(F.col("n_words")).alias("log_words"),
         F.log(F.col("word_chars") / F.col("n_words")).alias("log_word_length"),
         (F.col("n_symbols") / F.col("word_chars")).alias("symbol_share"),
         (F.col("n_marks") / F.col("word_chars")).alias("mark_share"),
         (F.col("n_repeat_words") / F.col("n_words")).alias("repeat_share"),
     )
-    sizes = vectors.groupBy("home", "pool").count()
-    pools = sizes.groupBy("pool").agg(F.sum("count").alias("pool_size"), F.min("count").alias("smallest"))
-    own, pooled = F.col("count") >= least_documents, F.col("pool_size") >= least_documents
-    level = F.when(own, 0).when(pooled, 1).otherwise(2)
-    shared = (F.col("smallest") < least_documents) & pooled
-    homes = sizes.join(pools, "pool").select("home", level.alias("level"), shared.alias("shared"))
-    homes = stored(homes, "quality_strata")
-    corpus_wide = not homes.where("level = 2").isEmpty()
-    # A document counts in every stratum that others are judged against, and is judged in one.
-    strata = F.array_compact(F.array(
-        F.when(F.col("level") == 0, F.struct(F.col("home").alias("stratum"), F.lit(True).alias("judged"))),
-        F.when(F.col("shared"), F.struct(F.concat(F.lit("\x02"), "pool").alias("stratum"), (F.col("level") == 1).alias("judged"))),
-        F.when(F.lit(corpus_wide), F.struct(F.lit("\x03").alias("stratum"), (F.col("level") == 2).alias("judged"))),
-    ))
-    placed = join_groups(vectors, homes, "home", "doc_id").select("doc_id", *STATISTICS, F.inline(strata))
-    measured = robust_distances(placed).where("judged")
+    strata = F.explode(F.array("stratum", "language", corpus)).alias("stratum")
+    estimates = stored(robust_estimates(vectors.select("doc_id", *STATISTICS, strata)), "quality_strata")
+    homes = vectors.select("stratum", F.col("language").alias("within")).distinct()
+    languages = homes.select(F.col("within").alias("stratum"), corpus.alias("within")).distinct()
+    languages = _blended(estimates.join(languages, "stratum"), estimates, prior_documents)
+    homes = stored(_blended(estimates.join(homes, "stratum"), languages, prior_documents), "quality_strata")
+    measured = _with_distance(vectors, homes)
     verdict = measured.groupBy("doc_id").agg(
         F.max("distance").alias("distance"), F.max(F.col("distance") > max_distance).alias("far")
     ).withColumnRenamed("doc_id", "_judged_id")
