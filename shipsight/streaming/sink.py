@@ -78,6 +78,11 @@ def read_table(spark: SparkSession, table_dir: str, schema: T.StructType) -> Dat
     return _read(spark, [path for _, path in committed_paths(spark, table_dir)], schema)
 
 
+def read_batch(spark: SparkSession, table_dir: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """The rows that one batch wrote; none if it isn't committed."""
+    return _read(spark, _completed_attempts(spark, f"{table_dir}/batch_id={batch_id}")[:1], schema).drop("batch_id")
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per ``keys``: of all rows written, the greatest by ``newest``.

@@ -1,22 +1,20 @@
 """Alerts for parcels that no scanner has seen for a while.
 
-Every scan starts a timer for its order. A later scan in time restarts it; if it runs
-out while the order is open, the order is reported once. Scans and order versions
-are one stream keyed by order, and Spark's state store keeps a few values per order.
+Every scan sets a deadline for its order. A later scan in time replaces it; if it passes
+while the order is open, the order is reported once. Each batch is worked out with
+joins and windows. What later batches need is stored as tables beside the alerts:
+the deadlines that have not passed yet, and the latest version of each order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shipsight.functions import sql_text as _q
 from shipsight.functions.measures import is_closed
+from shipsight.operators.asof import latest_before
 from shipsight.streaming import sink
 from shipsight.streaming.jobs import StreamFolders, run
 
@@ -28,96 +26,78 @@ ALERT = T.StructType(
         T.StructField("alerted_at", T.TimestampNTZType()),
     ]
 )
-#: What the keyed step returns; times are microseconds since 1970 there and in its state.
-_FOUND = "order_id long, last_checkpoint string, last_arrival long, alerted_at long"
-_STATE = "last_arrival long, last_checkpoint string, deadline long, closed boolean, alerted boolean"
-_ROW = "order_id long, arrived long, checkpoint string, closed boolean, event_time timestamp"
-_HOUR = 3_600_000_000
-
+#: Scans that no other followed in time so far, and whether their deadline had passed by the end of the batch.
+_WAIT = T.StructType([*ALERT.fields, T.StructField("passed", T.BooleanType())])
+_VERSION = T.StructType(
+    [
+        T.StructField("order_id", T.LongType()),
+        T.StructField("ingested_at", T.TimestampNTZType()),
+        T.StructField("closed", T.BooleanType()),
+    ]
+)
 
-def _micros(time: str):
-    return F.unix_micros(F.to_timestamp_ltz(F.concat(F.col(time).cast("string"), F.lit("+00:00"))))
 
+def _versions(folders: StreamFolders) -> sink.KeyedTable:
+    return sink.KeyedTable(folders.table("versions"), _VERSION, keys=("order_id",), newest=("ingested_at",))
 
-def _without_middle_scans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Drop scans that lie between two others of their order within an hour.
 
-    They neither start the timer that counts nor end one, and the busiest order
-    would otherwise bring a tenth of all scans to one task.
-    """
-    for rows in batches:
-        rows = rows.sort_values(["arrived", "checkpoint"])
-        place = pd.DataFrame({"order": rows["order_id"], "hour": rows["arrived"] // _HOUR, "scan": rows["closed"].isna()})
-        middle = place.duplicated(keep="first") & place.duplicated(keep="last") & place["scan"]
-        yield rows[~middle]
-
-
-def _watch(wait: int):
-    """The keyed step: follow one order's rows in arrival order against its deadline."""
-
-    def watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last, checkpoint, deadline, closed, alerted = state.get if state.exists else (None, None, None, False, False)
-        found = []
-
-        def expire() -> None:
-            nonlocal deadline, alerted
-            if not closed:
-                found.append((key[0], checkpoint, last, deadline))
-                alerted = True
-            deadline = None
-
-        if state.hasTimedOut:
-            expire()
-        else:
-            rows = pd.concat(list(batches)).sort_values(["arrived", "checkpoint"])
-            for arrived, place, shut in zip(rows["arrived"].tolist(), rows["checkpoint"], rows["closed"]):
-                if alerted:
-                    break
-                if deadline is not None and arrived > deadline:
-                    expire()
-                if place is None:
-                    closed = bool(shut)
-                else:
-                    last, checkpoint, deadline = arrived, place, arrived + wait
-        if alerted:
-            last = checkpoint = deadline = None
-        state.update((last, checkpoint, deadline, closed, alerted))
-        if deadline is not None:
-            state.setTimeoutTimestamp(max(deadline // 1000, state.getCurrentWatermarkMs() + 1))
-        if found:
-            yield pd.DataFrame(found[:1], columns=["order_id", "last_checkpoint", "last_arrival", "alerted_at"])
-
-    return watch
-
-
-def stuck_orders(shipments: DataFrame, events: DataFrame, hours: int = 72) -> DataFrame:
-    """Streaming: each open order once, when no scan of it arrived for ``hours`` after its last one.
+def unfollowed_scans(scans: DataFrame, now, hours: int) -> DataFrame:
+    """The scans (order_id, ingested_at, checkpoint) after which no other of their order arrived for ``hours``, up to ``now``.
 
-    Rows must come in ``ingested_at`` order from batch to batch, in any order within
-    one. An alert goes out once a row of either feed arrived at least a millisecond
-    after the deadline.
+    Scans of an order within the same hour follow each other in time. Only the first and the
+    last of them are compared with other hours, since one order can hold a tenth of all scans.
     """
-    nothing = F.lit(None)
-    scans = events.select(
-        "order_id", _micros("ingested_at").alias("arrived"), "checkpoint", nothing.cast("boolean").alias("closed")
-    )
-    versions = shipments.select(
-        "order_id", _micros("ingested_at").alias("arrived"), nothing.cast("string").alias("checkpoint"), is_closed().alias("closed")
+    in_hour = scans.groupBy("order_id", F.to_date("ingested_at"), F.hour("ingested_at")).agg(
+        F.min("ingested_at").alias("first"), F.max(F.struct("ingested_at", "checkpoint")).alias("last")
     )
-    both = scans.unionByName(versions).where("order_id is not null").withColumn("event_time", F.timestamp_micros("arrived"))
-    watched = both.mapInPandas(_without_middle_scans, _ROW).withWatermark("event_time", "0 seconds")
-    found = watched.groupBy("order_id").applyInPandasWithState(
-        _watch(hours * _HOUR), _FOUND, _STATE, "append", GroupStateTimeout.EventTimeTimeout
+    following = F.lead("first").over(Window.partitionBy("order_id").orderBy("first"))
+    waits = in_hour.select(
+        "order_id",
+        F.col("last.checkpoint").alias("last_checkpoint"),
+        F.col("last.ingested_at").alias("last_arrival"),
+        F.timestamp_add("HOUR", F.lit(hours), F.col("last.ingested_at")).alias("alerted_at"),
+        following.alias("following"),
     )
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    times = {c: F.timestamp_add("MICROSECOND", F.col(c), epoch) for c in ("last_arrival", "alerted_at")}
-    return found.withColumns(times)
+    unfollowed = waits.where("following is null or following > alerted_at").drop("following")
+    return unfollowed.withColumn("passed", F.coalesce(F.col("alerted_at") < F.lit(now), F.lit(False)))
+
+
+def _first_stuck(waits: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per order its earliest passed deadline at which it was open."""
+    due = waits.where("passed").withColumn("ingested_at", F.col("alerted_at"))
+    still_open = latest_before(due, versions, "order_id", "ingested_at", "closed").where("closed is null or not closed")
+    first = still_open.groupBy("order_id").agg(F.min(F.struct("alerted_at", "last_arrival", "last_checkpoint")).alias("first"))
+    return first.select("order_id", "first.last_checkpoint", "first.last_arrival", "first.alerted_at")
 
 
 def alert_stuck_parcels(shipments: DataFrame, events: DataFrame, folders: StreamFolders, hours: int = 72) -> None:
-    """Append an alert for each order that gets stuck; it never alerts again."""
-    table = folders.table("alerts")
-    run(stuck_orders(shipments, events, hours), lambda batch, number: sink.write_batch(batch, table, number), folders)
+    """Append an alert for each open order when no scan of it arrived for ``hours`` after its last one; it never alerts again.
+
+    Rows must come in ``ingested_at`` order from batch to batch, in any order within
+    one. An alert goes out once a row of either feed arrived after the deadline.
+    """
+    alerts, waits, versions = folders.table("alerts"), folders.table("waits"), _versions(folders)
+    scans = events.select("order_id", "ingested_at", "checkpoint", F.lit(None).cast("boolean").alias("closed"))
+    changes = shipments.select("order_id", "ingested_at", F.lit(None).cast("string").alias("checkpoint"), is_closed().alias("closed"))
+
+    def handle(batch: DataFrame, number: int) -> None:
+        # A repeated batch finds the same tables as before: the versions, which it adds to, are written last.
+        spark = batch.sparkSession
+        now = batch.agg(F.max("ingested_at")).first()[0]
+        batch = batch.where("order_id is not null")
+        waiting = sink.read_batch(spark, waits, _WAIT, number - 1).where("not passed")
+        waiting = waiting.select("order_id", F.col("last_arrival").alias("ingested_at"), F.col("last_checkpoint").alias("checkpoint"))
+        seen = batch.where("closed is null").select(*waiting.columns).unionByName(waiting)
+        sink.write_batch(unfollowed_scans(seen, now, hours), waits, number)
+
+        changed = batch.where("closed is not null").select(*_VERSION.names)
+        stuck = _first_stuck(sink.read_batch(spark, waits, _WAIT, number), changed.unionByName(versions.read(spark)))
+        alerted = sink.read_table(spark, alerts, ALERT).select("order_id")
+        sink.write_batch(stuck.join(alerted, "order_id", "left_anti"), alerts, number)
+        versions.write_batch(changed.groupBy("order_id").agg(F.max("ingested_at").alias("ingested_at"), F.max_by("closed", "ingested_at").alias("closed")), number)
+
+    run(scans.unionByName(changes), handle, folders)
+    versions.compact(shipments.sparkSession)
 
 
 def read_stuck_alerts(spark: SparkSession, folders: StreamFolders) -> DataFrame:

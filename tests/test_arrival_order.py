@@ -87,5 +87,10 @@ def test_orders_are_stuck_when_open_and_unseen_for_three_days(spark, scratch):
     }
 
 
+def test_the_first_row_after_a_deadline_sets_off_its_alert(spark, scratch):
+    microsecond = 1e-6 / 3600
+    assert _run(spark, scratch, [(99, 72 + microsecond, "In Transit")], [(1, 0, "Hub"), (2, microsecond, "Hub")]) == {1: ("Hub", 0)}
+
+
 def test_no_rows_give_no_alerts(spark, scratch):
     assert _run(spark, scratch, [], []) == {}
