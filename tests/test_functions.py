@@ -89,3 +89,9 @@ def test_labels_normalise_like_python_nfkc(spark):
     got = [r.n for r in df.select(normalize_label(F.col("t")).alias("n")).collect()]
     want = [None if t is None else unicodedata.normalize("NFKC", t).strip().lower() for t in labels]
     assert got == want
+
+
+def test_a_time_text_is_matched_against_one_pattern(spark, capsys):
+    spark.range(1).select(timestamp_from_text(F.concat("id", F.lit("-01-01 00:00:00"))).alias("time")).explain()
+    plan = capsys.readouterr().out
+    assert "regexp_extract" not in plan.lower() and plan.count("RLIKE") == 1
