@@ -19,14 +19,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Leading or trailing white space, Unicode-aware (covers the no-break space).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# All of Unicode's white space, the no-break space included.
+_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 _NON_ASCII = r"[^\x00-\x7F]"
 
 
 def trim_lower(col: Column) -> Column:
     """Trim white space at both ends and lower-case."""
-    return F.lower(F.regexp_replace(col, _EDGE_SPACE, ""))
+    return F.lower(F.btrim(col, F.lit(_SPACE)))
 
 
 @F.pandas_udf(T.StringType())

@@ -152,12 +152,13 @@ def overdue_orders(orders: DataFrame, scans: DataFrame, arrivals: DataFrame) ->
     ).orderBy(F.col("days_overdue").desc(), "order_id")
 
 
-def followed_scans(events: DataFrame) -> DataFrame:
-    """(order_id, checkpoint, at, next_at): every distinct scan with the time of its order's next one, NULL for the last.
+def followed_scans(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(order_id, checkpoint, at, next_at): every distinct scan with the time of its order's next one.
 
     Times are seconds since 1970. One order can hold a tenth of all scans, so scans
-    are followed within each hour of an order, and only one row per order and hour
-    is followed further.
+    are followed within each hour of an order, and only the last of an hour is followed
+    further. The first table has the scans followed within their hour, the second the
+    last ones of each hour, with NULL for an order's last. Both come from the same shuffle.
     """
     at = parse_timestamp_column(events, "checkpoint_time")
     clock = F.hour("time") * 3600 + F.minute("time") * 60 + F.second("time")
@@ -165,17 +166,21 @@ def followed_scans(events: DataFrame) -> DataFrame:
     scans = (
         timed.where(F.col("time").isNotNull())
         .select("order_id", "checkpoint", (F.unix_date(F.to_date("time")).cast("long") * 86400 + clock).alias("at"))
-        .distinct()
         .withColumn("hour", F.floor(F.col("at") / 3600))
     )
     in_hour = Window.partitionBy("order_id", "hour").orderBy("at", "checkpoint")
-    within = scans.withColumn("next_at", F.lead("at").over(in_hour)).where("next_at is not null")
-    hours = scans.groupBy("order_id", "hour").agg(
-        F.min("at").alias("first"), F.max(F.struct("at", "checkpoint")).alias("last")
+    scans = scans.withColumns(
+        {
+            "next_at": F.lead("at").over(in_hour),
+            "next_checkpoint": F.lead("checkpoint").over(in_hour),
+            "first": F.first("at").over(in_hour),
+        }
     )
+    copied = (F.col("next_at") == F.col("at")) & F.col("next_checkpoint").eqNullSafe(F.col("checkpoint"))
+    within = scans.where(F.col("next_at").isNotNull() & ~copied).select("order_id", "checkpoint", "at", "next_at")
     next_hour = F.lead("first").over(Window.partitionBy("order_id").orderBy("hour"))
-    across = hours.select("order_id", "last.checkpoint", "last.at", next_hour.alias("next_at"))
-    return within.select(*across.columns).unionByName(across)
+    across = scans.where("next_at is null").select("order_id", "checkpoint", "at", next_hour.alias("next_at"))
+    return within, across
 
 
 def checkpoint_dwell_times(events: DataFrame) -> DataFrame:
@@ -185,7 +190,8 @@ def checkpoint_dwell_times(events: DataFrame) -> DataFrame:
     wait that 90% of them do not exceed, in minutes. The quantile is exact: it is
     read from counts per distinct wait.
     """
-    dwells = followed_scans(events).select("checkpoint", (F.col("next_at") - F.col("at")).alias("dwell"))
+    within, across = followed_scans(events)
+    dwells = within.unionByName(across).select("checkpoint", (F.col("next_at") - F.col("at")).alias("dwell"))
     waits = dwells.groupBy("checkpoint", "dwell").agg(F.count(F.lit(1)).alias("n"))
     known = F.when(F.col("dwell").isNotNull(), F.col("n")).otherwise(0)
     here = Window.partitionBy("checkpoint")
@@ -217,10 +223,10 @@ def parcels_on_hand(events: DataFrame, orders: DataFrame) -> DataFrame:
     """
     delivered = F.unix_date("actual_delivery_date").cast("long")
     gone = orders.where(delivered.isNotNull()).select("order_id", ((delivered + 1) * 86400).alias("day_over"))
-    scans = followed_scans(events)
-    last = scans.where("next_at is null").join(gone, "order_id", "left")
-    last = last.withColumn("next_at", F.when(F.col("day_over").isNotNull(), F.greatest("day_over", "at"))).drop("day_over")
-    stays = scans.where("next_at is not null").unionByName(last).where(~F.startswith("checkpoint", F.lit("delivered")))
+    within, across = followed_scans(events)
+    left = F.coalesce("next_at", F.when(F.col("day_over").isNotNull(), F.greatest("day_over", "at")))
+    across = across.join(gone, "order_id", "left").withColumn("next_at", left).drop("day_over")
+    stays = within.unionByName(across).where(~F.startswith("checkpoint", F.lit("delivered")))
 
     def moves(time: str, arrivals: int) -> Column:
         hour = F.floor(F.col(time) / 3600).alias("hour")

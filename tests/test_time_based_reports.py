@@ -212,3 +212,15 @@ def test_first_rare_stage_is_reported(spark):
     lost = [scan(99, "Hub - A", "2024-01-01 08:00:00"), scan(99, "Yard", "2024-01-02 08:00:00"), scan(99, "Pier", "2024-01-02 08:00:00")]
     found = paths.checkpoint_path_departures(spark.createDataFrame(usual + lost, SHIPMENT_EVENTS)).collect()
     assert [tuple(r) for r in found] == [(99, 2, "hub", "pier", 1.64, "gate")]
+
+
+def _reads(report, table):
+    """How often the finished plan scans a table; a shuffle that is used again is printed without its scan."""
+    report.collect()
+    plan = report._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return sum("FileScan" in line and f"{table}.parquet" in line for line in plan.splitlines())
+
+
+def test_scans_are_read_once_to_count_parcels(spark, sf001):
+    raw = RawTables(spark, sf001)
+    assert _reads(tracking.parcels_on_hand(raw.shipment_events, current_orders(raw.shipments)), "shipment_events") == 1
