@@ -24,12 +24,13 @@ def order_stages(events: DataFrame) -> DataFrame:
     """(order_id, step, stage): each order's stages by time, numbered from 1, direct repeats counted once.
 
     Steps are numbered within a day and added to those of earlier days, so the
-    busiest order isn't sorted in one task.
+    busiest order isn't sorted in one task. Copies of a scan are direct repeats too.
     """
     stage = trim_lower(F.split("checkpoint", " - ", 2)[0])
     timed = parse_checkpoint_times(events).where("checkpoint_time is not null")
-    scans = timed.select("order_id", F.col("checkpoint_time").alias("time"), stage.alias("stage")).distinct()
-    scans = scans.withColumn("day", F.to_date("time"))
+    scans = timed.select("order_id", F.col("checkpoint_time").alias("time"), stage.alias("stage"))
+    # The join below asks for both; said here, Spark uses the same shuffle for both of its sides.
+    scans = scans.withColumn("day", F.to_date("time")).where("order_id is not null and day is not null")
 
     in_day = Window.partitionBy("order_id", "day").orderBy("time", "stage")
     scans = scans.withColumn("previous", F.lag("stage").over(in_day))

@@ -221,6 +221,7 @@ def _reads(report, table):
     return sum("FileScan" in line and f"{table}.parquet" in line for line in plan.splitlines())
 
 
-def test_scans_are_read_once_to_count_parcels(spark, sf001):
+def test_scans_are_read_once_to_count_parcels_and_follow_paths(spark, sf001):
     raw = RawTables(spark, sf001)
     assert _reads(tracking.parcels_on_hand(raw.shipment_events, current_orders(raw.shipments)), "shipment_events") == 1
+    assert _reads(paths.order_stages(raw.shipment_events), "shipment_events") == 1
