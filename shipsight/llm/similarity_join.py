@@ -233,6 +233,21 @@ def _apart(a: Column, b: Column) -> Column:
     return F.aggregate(different, F.lit(0), lambda total, n: total + n)
 
 
+def _merged_keys(placed: DataFrame) -> DataFrame:
+    """Put the keys of one main component together where that leaves fewer pairs to compare.
+
+    Copies of one text meet at every key that their changes left alone. Of ``placed``, with
+    the columns key, set, component and main, no two sets that share a key are parted.
+    """
+    outside = F.sum((F.col("component") != F.col("main")).cast("long"))
+    pairs = (F.count("*") * outside).cast("double")
+    apart = placed.groupBy("main", "key").agg(pairs.alias("pairs")).groupBy("main").agg(F.sum("pairs").alias("apart"))
+    together = placed.select("main", "set", "component").distinct().groupBy("main").agg(pairs.alias("together"))
+    merged = apart.join(together, "main").where("together < apart").select("main", F.lit(True).alias("merged"))
+    key = F.when(F.col("merged"), F.col("main")).otherwise(F.col("key"))
+    return placed.join(merged, "main", "left").withColumn("key", key).drop("merged").distinct()
+
+
 def _links(pairs: DataFrame, docs: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
     """The pairs (a, b) whose shingle sets are similar. Shingles are read only for pairs that all sketches allow."""
     fine = sets.select("set", "size", "fine")
@@ -261,7 +276,8 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
 
     Large groups are not expanded into pairs. Sets that share a key are first
     compared with one of them, the text with most copies, then with the one that has
-    most links. Only those left outside its component are compared with the others.
+    most links. Only those left outside its component are compared with the others,
+    and where one cluster's sets meet at many keys, once for the cluster.
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
@@ -306,11 +322,11 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
     outside = placed.join(main, "key").where("component <> main")
     links = stored(links.union(linked_to_centre(outside.select("key", "set"), centre)), "similar_pairs")
 
-    # What is still outside the centre's component is compared with all others of the key.
+    # What is still outside the centre's component is compared with all others of the key or of the cluster's keys.
     placed = located(members, links).join(centre, "key")
     main = placed.where("set = centre").select("key", F.col("component").alias("main"))
-    placed = placed.where("set <> centre").drop("centre").join(main, "key").join(sketches, "set")
-    placed = stored(placed, "placed_keys")
+    placed = stored(placed.where("set <> centre").drop("centre").join(main, "key"), "placed_keys")
+    placed = stored(_merged_keys(placed).join(sketches, "set"), "placed_keys")
     rest = _side(placed.where("component <> main"), "a").join(_side(placed, "b"), "key").where(
         (F.col("a_component") != F.col("b_component"))
         & ((F.col("b_component") == F.col("a_main")) | (F.col("a") < F.col("b")))

@@ -62,3 +62,18 @@ def test_unrelated_large_sets_are_told_apart_by_their_sketches():
     for size in (300, 1000, 20000):
         a, b = (similarity_join._sketches(rnd.integers(0, 2**63, size).astype(np.uint64))[1] for _ in range(2))
         assert np.bitwise_count((a ^ b).view(np.uint64)).sum() > Similarity().difference(2 * size)
+
+
+def test_sets_that_meet_at_many_keys_of_a_cluster_are_compared_once(spark):
+    rows = [(key, s, s if s > 20 else 1, 1) for key in range(100, 130) for s in range(2, 31)]
+    # The keys of main component 2 have few sets in common: together they would make more pairs.
+    rows += [(key, s, s, 2) for key in range(200, 230) for s in (3 * key, 3 * key + 1)]
+    placed = spark.createDataFrame(rows, "key long, set long, component long, main long")
+
+    def pairs(table):
+        met = table.where("component <> main").select("key", "set").alias("a").join(table.select("key", "set").alias("b"), "key")
+        return [(r[0], r[1]) for r in met.where("a.set < b.set or b.set <= 20").select("a.set", "b.set").collect()]
+
+    before, after = pairs(placed), pairs(similarity_join._merged_keys(placed))
+    assert set(after) == set(before)
+    assert len(after) == len(set(after)) < len(before) / 20
