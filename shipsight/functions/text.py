@@ -36,9 +36,13 @@ def _nfkc_trim_lower(values: pd.Series) -> pd.Series:
     )
 
 
+def has_non_ascii(col: Column) -> Column:
+    return col.rlike(_NON_ASCII)
+
+
 def normalize_label(col: Column) -> Column:
     """NFKC-normalise, trim and lower-case a label; NULL stays NULL."""
-    non_ascii = col.rlike(_NON_ASCII)
+    non_ascii = has_non_ascii(col)
     return F.when(non_ascii, _nfkc_trim_lower(F.when(non_ascii, col))).otherwise(trim_lower(col))
 
 

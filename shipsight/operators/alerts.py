@@ -7,7 +7,8 @@ one row per order and routes to one row per route before they meet the orders;
 the warehouse register is broadcast. A logistic regression (Spark ML, trained
 with distributed aggregation) is fitted on delivered orders whose delay is
 known and scores orders not delivered yet; an alert is raised when the
-probability of a late delivery reaches the threshold.
+probability of a late delivery reaches the threshold. Fitting passes over its rows
+many times, so the features and the training rows are each stored once.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from shipsight.functions.measures import delay_days, is_closed
 from shipsight.operators.stats import scan_stats
+from shipsight.sources.storage import new_run_dir, save_snapshot
 
 FEATURES = [
     "lead_days",
@@ -120,8 +122,12 @@ def with_history(features: DataFrame, labelled: DataFrame, among: bool = False)
     return out
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    return save_snapshot(df, new_run_dir(df.sparkSession, "predictive_delay_alerts"))
+
+
 def fit_delay_model(training: DataFrame, threshold: float = 0.5, seed: int = 7) -> DelayModel:
-    """Fit the pipeline (mean imputation, scaling, logistic regression) on labelled orders."""
+    """Fit the pipeline (mean imputation, scaling, logistic regression) on labelled orders, stored once."""
     imputed = [f"{c}_in" for c in FEATURES]
     pipeline = Pipeline(
         stages=[
@@ -131,7 +137,7 @@ def fit_delay_model(training: DataFrame, threshold: float = 0.5, seed: int = 7)
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
         ]
     )
-    return DelayModel(pipeline.fit(training), threshold)
+    return DelayModel(pipeline.fit(_stored(training.select("label", *FEATURES))), threshold)
 
 
 def held_out_auc(features: DataFrame, seed: int = 7) -> float:
@@ -151,7 +157,7 @@ def predictive_delay_alerts(
     threshold: float = 0.5,
 ) -> DataFrame:
     """Score every open order: ``order_id, route_id, warehouse_id, late_probability, alert``."""
-    features = order_features(orders, route_dim, warehouses, scans)
+    features = _stored(order_features(orders, route_dim, warehouses, scans))
     delivered = features.where(F.col("label").isNotNull() & ~F.col("is_open"))
     model = fit_delay_model(with_history(delivered, delivered, among=True), threshold)
     return model.score(with_history(features.where(F.col("is_open")), delivered))

@@ -8,7 +8,7 @@ not a count followed by a join back.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from shipsight.functions import sql_text as _q
 from shipsight.functions.measures import delay_days, flag, is_late
 from shipsight.functions.parsing import date_from_text, timestamp_from_text, unparseable
 from shipsight.functions.rounding import exact_mean, rounded_ratio
-from shipsight.functions.text import normalize_label, normalize_status
+from shipsight.functions.text import has_non_ascii, normalize_label, normalize_status, trim_lower
 from shipsight.operators.entities import ORDER_DATES, ORDERS_CTE, latest_versions, parse_order_dates
 from shipsight.schemas import SCAN_COLUMNS
 
@@ -263,17 +263,23 @@ def raw_scans(events: DataFrame) -> DataFrame:
     return events.select(*SCAN_COLUMNS).distinct()
 
 
-def typed_scans(scans: DataFrame) -> DataFrame:
+def typed_scans(scans: DataFrame, normalize: Callable[[Column], Column] = normalize_label) -> DataFrame:
     """Type raw scan columns: parsed time, normalised ``reason`` (NULL stays NULL)."""
     return scans.select(
         "order_id",
         "checkpoint",
         timestamp_from_text(F.col("checkpoint_time")).alias("checkpoint_time"),
         "delay_minutes",
-        normalize_label(F.col("delay_reason")).alias("reason"),
+        normalize(F.col("delay_reason")).alias("reason"),
     )
 
 
+def typed_stored_scans(scans: DataFrame) -> DataFrame:
+    """``typed_scans`` of stored rows, read twice so that only reasons with non-ASCII letters pass through Python."""
+    foreign = F.coalesce(has_non_ascii(F.col("delay_reason")), F.lit(False))
+    return typed_scans(scans.where(~foreign), trim_lower).unionByName(typed_scans(scans.where(foreign)))
+
+
 def scan_quarantine(scans: DataFrame) -> DataFrame:
     """Those of the distinct raw scans whose time text is present but unparseable."""
     time = F.col("checkpoint_time")

@@ -16,6 +16,7 @@ from shipsight.operators.entities import (
     latest_versions,
     route_dimension,
 )
+from shipsight.operators.stats import delayed_scan_counts
 
 FACTORS = ["inefficient_route", "heavy_traffic", "slow_warehouse", "weak_agent", "delayed_scan"]
 
@@ -41,7 +42,7 @@ def late_delivery_drivers(
     tables are joined, so busy ones do not skew the joins.
     """
     carrier = latest_versions(assignments, version="assigned_at").select("order_id", "agent_id")
-    delayed = events.where(F.col("delay_minutes") > 0).select("order_id").distinct().withColumn("delayed_scan", F.lit(True))
+    delayed = delayed_scan_counts(events).select("order_id", F.lit(True).alias("delayed_scan"))
     known = orders.where(delay_days().isNotNull()).select("order_id", "route_id", "warehouse_id", is_late().alias("late"))
     counts = (
         known.join(carrier, "order_id", "left")

@@ -49,12 +49,49 @@ def merge_stats(df: DataFrame, *keys: Column | str) -> DataFrame:
     return df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in STAT_COLUMNS])
 
 
-def scan_stats(scans: DataFrame) -> DataFrame:
-    """Per order_id: scans, delayed scans (delay_minutes > 0) and the sum and count of delay minutes."""
+def _scan_stat_columns() -> list[Column]:
     minutes = F.col("delay_minutes")
-    return scans.groupBy("order_id").agg(
+    return [
         F.count(F.lit(1)).alias("scans"),
         count_where(minutes > 0).alias("delayed_scans"),
         F.sum(minutes.cast("bigint")).alias("minutes_sum"),
         F.count(minutes).alias("minutes_n"),
-    )
+    ]
+
+
+SCAN_STAT_COLUMNS = ["scans", "delayed_scans", "minutes_sum", "minutes_n"]
+
+
+def scans_by_order(scans: DataFrame) -> DataFrame:
+    """Per order_id: its ``scan_stats`` and its latest scan as ``last`` (checkpoint_time, checkpoint).
+
+    The functions below, and the reports built on them, take scans or this summary of
+    them. A job that writes several reports stores it, so the scans are shuffled once.
+    """
+    last = F.max(F.struct("checkpoint_time", "checkpoint")).alias("last")
+    return scans.groupBy("order_id").agg(*_scan_stat_columns(), last)
+
+
+def _summarised(scans: DataFrame) -> bool:
+    return "last" in scans.columns
+
+
+def scan_stats(scans: DataFrame) -> DataFrame:
+    """Per order_id: scans, delayed scans (delay_minutes > 0) and the sum and count of delay minutes."""
+    if _summarised(scans):
+        return scans.select("order_id", *SCAN_STAT_COLUMNS)
+    return scans.groupBy("order_id").agg(*_scan_stat_columns())
+
+
+def last_scans(scans: DataFrame) -> DataFrame:
+    """Per order_id the latest scan, ``last``: greatest time (a NULL time loses), ties by checkpoint descending."""
+    summary = scans if _summarised(scans) else scans_by_order(scans)
+    return summary.select("order_id", "last")
+
+
+def delayed_scan_counts(scans: DataFrame) -> DataFrame:
+    """(order_id, delayed_scans) of the orders with at least one delayed scan."""
+    if _summarised(scans):
+        return scans.where(F.col("delayed_scans") > 0).select("order_id", "delayed_scans")
+    delayed = scans.where(F.col("delay_minutes") > 0)
+    return delayed.groupBy("order_id").agg(F.count(F.lit(1)).alias("delayed_scans"))

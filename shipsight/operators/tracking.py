@@ -3,7 +3,8 @@
 ``scans`` is ``entities.distinct_scans(shipment_events)``. The bulk consignment
 alone holds about a tenth of all scans, so nothing here partitions scans by
 order with a window: per-order results are aggregations, which combine map-side
-before the shuffle, and joins to orders happen after that reduction.
+before the shuffle, and joins to orders happen after that reduction. Reports on orders
+also take ``stats.scans_by_order(scans)`` for ``scans``.
 """
 
 from __future__ import annotations
@@ -18,18 +19,15 @@ from shipsight.functions.rounding import percentage, rounded_ratio
 from shipsight.functions.text import normalize_label, reason_or_null, trim_lower
 from shipsight.operators.asof import latest_before
 from shipsight.operators.entities import ORDERS_CTE, SCANS_CTE
-from shipsight.operators.stats import scan_stats
+from shipsight.operators.stats import delayed_scan_counts, last_scans, scan_stats
 
 
 def last_checkpoint(scans: DataFrame) -> DataFrame:
     """Latest scan per order: greatest time (a NULL time loses), ties by checkpoint descending."""
-    latest = scans.groupBy("order_id").agg(
-        F.max(F.struct("checkpoint_time", "checkpoint")).alias("_last")
-    )
-    return latest.select(
+    return last_scans(scans).select(
         "order_id",
-        F.col("_last.checkpoint").alias("checkpoint"),
-        F.col("_last.checkpoint_time").alias("checkpoint_time"),
+        F.col("last.checkpoint").alias("checkpoint"),
+        F.col("last.checkpoint_time").alias("checkpoint_time"),
     )
 
 
@@ -79,9 +77,8 @@ def delay_reason_share(scans: DataFrame) -> DataFrame:
 def repeatedly_delayed_orders(scans: DataFrame, more_than: int = 2) -> DataFrame:
     """Orders with more than ``more_than`` delayed scans (scans, not distinct checkpoints)."""
     return (
-        scans.where(F.col("delay_minutes") > 0)
-        .groupBy("order_id")
-        .agg(F.count(F.lit(1)).alias("delayed_checkpoints"))
+        delayed_scan_counts(scans)
+        .withColumnRenamed("delayed_scans", "delayed_checkpoints")
         .where(F.col("delayed_checkpoints") > F.lit(more_than))
         .orderBy("delayed_checkpoints", "order_id")
     )
@@ -90,12 +87,7 @@ def repeatedly_delayed_orders(scans: DataFrame, more_than: int = 2) -> DataFrame
 def delayed_checkpoint_share(shipments: DataFrame, scans: DataFrame) -> DataFrame:
     """One row: known orders, those with at least one delayed scan, and their percentage."""
     orders = shipments.where(F.col("order_id").isNotNull()).select("order_id").distinct()
-    delayed = (
-        scans.where(F.col("delay_minutes") > 0)
-        .select("order_id")
-        .distinct()
-        .withColumn("_hit", F.lit(1))
-    )
+    delayed = delayed_scan_counts(scans).select("order_id", F.lit(1).alias("_hit"))
     joined = orders.join(delayed, "order_id", "left")
     counted = joined.agg(
         F.count(F.lit(1)).alias("total_orders"), F.count("_hit").alias("affected_orders")
@@ -156,9 +148,10 @@ def followed_scans(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(order_id, checkpoint, at, next_at): every distinct scan with the time of its order's next one.
 
     Times are seconds since 1970. One order can hold a tenth of all scans, so scans
-    are followed within each hour of an order, and only the last of an hour is followed
-    further. The first table has the scans followed within their hour, the second the
-    last ones of each hour, with NULL for an order's last. Both come from the same shuffle.
+    are followed within each week of an order, and only the last of a week is followed
+    further. The first table has the scans followed within their week, the second the
+    last ones of each week, with NULL for an order's last. Both come from the same shuffle.
+    Most orders are done within a few weeks, so the second table is small.
     """
     at = parse_timestamp_column(events, "checkpoint_time")
     clock = F.hour("time") * 3600 + F.minute("time") * 60 + F.second("time")
@@ -166,20 +159,20 @@ def followed_scans(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     scans = (
         timed.where(F.col("time").isNotNull())
         .select("order_id", "checkpoint", (F.unix_date(F.to_date("time")).cast("long") * 86400 + clock).alias("at"))
-        .withColumn("hour", F.floor(F.col("at") / 3600))
+        .withColumn("week", F.floor(F.col("at") / (7 * 86400)))
     )
-    in_hour = Window.partitionBy("order_id", "hour").orderBy("at", "checkpoint")
+    in_week = Window.partitionBy("order_id", "week").orderBy("at", "checkpoint")
     scans = scans.withColumns(
         {
-            "next_at": F.lead("at").over(in_hour),
-            "next_checkpoint": F.lead("checkpoint").over(in_hour),
-            "first": F.first("at").over(in_hour),
+            "next_at": F.lead("at").over(in_week),
+            "next_checkpoint": F.lead("checkpoint").over(in_week),
+            "first": F.first("at").over(in_week),
         }
     )
     copied = (F.col("next_at") == F.col("at")) & F.col("next_checkpoint").eqNullSafe(F.col("checkpoint"))
     within = scans.where(F.col("next_at").isNotNull() & ~copied).select("order_id", "checkpoint", "at", "next_at")
-    next_hour = F.lead("first").over(Window.partitionBy("order_id").orderBy("hour"))
-    across = scans.where("next_at is null").select("order_id", "checkpoint", "at", next_hour.alias("next_at"))
+    next_week = F.lead("first").over(Window.partitionBy("order_id").orderBy("week"))
+    across = scans.where("next_at is null").select("order_id", "checkpoint", "at", next_week.alias("next_at"))
     return within, across
 
 
@@ -203,6 +196,8 @@ def checkpoint_dwell_times(events: DataFrame) -> DataFrame:
         F.sum(F.col("dwell") * F.col("n")).alias("_seconds"),
         F.min(F.when(F.col("enough"), F.col("dwell"))).alias("_p90"),
     )
+    # Sorting samples its input first. From here on that is one row a checkpoint, not the ranking once more.
+    per_checkpoint = per_checkpoint.repartition("_p90")
     return per_checkpoint.select(
         "checkpoint",
         "scans",

@@ -48,7 +48,7 @@ def _order_tables(shipments: DataFrame, latest: DataFrame, folder: str) -> dict:
 
 def _scan_tables(scans: DataFrame, folder: str) -> dict:
     return {
-        "tracking": (lambda: cleaning.typed_scans(scans), os.path.join(folder, "tracking")),
+        "tracking": (lambda: cleaning.typed_stored_scans(scans), os.path.join(folder, "tracking")),
         "tracking_quarantine": (lambda: cleaning.scan_quarantine(scans), os.path.join(folder, "tracking_quarantine")),
     }
 

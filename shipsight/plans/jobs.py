@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shipsight.operators import (
     agents,
@@ -578,13 +577,9 @@ def stuck_parcel_alerts_stream(spark, base):
 
 
 def predictive_delay_alerts(spark, base):
-    """Score open orders for a late-delivery alert; the features are checkpointed once."""
+    """Score open orders for a late-delivery alert."""
     orders, dim = _orders(spark, base, "order_value", "status"), _route_dim(spark, base)
-    features = alerts.order_features(orders, dim, _warehouses(spark, base), _scans(spark, base))
-    stored = features.checkpoint()
-    delivered = stored.where(F.col("label").isNotNull() & ~F.col("is_open"))
-    model = alerts.fit_delay_model(alerts.with_history(delivered, delivered, among=True))
-    return model.score(alerts.with_history(stored.where(F.col("is_open")), delivered))
+    return alerts.predictive_delay_alerts(orders, dim, _warehouses(spark, base), _scans(spark, base))
 
 
 def delivery_report_job(spark, base):

@@ -3,9 +3,10 @@
 Cleaning writes five cleaned tables (and quarantine tables) once; every report
 then starts from those stored tables, so the raw feeds are parsed and
 de-duplicated once per run rather than once per report, and a lost executor
-only recomputes from stored files. Each report is written to its own folder of
-the run, several at a time since they are independent; the job returns one row
-per report with its row count and location.
+only recomputes from stored files. What several reports need of the scans and
+assignments, one row per order, is stored beside the cleaned tables. Each report
+is written to its own folder of the run, several at a time since they are
+independent; the job returns one row per report with its row count and location.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from shipsight.operators import (
     tracking,
     warehouses,
 )
+from shipsight.operators.entities import latest_versions
+from shipsight.operators.stats import scans_by_order
 from shipsight.plans.cleaning_job import CleanedTables, clean_all, cleaning_report
 from shipsight.sources.storage import save_snapshots
 
@@ -39,6 +42,7 @@ def _reports(
     sites: DataFrame,
     crew: DataFrame,
     scans: DataFrame,
+    order_scans: DataFrame,
     shipments: DataFrame,
     assignments: DataFrame,
     arrivals: DataFrame,
@@ -62,7 +66,7 @@ def _reports(
         "warehouse_capacity_load": lambda: warehouses.warehouse_capacity_load(orders, sites),
         "agent_speed_extremes": lambda: agents.agent_speed_extremes(crew),
         "agent_route_coverage": lambda: agents.agent_route_coverage(route_dim.select("route_id"), crew),
-        "last_checkpoint": lambda: tracking.last_checkpoint(scans),
+        "last_checkpoint": lambda: tracking.last_checkpoint(order_scans),
         "delay_reason_counts": lambda: tracking.delay_reason_counts(scans),
         "on_time_overall": lambda: kpis.on_time_overall(orders),
         "late_order_share": lambda: delays.late_order_share(orders),
@@ -86,11 +90,11 @@ def _reports(
         "underperforming_agents": lambda: agents.underperforming_agents(crew),
         "agent_speed_gap": lambda: agents.agent_speed_gap(crew),
         "agent_route_late_share": lambda: agents.agent_route_late_share(crew, orders),
-        "last_checkpoint_known_orders": lambda: tracking.last_checkpoint_known_orders(scans, shipments),
+        "last_checkpoint_known_orders": lambda: tracking.last_checkpoint_known_orders(order_scans, shipments),
         "delay_reason_share": lambda: tracking.delay_reason_share(scans),
-        "repeatedly_delayed_orders": lambda: tracking.repeatedly_delayed_orders(scans),
-        "delayed_checkpoint_share": lambda: tracking.delayed_checkpoint_share(shipments, scans),
-        "route_checkpoint_delays": lambda: tracking.route_checkpoint_delays(scans, orders),
+        "repeatedly_delayed_orders": lambda: tracking.repeatedly_delayed_orders(order_scans),
+        "delayed_checkpoint_share": lambda: tracking.delayed_checkpoint_share(shipments, order_scans),
+        "route_checkpoint_delays": lambda: tracking.route_checkpoint_delays(order_scans, orders),
         "region_delay": lambda: kpis.region_delay(orders, route_dim),
         "on_time_by_warehouse": lambda: kpis.on_time_by_warehouse(orders, sites),
         "on_time_by_region": lambda: kpis.on_time_by_region(orders, route_dim),
@@ -102,14 +106,14 @@ def _reports(
         ),
         "agent_on_time_observed": lambda: agents.agent_on_time_observed(crew, orders, assignments),
         "late_delivery_drivers": lambda: drivers.late_delivery_drivers(
-            orders, assignments, raw_routes, sites, crew, scans
+            orders, assignments, raw_routes, sites, crew, order_scans
         ),
-        "overdue_orders": lambda: tracking.overdue_orders(orders, scans, arrivals),
+        "overdue_orders": lambda: tracking.overdue_orders(orders, order_scans, arrivals),
         "checkpoint_dwell_times": lambda: tracking.checkpoint_dwell_times(scans),
         "alternative_pathways": lambda: pathways.alternative_pathways(raw_routes),
         "warehouse_order_forecast": lambda: forecast.warehouse_order_forecast(orders, sites),
         "predictive_delay_alerts": lambda: alerts.predictive_delay_alerts(
-            orders, route_dim, sites, scans
+            orders, route_dim, sites, order_scans
         ),
     }
 
@@ -122,6 +126,15 @@ def delivery_report_job(raw: dict[str, DataFrame], folder: str) -> DataFrame:
     cleaned: CleanedTables = clean_all(raw, os.path.join(folder, "clean"))
     scans = cleaned.scans.withColumnRenamed("reason", "delay_reason")
     order_keys = cleaned.orders.select("order_id")
+    per_order = save_snapshots(
+        {
+            "scans": (lambda: scans_by_order(scans), os.path.join(folder, "per_order", "scans")),
+            "assignments": (
+                lambda: latest_versions(raw["order_assignments"], version="assigned_at"),
+                os.path.join(folder, "per_order", "assignments"),
+            ),
+        }
+    )
     reports = _reports(
         cleaned.orders,
         cleaned.route_table,
@@ -129,8 +142,9 @@ def delivery_report_job(raw: dict[str, DataFrame], folder: str) -> DataFrame:
         cleaned.warehouses,
         cleaned.agents,
         scans,
+        per_order["scans"],
         order_keys,
-        raw["order_assignments"],
+        per_order["assignments"],
         raw["shipments"],
     )
     reports["cleaning_summary"] = lambda: cleaning_report(raw, cleaned)
