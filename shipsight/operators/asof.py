@@ -23,7 +23,9 @@ def latest_before(rows: DataFrame, changes: DataFrame, key: str, time: str, valu
     events = rows.withColumns({"_day": day, "_held": F.lit(None), "_is_row": F.lit(True)})
     dated = changes.select(key, time, day.alias("_day"), held.alias("_held"))
 
-    last_of_day = dated.groupBy(key, "_day").agg(F.max(F.struct(time, "_held")).getField("_held").alias("_last"))
+    # Few keys change twice a day: merging changes before the shuffle would only sort every file as a whole.
+    by_day = dated.repartition(key, "_day").groupBy(key, "_day")
+    last_of_day = by_day.agg(F.max(F.struct(time, "_held")).getField("_held").alias("_last"))
     days = events.select(key, "_day").distinct().join(last_of_day, [key, "_day"], "full")
     earlier = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     carried = days.select(key, "_day", F.last("_last", ignorenulls=True).over(earlier).alias("_held"))

@@ -110,7 +110,9 @@ class KeyedTable:
         if not later:
             return covered, rows, covered
         others = [c for c in rows.columns if c not in self.keys and c not in self.newest]
-        kept = rows.groupBy(*self.keys).agg(F.max(F.struct(*self.newest, *others)).alias("_row"))
+        # A batch holds a key about once, so merging before the shuffle would only sort every file as a whole.
+        by_key = rows.repartition(*self.keys).groupBy(*self.keys)
+        kept = by_key.agg(F.max(F.struct(*self.newest, *others)).alias("_row"))
         merged = kept.select(*[c if c in self.keys else F.col(f"_row.{c}").alias(c) for c in rows.columns])
         return covered, merged, later[-1][0]
 

@@ -46,8 +46,13 @@ def unfollowed_scans(scans: DataFrame, now, hours: int) -> DataFrame:
 
     Scans of an order within the same hour follow each other in time. Only the first and the
     last of them are compared with other hours, since one order can hold a tenth of all scans.
+
+    Most hours of an order have a single scan, so summing them up before they are shuffled
+    saves nothing, but makes Spark sort each stored file as a whole. They are therefore dealt out first.
     """
-    in_hour = scans.groupBy("order_id", F.to_date("ingested_at"), F.hour("ingested_at")).agg(
+    hour = ["order_id", "day", "hour"]
+    dealt = scans.withColumns({"day": F.to_date("ingested_at"), "hour": F.hour("ingested_at")}).repartition(*hour)
+    in_hour = dealt.groupBy(*hour).agg(
         F.min("ingested_at").alias("first"), F.max(F.struct("ingested_at", "checkpoint")).alias("last")
     )
     following = F.lead("first").over(Window.partitionBy("order_id").orderBy("first"))

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from reference import bag_difference, duckdb_result
+from shipsight.operators.asof import latest_before
 from shipsight.plans import jobs
 from shipsight.schemas import SHIPMENT_EVENTS, SHIPMENTS
 from shipsight.sources.tables import RawTables
 from shipsight.streaming import jobs as streaming
-from shipsight.streaming import stuck
+from shipsight.streaming import sink, stuck
 from shipsight.streaming.replay import replay
 
 T0 = dt.datetime(2024, 1, 1, 8)
@@ -94,3 +97,25 @@ def test_the_first_row_after_a_deadline_sets_off_its_alert(spark, scratch):
 
 def test_no_rows_give_no_alerts(spark, scratch):
     assert _run(spark, scratch, [], []) == {}
+
+
+def test_waits_with_repeated_scans_and_without_order_or_checkpoint(spark):
+    at = lambda hours: T0 + dt.timedelta(hours=hours)
+    rows = [(1, at(0), "Hub"), (1, at(0), "Hub"), (1, at(0.1), None), (1, at(80), "Gate"), (None, at(1), "Yard"), (None, at(2), "Dock")]
+    scans = spark.createDataFrame(rows, "order_id long, ingested_at timestamp_ntz, checkpoint string")
+    found = {(r.order_id, r.last_checkpoint, r.last_arrival, r.passed) for r in stuck.unfollowed_scans(scans, at(100), 72).collect()}
+    assert found == {(1, None, at(0.1), True), (1, "Gate", at(80), False), (None, "Dock", at(2), True)}
+
+
+def test_stored_rows_are_not_sorted_before_they_are_dealt_out(spark, scratch):
+    """Sorting a stored file as a whole needs memory for all its rows; after the shuffle a task has only its share."""
+    row = "order_id long, ingested_at timestamp_ntz, "
+    scans = spark.createDataFrame([(1, T0, "Hub")], row + "checkpoint string")
+    changes = spark.createDataFrame([(1, T0, True)], row + "closed boolean")
+    table = sink.KeyedTable(scratch, changes.schema, ("order_id",), ("ingested_at",))
+    table.write_batch(changes, 0)
+    matched = latest_before(scans, changes, "order_id", "ingested_at", "closed")
+    assert [tuple(r) for r in matched.collect()] == [(1, T0, "Hub", True)]
+    for df in (stuck.unfollowed_scans(scans, T0, 72), matched, table.read(spark)):
+        steps = re.findall("SortAggregate|Exchange|Scan", df._jdf.queryExecution().sparkPlan().toString())
+        assert "SortAggregate" in steps and ("SortAggregate", "Scan") not in itertools.pairwise(steps)
