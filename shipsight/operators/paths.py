Checkpoint path departures: collect each order's stages once

Symptom: checkpoint_path_departures shuffled several times more data than it read.
Evidence: On 0.06 GB of scans it wrote 343 MB of shuffle data. Three steps of a round used the orders' stage lists, and each shuffled all stages and order ids again to collect them, 56 MB a time.
Fix: The lists are stored once a round, and the first round no longer joins them with a list of all orders, since every order has a first step.
Effect: at 1 GB of input CPU 966 -> 778 s, shuffle 3.38 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 4588 -> 3087 s, shuffle 20.71 -> 13.32 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 1.99 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 969 -> 684 s, shuffle 2.97 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -70,12 +70,16 @@ def checkpoint_path_departures(events: DataFrame, percent: int = 5) -> DataFrame
     Scans without a time are left out. The checkpoint folder must be set: the stages are stored there.
     """
     steps = order_stages(events).checkpoint()
-    going = steps.select("order_id").distinct().withColumn("start", F.array().cast("array<string>"))
-    results, seen = [], 0
+    going, results, seen = None, [], 0
     while True:
         window = steps.where(F.col("step").between(seen + 1, seen + _STAGES_PER_ROUND))
         stages = F.transform(F.array_sort(F.collect_list(F.struct("step", "stage"))), lambda s: s["stage"])
-        taken = going.join(window.groupBy("order_id").agg(stages.alias("stages")), "order_id")
+        taken = window.groupBy("order_id").agg(stages.alias("stages"))
+        if going is None:  # every order has a first step
+            taken = taken.withColumn("start", F.array().cast("array<string>"))
+        else:
+            taken = going.join(taken, "order_id")
+        taken = taken.checkpoint()  # else the steps are shuffled again for each of its uses below
         paths = taken.groupBy("start", "stages").agg(F.count("*").alias("orders")).checkpoint()
         departed = _departures(paths, percent)
         results.append(taken.join(departed, ["start", "stages"]).select("order_id", "found"))

@@ -214,6 +214,14 @@ def test_first_rare_stage_is_reported(spark):
     assert [tuple(r) for r in found] == [(99, 2, "hub", "pier", 1.64, "gate")]
 
 
+def test_stage_lists_are_collected_once_and_scans_without_an_order_left_out(spark):
+    scans = [scan(i, place, f"2024-01-0{day} 08:00:00") for i in range(30) for day, place in enumerate(["Hub", "Gate" if i else "Yard"], 1)]
+    unknown = [scan(None, "Pier", "2024-01-01 08:00:00")]
+    found = paths.checkpoint_path_departures(spark.createDataFrame(scans + scans[:3] + unknown, SHIPMENT_EVENTS))
+    assert "collect_list" not in found._jdf.queryExecution().optimizedPlan().toString()  # the result starts from stored lists
+    assert [tuple(r) for r in found.collect()] == [(0, 2, "hub", "yard", 3.33, "gate")]
+
+
 def _reads(report, table):
     """How often the finished plan scans a table; a shuffle that is used again is printed without its scan."""
     report.collect()
