Route delay changes: search periods on Arrow columns and skip days that can't start one

Symptom: route_delay_changes used far more CPU than its input called for.
Evidence: On 0.03 GB of orders it took 2,324 CPU seconds a GB, nearly all of it in Python: 2,134 seconds a GB went into making, sorting and grouping a data frame for each of some 10,000 routes and into a search over each of their days.
Fix: Routes go to Python as Arrow tables. The search passes over days that leave too few orders before or after them, and ends at once for routes with too few orders for two periods.
Effect: at 1 GB of input CPU 765 -> 318 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 55 -> 16 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 3462 -> 1053 s, shuffle 3.58 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.39 GB, longest task 243 -> 52 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 554 -> 376 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 38 -> 16 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -8,7 +8,7 @@ one. Orders are summed per route and day first; the best cut is then searched am
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,43 +22,46 @@ def best_cuts(orders: np.ndarray, delays: np.ndarray, squares: np.ndarray, least
     """First days of the periods that cost least, given each day's orders, summed delays and summed squares.
 
     The search goes day by day: the best cut up to a day extends the best cut up to some earlier one.
+    Days that leave too few orders before or after them can't start a period and are passed over.
     """
     n, s, q = (np.concatenate([[0], np.cumsum(x)]).astype(float) for x in (orders, delays, squares))
+    if n[-1] < 2 * least_orders:
+        return [0]
     spread = q[-1] - s[-1] ** 2 / n[-1]
     price = 3 * spread / n[-1] * np.log(n[-1])
     close = 1e-9 * (1 + spread)  # costs this near count as equal, and fewer periods win
-    cost, periods, start = np.full(len(n), np.inf), np.zeros(len(n), int), np.zeros(len(n), int)
-    cost[0] = -price
+    possible = (n >= least_orders) & (n[-1] - n >= least_orders)
+    possible[[0, -1]] = True
+    days = np.flatnonzero(possible)
+    n, s, q = n[days], s[days], q[days]
+    cost, periods, start = np.full(len(n), -price), np.zeros(len(n), int), np.zeros(len(n), int)
     for day in range(1, len(n)):
-        size = n[day] - n[:day]
-        total = cost[:day] + price + q[day] - q[:day] - (s[day] - s[:day]) ** 2 / size
-        total[size < least_orders] = np.inf
-        near = np.flatnonzero(total <= total.min() + close) if np.isfinite(total.min()) else np.empty(0, int)
-        if len(near):
-            start[day] = near[np.argmin(periods[near])]
-            cost[day], periods[day] = total[start[day]], periods[start[day]] + 1
-    if not np.isfinite(cost[-1]):
-        return [0]
+        upto = min(day, np.searchsorted(n, n[day] - least_orders, side="right"))
+        size = n[day] - n[:upto]
+        total = cost[:upto] + price + q[day] - q[:upto] - (s[day] - s[:upto]) ** 2 / size
+        near = np.flatnonzero(total <= total.min() + close)
+        start[day] = near[np.argmin(periods[near])]
+        cost[day], periods[day] = total[start[day]], periods[start[day]] + 1
     found, day = [], len(n) - 1
     while day:
-        day = int(start[day])
-        found.append(day)
+        day = start[day]
+        found.append(int(days[day]))
     return found[::-1]
 
 
-def _periods(days: pd.DataFrame, least_orders: int) -> pd.DataFrame:
-    days = days.sort_values("order_date", ignore_index=True)
-    starts = best_cuts(*(days[c].to_numpy() for c in ("orders", "delay_sum", "squares")), least_orders)
-    period = np.searchsorted(starts, np.arange(len(days)), side="right")
-    grouped = days.groupby(period)
-    return pd.DataFrame(
+def _periods(days: pa.Table, least_orders: int) -> pa.Table:
+    days = days.sort_by("order_date")
+    orders, delays, squares = (days[c].to_numpy() for c in ("orders", "delay_sum", "squares"))
+    first = np.array(best_cuts(orders, delays, squares, least_orders))
+    last = np.append(first[1:], len(orders)) - 1
+    return pa.table(
         {
-            "route_id": days["route_id"].iloc[0],
-            "period": grouped.size().index,
-            "first_date": grouped["order_date"].first(),
-            "last_date": grouped["order_date"].last(),
-            "orders": grouped["orders"].sum(),
-            "delay_sum": grouped["delay_sum"].sum(),
+            "route_id": days["route_id"].take(first),
+            "period": np.arange(1, len(first) + 1, dtype=np.int32),
+            "first_date": days["order_date"].take(first),
+            "last_date": days["order_date"].take(last),
+            "orders": np.add.reduceat(orders, first),
+            "delay_sum": np.add.reduceat(delays, first),
         }
     )
 
@@ -77,10 +80,11 @@ def route_delay_changes(orders: DataFrame, least_orders: int = 30) -> DataFrame:
         F.count("*").alias("orders"), F.sum(delay).alias("delay_sum"), F.sum(delay * delay).alias("squares")
     )
 
-    def cut(route: pd.DataFrame) -> pd.DataFrame:
+    def cut(route: pa.Table) -> pa.Table:
         return _periods(route, least_orders)
 
-    periods = days.groupBy("route_id").applyInPandas(cut, _PERIOD)
+    # Most routes have few days: making data frames of them would take longer than the search.
+    periods = days.groupBy("route_id").applyInArrow(cut, _PERIOD)
     route = Window.partitionBy("route_id").orderBy("period")
     before, total_before = F.lag("orders").over(route), F.lag("delay_sum").over(route)
     change = F.col("delay_sum") * before - total_before * F.col("orders")

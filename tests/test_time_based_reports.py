@@ -138,6 +138,18 @@ def test_a_lasting_change_is_found_and_chance_is_not(spark):
     assert change.first_date == dt.date(2024, 3, 1) and 1.7 < change.change_days < 2.3
 
 
+def test_periods_of_routes_with_few_or_incomplete_orders(spark):
+    """Too few orders for two periods, days out of order, repeated orders, and orders without a route or a date."""
+    days = ["2024-01-03", "2024-01-01", "2024-01-02"]
+    rows = [order(i, days[i % 3], "2024-01-05", f"2024-01-{5 + i % 3:02d}", route=1) for i in range(59)]
+    rows += [order(100, days[0], "2024-01-05", "2024-01-09", route=2), *rows[:5]]
+    rows += [order(101, days[0], "2024-01-05", "2024-01-09", route=None), order(102, None, "2024-01-05", "2024-01-09", route=1), order(103, days[0], "2024-01-05", None, route=3)]
+    found = change_points.route_delay_changes(current_orders(spark.createDataFrame(rows, SHIPMENTS)))
+    first, last = dt.date(2024, 1, 1), dt.date(2024, 1, 3)
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 1, first, last, 59, 0.98, None), (2, 1, last, last, 1, 4.0, None)]
+    assert "InPandas" not in found._jdf.queryExecution().optimizedPlan().toString()  # a data frame a route costs more than its search
+
+
 def _files_opened(df):
     df.collect()
     metric = df._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().get("numFiles")
